@@ -48,22 +48,33 @@ def parse_payloads(messages: DataFrame, n_fields: int, strings: Mapping[str, int
     """
     trimmed = dict(trimmed or {})
     is_text = F.is_valid_utf8(F.col("payload").cast("string"))
-    parsed = messages.select("message_id", "publish_ts", "payload",
-                             F.when(is_text, payload_fields(F.col("payload"))).alias("_f"))
-    ints = {name: integer_field(F.col("_f"), i) for name, i in integers.items()}
-    valid = F.coalesce(F.size("_f") == n_fields, F.lit(False))
-    for expr in ints.values():
-        valid = valid & expr.isNotNull()
-    cols = [F.col("message_id"), F.col("publish_ts"), F.col("payload"), valid.alias("valid")]
-    cols += [F.get(F.col("_f"), i).alias(name) for name, i in strings.items()]
-    cols += [F.btrim(F.get(F.col("_f"), i), F.lit(EDGE_WHITESPACE)).alias(name) for name, i in trimmed.items()]
-    cols += [expr.alias(name) for name, expr in ints.items()]
-    out = parsed.select(*cols)
-    fields = [*strings, *trimmed, *ints]
-    return out.select("message_id", "publish_ts", "payload", "valid",
-                      *[F.when(F.col("valid"), F.col(c)).alias(c) for c in fields])
+    fields = F.when(is_text, payload_fields(F.col("payload")))
+    with_fields = messages.select("message_id", "publish_ts", "payload", fields.alias("_f"))
+    names = [*strings, *trimmed, *integers]
+    record = F.struct(
+        F.size("_f").alias("_n"),
+        *[F.get(F.col("_f"), i).alias(name) for name, i in strings.items()],
+        *[F.btrim(F.get(F.col("_f"), i), F.lit(EDGE_WHITESPACE)).alias(name) for name, i in trimmed.items()],
+        *[integer_field(F.col("_f"), i).alias(name) for name, i in integers.items()])
+    # Each payload is split and its integers parsed once, inside a generator:
+    # Spark does not push filters on generated columns below the generator,
+    # so later filters (validity, city, ...) never re-run the parsing.
+    parsed = with_fields.select("message_id", "publish_ts", "payload", F.inline(F.array(record)))
+    valid = F.coalesce(F.col("_n") == n_fields, F.lit(False))
+    for name in integers:
+        valid = valid & F.col(name).isNotNull()
+    checked = parsed.select("message_id", "publish_ts", "payload", valid.alias("valid"), *names)
+    return checked.select("message_id", "publish_ts", "payload", "valid",
+                          *[F.when(F.col("valid"), F.col(c)).alias(c) for c in names])
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """Keep one row per ``message_id``: redelivered copies are identical."""
-    return df.dropDuplicates(["message_id"])
+    """Keep one row per ``message_id``.
+
+    Redelivered copies are identical rows, so removing repeated whole rows
+    leaves exactly one row per id. Grouping on every column keeps the plan a
+    hash aggregation with partial de-duplication before the shuffle, and
+    filters on any column are pushed below it, so only rows that survive them
+    are shuffled.
+    """
+    return df.dropDuplicates()

@@ -34,7 +34,7 @@ def parse_battles(messages: DataFrame) -> DataFrame:
 
 def battle_parse_validate(messages: DataFrame) -> DataFrame:
     """One row per message id: validity and typed battle fields."""
-    return one_per_message(parse_battles(messages)).select("message_id", "publish_ts", "valid", *BATTLE_COLUMNS)
+    return one_per_message(parse_battles(messages).select("message_id", "publish_ts", "valid", *BATTLE_COLUMNS))
 
 
 def valid_battles(messages: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def parse_sales(messages: DataFrame) -> DataFrame:
 
 def sales_parse_validate(messages: DataFrame) -> DataFrame:
     """One row per message id: validity and typed sale fields."""
-    return one_per_message(parse_sales(messages)).select("message_id", "publish_ts", "valid", *SALE_COLUMNS)
+    return one_per_message(parse_sales(messages).select("message_id", "publish_ts", "valid", *SALE_COLUMNS))
 
 
 def valid_sales(messages: DataFrame) -> DataFrame:
