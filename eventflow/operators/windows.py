@@ -46,6 +46,18 @@ def sliding_window_sum(df: DataFrame, keys: Sequence[str], ts: str, seconds: int
                     *sums.keys()))
 
 
+def _shared(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exchange ``df`` on ``cols`` so that several consumers reuse one computation.
+
+    Two branches of a plan that read the same exchange share it; without an
+    exchange each branch recomputes everything below. The partition count
+    differs from the default one on purpose: an exchange identical to the
+    child's existing partitioning would be removed as redundant.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    return df.repartition(n, *cols)
+
+
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
                sums: Mapping[str, Column], count_name: str = "n_events",
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -57,7 +69,10 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
 
     Rows are sessionized per (key, time bucket) in parallel. Only the first
     and last session of each bucket can continue into a neighbouring bucket,
-    so just those (at most two per bucket) are ordered per key and merged.
+    so just those (at most two per bucket) are ordered per key and merged;
+    the other sessions are final as they are. The local sessions are
+    exchanged on (key, bucket) once and both branches reuse that exchange,
+    so the row-level sort runs once and a hot key stays spread over buckets.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     bucket_us = int(bucket_seconds) * 1_000_000
@@ -71,10 +86,10 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     rows = rows.withColumn("_new", starts.cast("int"))
     rows = rows.withColumn("_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
 
-    local = (rows.groupBy(*keys, "_b", "_local")
-             .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-                  F.count(F.lit(1)).alias(count_name),
-                  *[F.sum(m).alias(m) for m in measure_names]))
+    local = _shared(rows.groupBy(*keys, "_b", "_local")
+                    .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+                         F.count(F.lit(1)).alias(count_name),
+                         *[F.sum(m).alias(m) for m in measure_names]), [*keys, "_b"])
     n_local = F.max("_local").over(Window.partitionBy(*keys, "_b"))
     local = local.withColumn("_edge", (F.col("_local") == 1) | (F.col("_local") == n_local))
 

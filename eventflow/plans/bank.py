@@ -122,12 +122,32 @@ def personal_loan_defaulters(loans: DataFrame, max_missed: int = MAX_MISSED, max
             .where(F.col("missed").isNotNull()))
 
 
-def loan_defaulters(loans: DataFrame) -> DataFrame:
-    """Medical and personal defaulters side by side; a customer may appear once per kind."""
-    medical = medical_loan_defaulters(loans).select(F.lit("medical").alias("kind"), "customer_id", "name", "missed")
-    personal = personal_loan_defaulters(loans).select(F.lit("personal").alias("kind"), "customer_id", "name",
-                                                      "missed")
-    return rel.union_all(medical, personal)
+def loan_defaulters(loans: DataFrame, min_late: int = MEDICAL_MIN_LATE, max_missed: int = MAX_MISSED,
+                    max_gap: int = MAX_GAP) -> DataFrame:
+    """Medical and personal defaulters side by side; a customer may appear once per kind.
+
+    Both findings come from one scan and one aggregation per customer:
+    late medical installments, personal payment rows and the set of personal
+    payment months are gathered together, then each customer yields up to
+    two rows.
+    """
+    kind = strip_edges("loan_type")
+    medical, personal = kind == MEDICAL, kind == PERSONAL
+    summary = (loans.where(medical | personal)
+               .groupBy("customer_id", customer_name().alias("name"))
+               .agg(F.count_if(medical & (F.col("payment_date") > F.col("due_date"))).alias("late"),
+                    F.count_if(personal).alias("n"),
+                    F.bit_or(F.when(personal, month_bit(F.month("payment_date")))).alias("mask")))
+    missed = F.lit(MONTHS_PER_YEAR) - F.col("n")
+    gap = longest_missing_run(F.col("mask"), MONTHS_PER_YEAR)
+    personal_missed = F.when(F.col("n") > 0, F.when(missed > max_missed, missed).when(gap > max_gap, gap))
+    findings = F.array(
+        F.struct(F.lit("medical").alias("kind"),
+                 F.when(F.col("late") >= min_late, F.col("late")).cast("long").alias("missed")),
+        F.struct(F.lit("personal").alias("kind"), personal_missed.cast("long").alias("missed")))
+    return (summary.select("customer_id", "name", F.inline(findings))
+            .where(F.col("missed").isNotNull())
+            .select("kind", "customer_id", "name", "missed"))
 
 
 def all_defaulters(cards: DataFrame, loans: DataFrame) -> DataFrame:
