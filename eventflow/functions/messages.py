@@ -68,6 +68,13 @@ def parse_payloads(messages: DataFrame, n_fields: int, strings: Mapping[str, int
                           *[F.when(F.col("valid"), F.col(c)).alias(c) for c in names])
 
 
+def event_time_from_attribute(attributes: Column, name: str, arrival: Column) -> Column:
+    """Event time carried in a message attribute (epoch milliseconds or an ISO timestamp), else arrival time."""
+    raw = attributes.getItem(name)
+    as_millis = F.when(raw.rlike(r"^[0-9]+$"), F.timestamp_millis(raw.try_cast("bigint")))
+    return F.coalesce(as_millis, F.try_to_timestamp(raw), arrival)
+
+
 def one_per_message(df: DataFrame) -> DataFrame:
     """Keep one row per ``message_id``.
 

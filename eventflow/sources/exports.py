@@ -51,7 +51,7 @@ def write_export(df: DataFrame, path: str, header: bool = False) -> None:
      .csv(path))
 
 
-def parse_records(lines: DataFrame, fields: list[tuple[str, T.DataType]],
+def parse_records(lines: DataFrame, fields: list[tuple[str, T.DataType | str]],
                   column: str = "value") -> DataFrame:
     """Split text lines on ',' and bind the fields by position.
 
@@ -61,6 +61,8 @@ def parse_records(lines: DataFrame, fields: list[tuple[str, T.DataType]],
     parts = F.split(F.col(column), ",", -1)
     cols: list[Column] = []
     for i, (name, dtype) in enumerate(fields):
+        if isinstance(dtype, str):
+            dtype = T.DataType.fromDDL(dtype)
         field = parts[i]
         if isinstance(dtype, T.StringType):
             cols.append(field.alias(name))
