@@ -125,3 +125,15 @@ def test_payload_lines_edge_cases(spark):
     got = sorted(tuple(r) for r in RL.payload_lines(_messages(spark, payloads)).collect())
     assert got == [(1, 1, "a"), (2, 1, "a"), (2, 2, "b"), (3, 1, "x"), (3, 2, ""), (3, 3, "y\r"), (4, 1, "ok"),
                    (5, 1, "  \t ")]
+
+
+def test_batch_validation_writes_table_and_quarantine(spark, tiny, tmp_path):
+    from eventflow.plans.validation import validate_sales
+    table, quarantine = str(tmp_path / "sales"), str(tmp_path / "quarantine")
+    counts = validate_sales(spark, tiny, table, quarantine).first()
+    parsed = R.sales_parse_validate_query(spark, tiny)
+    assert counts.valid == parsed.where("valid").count() == spark.read.parquet(table).count()
+    assert counts.invalid == parsed.where("not valid").count() == spark.read.parquet(quarantine).count()
+    raw = spark.read.parquet(f"{tiny}/store_sale_messages.parquet")
+    assert counts.redelivered == raw.count() - raw.select("message_id").distinct().count()
+    assert spark.read.parquet(quarantine).columns == ["message_id", "publish_ts", "payload"]
