@@ -145,6 +145,10 @@ def team_scores_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return team_scores(_messages(spark, base_dir))
 
 
+def game_scores_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return game_scores(_messages(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over tables named like the inputs.
 

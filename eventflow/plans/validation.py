@@ -38,6 +38,27 @@ def validate_messages(messages: DataFrame, parse: Callable[[DataFrame], DataFram
                                  "valid long, invalid long, redelivered long")
 
 
+def message_counts(messages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row: valid and invalid messages (one per id) and redelivered copies.
+
+    Copies are counted per message id first (partial counts before the
+    shuffle), then summed in a second, global aggregation.
+    """
+    per_id = (parse(messages).groupBy("message_id")
+              .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.col("valid").cast("int")).alias("_valid")))
+    return per_id.agg(F.sum("_valid").cast("long").alias("valid"),
+                      F.sum(1 - F.col("_valid")).cast("long").alias("invalid"),
+                      F.sum(F.col("_copies") - 1).cast("long").alias("redelivered"))
+
+
+def sales_message_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return message_counts(read_table(spark, base_dir, "store_sale_messages"), retail.parse_sales)
+
+
+def battle_message_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return message_counts(read_table(spark, base_dir, "battle_messages"), games.parse_battles)
+
+
 def validate_sales(spark: SparkSession, base_dir: str, table: str, quarantine: str) -> DataFrame:
     """Validate the sale messages of a data folder into ``table`` and ``quarantine``."""
     return validate_messages(read_table(spark, base_dir, "store_sale_messages"), retail.parse_sales,
@@ -48,3 +69,16 @@ def validate_battles(spark: SparkSession, base_dir: str, table: str, quarantine:
     """Validate the battle messages of a data folder into ``table`` and ``quarantine``."""
     return validate_messages(read_table(spark, base_dir, "battle_messages"), games.parse_battles,
                              games.BATTLE_COLUMNS, table, quarantine)
+
+
+def _counts_sql(parse_sql: str, table: str) -> str:
+    return f"""
+SELECT CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS invalid,
+       CAST((SELECT count(*) FROM {table}) - count(*) AS BIGINT) AS redelivered
+FROM ({parse_sql})
+"""
+
+
+SALES_MESSAGE_COUNTS_SQL = _counts_sql(retail.SALES_PARSE_VALIDATE_SQL, "store_sale_messages")
+BATTLE_MESSAGE_COUNTS_SQL = _counts_sql(games.BATTLE_PARSE_VALIDATE_SQL, "battle_messages")

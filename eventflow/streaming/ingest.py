@@ -83,11 +83,3 @@ def ingested_sales(spark: SparkSession, table: str, quarantine: str) -> DataFram
 
 def ingested_battles(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
     return ingested(spark, table, quarantine, BATTLES_TYPED)
-
-
-def ingest_counts(messages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row: valid and invalid messages (one per id) and redelivered copies."""
-    parsed = parse(messages)
-    per_id = parsed.groupBy("message_id").agg(F.count(F.lit(1)).alias("_copies"), F.first("valid").alias("valid"))
-    return per_id.agg(F.count_if(F.col("valid")).alias("valid"), F.count_if(~F.col("valid")).alias("invalid"),
-                      F.sum(F.col("_copies") - 1).cast("long").alias("redelivered"))

@@ -77,8 +77,8 @@ def test_redelivered_copies_count_once(spark):
     row = (7, T0, b"STR_1,Mumbai,PR_1,Toys,8,39,66,1740787200\r\n")
     df = spark.createDataFrame([row, row, row], MESSAGES)
     assert R.sales_parse_validate(df).count() == 1
-    from eventflow.streaming.ingest import ingest_counts
-    counts = ingest_counts(df, R.parse_sales).first()
+    from eventflow.plans.validation import message_counts
+    counts = message_counts(df, R.parse_sales).first()
     assert (counts.valid, counts.invalid, counts.redelivered) == (1, 0, 2)
 
 
@@ -137,3 +137,11 @@ def test_batch_validation_writes_table_and_quarantine(spark, tiny, tmp_path):
     raw = spark.read.parquet(f"{tiny}/store_sale_messages.parquet")
     assert counts.redelivered == raw.count() - raw.select("message_id").distinct().count()
     assert spark.read.parquet(quarantine).columns == ["message_id", "publish_ts", "payload"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_message_counts_match_sql(spark, folder):
+    from eventflow.plans import validation as V
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(V.sales_message_counts_query(spark, base), V.SALES_MESSAGE_COUNTS_SQL, base)
+    assert_same(V.battle_message_counts_query(spark, base), V.BATTLE_MESSAGE_COUNTS_SQL, base)
