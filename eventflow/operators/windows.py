@@ -18,7 +18,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default width of the time buckets used to split hot keys (seconds).
+# Default width of the time buckets used to split hot keys (seconds). A
+# (key, bucket) is ordered in one task, so the width should keep the busiest
+# key's rows per bucket within what a task sorts comfortably (tens of millions);
+# narrower buckets only add up to two summary rows each.
 DEFAULT_BUCKET_SECONDS = 300
 
 

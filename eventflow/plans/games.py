@@ -64,11 +64,13 @@ def battle_points(messages: DataFrame) -> DataFrame:
     return scored_battles(messages).select("message_id", "game_id", "player_id", "weapon", "points")
 
 
-def weapon_skill_sessions(messages: DataFrame, gap_seconds: float = SKILL_SESSION_GAP_SECONDS) -> DataFrame:
+def weapon_skill_sessions(messages: DataFrame, gap_seconds: float = SKILL_SESSION_GAP_SECONDS,
+                          bucket_seconds: int = win.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Mean points per (game, player, weapon) arrival-time session with a 5 s gap."""
     scored = scored_battles(messages)
     sessions = win.sessionize(scored, ["game_id", "player_id", "weapon"], "publish_ts", gap_seconds,
-                              {"_points": F.col("points").cast("long")}, count_name="n_events")
+                              {"_points": F.col("points").cast("long")}, count_name="n_events",
+                              bucket_seconds=bucket_seconds)
     return sessions.select("game_id", "player_id", "weapon", "session_start", "session_end",
                            (F.col("_points") / F.col("n_events")).alias("avg_points"), "n_events")
 
@@ -85,10 +87,11 @@ def player_weapon_mean_points(messages: DataFrame) -> DataFrame:
     return rel.mean_per_key(scored, ["game_id", "player_id", "weapon"], F.col("points"), "avg_points", "n_events")
 
 
-def running_scores(battles: DataFrame, key: str, n: int = EVENTS_PER_PANE) -> DataFrame:
+def running_scores(battles: DataFrame, key: str, n: int = EVENTS_PER_PANE,
+                   bucket_seconds: int = win.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """After every ``n``-th event of a key (in arrival order), the number of events so far."""
     panes = win.count_panes_accumulating(battles, [key], "publish_ts", "message_id", n,
-                                         {"score": F.lit(1).cast("long")})
+                                         {"score": F.lit(1).cast("long")}, bucket_seconds=bucket_seconds)
     return panes.select(key, "pane_index", F.col("score").cast("long").alias("score"), "closed_at")
 
 

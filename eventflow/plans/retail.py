@@ -72,20 +72,26 @@ def store_profit_sliding(messages: DataFrame, seconds: int = SLIDING_SECONDS,
     return win.sliding_window_sum(sales, ["store_id"], "event_ts", seconds, every, {"profit": F.col("profit")})
 
 
-def category_units_session(messages: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
-    """Pieces per category in arrival-time sessions separated by ``gap`` or more."""
+def category_units_session(messages: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS,
+                           bucket_seconds: int = win.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Pieces per category in arrival-time sessions separated by ``gap`` or more.
+
+    ``bucket_seconds`` sets how finely a busy category is split across tasks;
+    the result does not depend on it.
+    """
     sales = reported_sales(valid_sales(messages))
     sessions = win.sessionize(sales, ["category"], "publish_ts", gap_seconds,
-                              {"pieces": F.col("pieces")}, count_name="n_sales")
+                              {"pieces": F.col("pieces")}, count_name="n_sales", bucket_seconds=bucket_seconds)
     return sessions.select("category", "session_start", "session_end",
                            F.col("pieces").cast("long").alias("pieces"), "n_sales")
 
 
-def category_units_every_n(messages: DataFrame, n: int = UNITS_PER_PANE) -> DataFrame:
+def category_units_every_n(messages: DataFrame, n: int = UNITS_PER_PANE,
+                           bucket_seconds: int = win.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Pieces in each complete run of ``n`` sales of a category, in arrival order."""
     sales = reported_sales(valid_sales(messages))
     panes = win.count_panes_discarding(sales, ["category"], "publish_ts", "message_id", n,
-                                       {"pieces": F.col("pieces")})
+                                       {"pieces": F.col("pieces")}, bucket_seconds=bucket_seconds)
     return panes.select("category", "pane_index", F.col("pieces").cast("long").alias("pieces"), "closed_at")
 
 
