@@ -9,7 +9,7 @@ whole-stage code generation with no Python worker.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +85,13 @@ def one_per_message(df: DataFrame) -> DataFrame:
     are shuffled.
     """
     return df.dropDuplicates()
+
+
+def one_per_message_on(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``one_per_message`` inside the shuffle on ``cols`` that a later step needs anyway.
+
+    ``cols`` must be derived from the message (copies agree on them), so all
+    copies meet in one partition. A following aggregation or window keyed by
+    ``cols`` finds the data already partitioned and adds no second shuffle.
+    """
+    return df.repartition(*cols).dropDuplicates()

@@ -29,24 +29,38 @@ def _micros(ts: str) -> Column:
     return F.unix_micros(F.col(ts))
 
 
-def tumbling_window_sum(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
-                        sums: Mapping[str, Column]) -> DataFrame:
-    """Sums per key in epoch-aligned windows ``[start, start + seconds)``."""
-    win = F.window(F.col(ts), f"{seconds} seconds")
-    return (df.groupBy(*keys, win.alias("w"))
-            .agg(*[F.sum(v).alias(k) for k, v in sums.items()])
+def _window_sums(df: DataFrame, keys: Sequence[str], win: Column, sums: Mapping[str, Column],
+                 unique_rows: bool) -> DataFrame:
+    if unique_rows:
+        # Repeated rows (redelivered copies) are dropped inside the shuffle on
+        # (key, window) that the sums need anyway.
+        rows = df.select("*", win.alias("w"))
+        rows = rows.repartition(*keys, "w").dropDuplicates()
+        grouped = rows.groupBy(*keys, "w")
+    else:
+        grouped = df.groupBy(*keys, win.alias("w"))
+    return (grouped.agg(*[F.sum(v).alias(k) for k, v in sums.items()])
             .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     *sums.keys()))
 
 
+def tumbling_window_sum(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
+                        sums: Mapping[str, Column], unique_rows: bool = False) -> DataFrame:
+    """Sums per key in epoch-aligned windows ``[start, start + seconds)``.
+
+    With ``unique_rows`` repeated input rows count once.
+    """
+    return _window_sums(df, keys, F.window(F.col(ts), f"{seconds} seconds"), sums, unique_rows)
+
+
 def sliding_window_sum(df: DataFrame, keys: Sequence[str], ts: str, seconds: int, every: int,
-                       sums: Mapping[str, Column]) -> DataFrame:
-    """Sums per key in windows ``[start, start + seconds)`` for every start that is a multiple of ``every``."""
-    win = F.window(F.col(ts), f"{seconds} seconds", f"{every} seconds")
-    return (df.groupBy(*keys, win.alias("w"))
-            .agg(*[F.sum(v).alias(k) for k, v in sums.items()])
-            .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    *sums.keys()))
+                       sums: Mapping[str, Column], unique_rows: bool = False) -> DataFrame:
+    """Sums per key in windows ``[start, start + seconds)`` for every start that is a multiple of ``every``.
+
+    With ``unique_rows`` repeated input rows count once.
+    """
+    return _window_sums(df, keys, F.window(F.col(ts), f"{seconds} seconds", f"{every} seconds"), sums,
+                        unique_rows)
 
 
 def _shared(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -63,7 +77,7 @@ def _shared(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
                sums: Mapping[str, Column], count_name: str = "n_events",
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, unique_by: str | None = None) -> DataFrame:
     """Gap sessions per key: rows less than ``gap`` apart share a session.
 
     A session spans ``[first ts, last ts + gap)``; rows exactly ``gap`` apart
@@ -76,13 +90,18 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     the other sessions are final as they are. The local sessions are
     exchanged on (key, bucket) once and both branches reuse that exchange,
     so the row-level sort runs once and a hot key stays spread over buckets.
+
+    With ``unique_by`` (a row id such as a message id), repeated rows count
+    once; they are dropped inside the (key, bucket) shuffle.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     bucket_us = int(bucket_seconds) * 1_000_000
     measure_names = list(sums)
-    rows = df.select(*keys, _micros(ts).alias("_t"),
+    rows = df.select(*keys, _micros(ts).alias("_t"), *([unique_by] if unique_by else []),
                      *[v.alias(k) for k, v in sums.items()])
     rows = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)))
+    if unique_by:
+        rows = rows.repartition(*keys, "_b").dropDuplicates().drop(unique_by)
 
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
     starts = F.coalesce((F.col("_t") - F.lag("_t").over(in_bucket)) >= F.lit(gap_us), F.lit(True))
@@ -120,17 +139,21 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
 
 def number_in_order(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
                     running: Mapping[str, Column] | None = None,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, unique_rows: bool = False) -> DataFrame:
     """Number each key's rows 1, 2, ... in order of (ts, tiebreak) as column ``pos``.
 
     For each entry of ``running`` a column of the same name holds the running
     total up to and including the row. Rows are numbered within (key, time
     bucket) in parallel; each bucket's offset comes from a per-key running
-    total over the small table of bucket counts.
+    total over the small table of bucket counts. With ``unique_rows``
+    repeated rows are numbered once; they are dropped inside the (key,
+    bucket) shuffle that the numbering needs anyway.
     """
     running = dict(running or {})
     bucket_us = int(bucket_seconds) * 1_000_000
     rows = df.withColumn("_b", F.floor(_micros(ts) / F.lit(bucket_us)))
+    if unique_rows:
+        rows = rows.repartition(*keys, "_b").dropDuplicates()
     for name, value in running.items():
         rows = rows.withColumn(f"_v_{name}", value)
 
@@ -154,7 +177,7 @@ def number_in_order(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
 
 def count_panes_discarding(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, n: int,
                            sums: Mapping[str, Column],
-                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS, unique_rows: bool = False) -> DataFrame:
     """One pane per complete run of ``n`` consecutive rows of a key.
 
     Pane ``k`` holds rows ``n*k - n + 1 .. n*k`` in (ts, tiebreak) order and
@@ -162,7 +185,7 @@ def count_panes_discarding(df: DataFrame, keys: Sequence[str], ts: str, tiebreak
     last row. A final incomplete run emits nothing.
     """
     numbered = number_in_order(df.select(*keys, ts, tiebreak, *[v.alias(k) for k, v in sums.items()]),
-                               keys, ts, tiebreak, bucket_seconds=bucket_seconds)
+                               keys, ts, tiebreak, bucket_seconds=bucket_seconds, unique_rows=unique_rows)
     numbered = numbered.withColumn("pane_index", F.floor((F.col("pos") - 1) / F.lit(n)).cast("long") + 1)
     panes = (numbered.groupBy(*keys, "pane_index")
              .agg(F.count(F.lit(1)).alias("_rows"),
@@ -173,7 +196,7 @@ def count_panes_discarding(df: DataFrame, keys: Sequence[str], ts: str, tiebreak
 
 def count_panes_accumulating(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, n: int,
                              totals: Mapping[str, Column],
-                             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                             bucket_seconds: int = DEFAULT_BUCKET_SECONDS, unique_rows: bool = False) -> DataFrame:
     """After every ``n``-th row of a key, the running totals so far.
 
     Pane ``k`` is emitted at row ``n*k`` with the totals over rows 1..n*k and
@@ -183,7 +206,7 @@ def count_panes_accumulating(df: DataFrame, keys: Sequence[str], ts: str, tiebre
     numbered = number_in_order(df.select(*keys, ts, tiebreak, *[v.alias(f"_in_{k}") for k, v in totals.items()]),
                                keys, ts, tiebreak,
                                running={k: F.col(f"_in_{k}") for k in totals},
-                               bucket_seconds=bucket_seconds)
+                               bucket_seconds=bucket_seconds, unique_rows=unique_rows)
     return (numbered.where(F.col("pos") % F.lit(n) == 0)
             .select(*keys, (F.col("pos") / F.lit(n)).cast("long").alias("pane_index"),
                     *totals.keys(), F.col(ts).alias("closed_at")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, parse_payloads
+from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, one_per_message_on, parse_payloads
 from eventflow.operators import relational as rel
 from eventflow.operators import windows as win
 from eventflow.sources.tables import read_table
@@ -60,6 +60,16 @@ def scored_battles(messages: DataFrame) -> DataFrame:
     return valid_battles(messages).withColumn("points", battle_points_expr())
 
 
+def battle_rows(messages: DataFrame) -> DataFrame:
+    """Typed rows of valid messages with their points, redelivered copies still present.
+
+    For jobs whose own shuffle removes the copies.
+    """
+    return (parse_battles(messages).where(F.col("valid"))
+            .select("message_id", "publish_ts", *BATTLE_COLUMNS)
+            .withColumn("points", battle_points_expr()))
+
+
 def battle_points(messages: DataFrame) -> DataFrame:
     return scored_battles(messages).select("message_id", "game_id", "player_id", "weapon", "points")
 
@@ -67,10 +77,10 @@ def battle_points(messages: DataFrame) -> DataFrame:
 def weapon_skill_sessions(messages: DataFrame, gap_seconds: float = SKILL_SESSION_GAP_SECONDS,
                           bucket_seconds: int = win.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Mean points per (game, player, weapon) arrival-time session with a 5 s gap."""
-    scored = scored_battles(messages)
+    scored = battle_rows(messages)
     sessions = win.sessionize(scored, ["game_id", "player_id", "weapon"], "publish_ts", gap_seconds,
                               {"_points": F.col("points").cast("long")}, count_name="n_events",
-                              bucket_seconds=bucket_seconds)
+                              bucket_seconds=bucket_seconds, unique_by="message_id")
     return sessions.select("game_id", "player_id", "weapon", "session_start", "session_end",
                            (F.col("_points") / F.col("n_events")).alias("avg_points"), "n_events")
 
@@ -82,26 +92,32 @@ def weapon_skill_lines() -> Column:
 
 
 def player_weapon_mean_points(messages: DataFrame) -> DataFrame:
-    """Mean points and event count per (game, player, weapon) over the whole input."""
-    scored = scored_battles(messages)
-    return rel.mean_per_key(scored, ["game_id", "player_id", "weapon"], F.col("points"), "avg_points", "n_events")
+    """Mean points and event count per (game, player, weapon) over the whole input.
+
+    Copies are dropped inside the shuffle on (game, player, weapon) that the
+    means need, so the messages are shuffled once.
+    """
+    keys = ["game_id", "player_id", "weapon"]
+    scored = one_per_message_on(battle_rows(messages).select("message_id", *keys, "points"), keys)
+    return rel.mean_per_key(scored, keys, F.col("points"), "avg_points", "n_events")
 
 
 def running_scores(battles: DataFrame, key: str, n: int = EVENTS_PER_PANE,
                    bucket_seconds: int = win.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """After every ``n``-th event of a key (in arrival order), the number of events so far."""
     panes = win.count_panes_accumulating(battles, [key], "publish_ts", "message_id", n,
-                                         {"score": F.lit(1).cast("long")}, bucket_seconds=bucket_seconds)
+                                         {"score": F.lit(1).cast("long")}, bucket_seconds=bucket_seconds,
+                                         unique_rows=True)
     return panes.select(key, "pane_index", F.col("score").cast("long").alias("score"), "closed_at")
 
 
 def player_scores(messages: DataFrame, n: int = EVENTS_PER_PANE) -> DataFrame:
-    return running_scores(valid_battles(messages), "player_id", n)
+    return running_scores(battle_rows(messages), "player_id", n)
 
 
 def team_scores(messages: DataFrame, n: int = EVENTS_PER_PANE) -> DataFrame:
     """Running scores of the acting player's team; the opponent's team does not count."""
-    return running_scores(valid_battles(messages), "team_id", n)
+    return running_scores(battle_rows(messages), "team_id", n)
 
 
 def game_scores(messages: DataFrame, n: int = EVENTS_PER_PANE) -> DataFrame:
@@ -110,13 +126,13 @@ def game_scores(messages: DataFrame, n: int = EVENTS_PER_PANE) -> DataFrame:
     Each event is expanded into its (scope, key) pairs once, so both scores
     come from one read and one numbering pass.
     """
-    battles = valid_battles(messages)
+    battles = battle_rows(messages)
     scoped = battles.select(
         F.explode(F.array(F.struct(F.lit("player").alias("scope"), F.col("player_id").alias("key_id")),
                           F.struct(F.lit("team").alias("scope"), F.col("team_id").alias("key_id")))).alias("k"),
         "publish_ts", "message_id").select("k.scope", "k.key_id", "publish_ts", "message_id")
     panes = win.count_panes_accumulating(scoped, ["scope", "key_id"], "publish_ts", "message_id", n,
-                                         {"score": F.lit(1).cast("long")})
+                                         {"score": F.lit(1).cast("long")}, unique_rows=True)
     return panes.select("scope", "key_id", "pane_index", F.col("score").cast("long").alias("score"), "closed_at")
 
 

@@ -46,6 +46,14 @@ def valid_sales(messages: DataFrame) -> DataFrame:
     return sales_parse_validate(messages).where("valid").drop("valid")
 
 
+def sale_rows(messages: DataFrame) -> DataFrame:
+    """Typed rows of valid messages, redelivered copies still present.
+
+    For jobs whose own shuffle removes the copies (see ``unique_rows``).
+    """
+    return parse_sales(messages).where(F.col("valid")).select("message_id", "publish_ts", *SALE_COLUMNS)
+
+
 def profit() -> Column:
     return (F.col("sell_price") - F.col("buy_rate")) * F.col("pieces")
 
@@ -60,16 +68,22 @@ def sales_profit(messages: DataFrame) -> DataFrame:
 
 
 def store_profit_tumbling(messages: DataFrame, seconds: int = TUMBLING_SECONDS) -> DataFrame:
-    """Profit per store in epoch-aligned event-time windows; late arrival does not matter."""
-    sales = reported_sales(valid_sales(messages))
-    return win.tumbling_window_sum(sales, ["store_id"], "event_ts", seconds, {"profit": F.col("profit")})
+    """Profit per store in epoch-aligned event-time windows; late arrival does not matter.
+
+    Redelivered copies are dropped inside the (store, window) shuffle of the
+    sums, so the messages are shuffled once.
+    """
+    sales = reported_sales(sale_rows(messages)).select("message_id", "store_id", "event_ts", "profit")
+    return win.tumbling_window_sum(sales, ["store_id"], "event_ts", seconds, {"profit": F.col("profit")},
+                                   unique_rows=True)
 
 
 def store_profit_sliding(messages: DataFrame, seconds: int = SLIDING_SECONDS,
                          every: int = SLIDING_EVERY) -> DataFrame:
     """Profit per store over sliding event-time windows; each sale lies in ``seconds / every`` windows."""
-    sales = reported_sales(valid_sales(messages))
-    return win.sliding_window_sum(sales, ["store_id"], "event_ts", seconds, every, {"profit": F.col("profit")})
+    sales = reported_sales(sale_rows(messages)).select("message_id", "store_id", "event_ts", "profit")
+    return win.sliding_window_sum(sales, ["store_id"], "event_ts", seconds, every, {"profit": F.col("profit")},
+                                  unique_rows=True)
 
 
 def category_units_session(messages: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS,
@@ -79,9 +93,10 @@ def category_units_session(messages: DataFrame, gap_seconds: float = SESSION_GAP
     ``bucket_seconds`` sets how finely a busy category is split across tasks;
     the result does not depend on it.
     """
-    sales = reported_sales(valid_sales(messages))
+    sales = reported_sales(sale_rows(messages))
     sessions = win.sessionize(sales, ["category"], "publish_ts", gap_seconds,
-                              {"pieces": F.col("pieces")}, count_name="n_sales", bucket_seconds=bucket_seconds)
+                              {"pieces": F.col("pieces")}, count_name="n_sales", bucket_seconds=bucket_seconds,
+                              unique_by="message_id")
     return sessions.select("category", "session_start", "session_end",
                            F.col("pieces").cast("long").alias("pieces"), "n_sales")
 
@@ -89,9 +104,10 @@ def category_units_session(messages: DataFrame, gap_seconds: float = SESSION_GAP
 def category_units_every_n(messages: DataFrame, n: int = UNITS_PER_PANE,
                            bucket_seconds: int = win.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Pieces in each complete run of ``n`` sales of a category, in arrival order."""
-    sales = reported_sales(valid_sales(messages))
+    sales = reported_sales(sale_rows(messages))
     panes = win.count_panes_discarding(sales, ["category"], "publish_ts", "message_id", n,
-                                       {"pieces": F.col("pieces")}, bucket_seconds=bucket_seconds)
+                                       {"pieces": F.col("pieces")}, bucket_seconds=bucket_seconds,
+                                       unique_rows=True)
     return panes.select("category", "pane_index", F.col("pieces").cast("long").alias("pieces"), "closed_at")
 
 
