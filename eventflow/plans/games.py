@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, one_per_message_on, parse_payloads
 from eventflow.operators import relational as rel
 from eventflow.operators import windows as win
+from eventflow.sources import sinks
 from eventflow.sources.tables import read_table
 
 BATTLE_FIELDS = 17
@@ -91,6 +92,13 @@ def weapon_skill_lines() -> Column:
                     F.col("avg_points").cast("string"), F.lit(" average battle points "))
 
 
+def weapon_skill_report(messages: DataFrame, output: str) -> DataFrame:
+    """Write one ``GAME,PLAYER, WEAPON, AVG average battle points `` line per session; return the sessions."""
+    sessions = weapon_skill_sessions(messages)
+    sinks.write_lines(sessions, weapon_skill_lines(), output)
+    return sessions
+
+
 def player_weapon_mean_points(messages: DataFrame) -> DataFrame:
     """Mean points and event count per (game, player, weapon) over the whole input.
 

@@ -38,6 +38,18 @@ def start_ingest(spark: SparkSession, source: str, parse: Callable[[DataFrame],
             .start())
 
 
+def start_quarantine(spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame], quarantine: str,
+                     checkpoint: str, trigger: dict | None = None, horizon: str = DEFAULT_DEDUP_HORIZON,
+                     max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Append invalid messages, raw and once per id, to ``quarantine`` (for jobs that keep only valid rows)."""
+    parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon))
+    bad = parsed.where(~F.col("valid")).select("message_id", "publish_ts", "payload")
+    return (bad.writeStream.foreachBatch(batch_writer([(quarantine, lambda b: b)]))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
+
 def ingested(spark: SparkSession, table: str, quarantine: str, typed_schema: T.StructType) -> DataFrame:
     """Valid and quarantined messages together, as one row per message with ``valid``."""
     valid = read_batches(spark, table, T.StructType([*MESSAGES.fields[:2], *typed_schema.fields]))

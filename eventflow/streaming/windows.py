@@ -87,6 +87,19 @@ def start_store_profit_tumbling(spark: SparkSession, source: str, sink: str, che
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 
 
+def start_store_profit_tumbling_job(spark: SparkSession, source: str, sink: str, quarantine: str, checkpoint: str,
+                                    **options) -> list[StreamingQuery]:
+    """The tumbling-window job with its quarantine: window totals to ``sink``, invalid messages to ``quarantine``.
+
+    Two queries read the topic, each with its own checkpoint under ``checkpoint``.
+    """
+    from eventflow.streaming.ingest import start_quarantine
+    return [start_store_profit_tumbling(spark, source, sink, f"{checkpoint}/windows", **options),
+            start_quarantine(spark, source, retail.parse_sales, quarantine, f"{checkpoint}/quarantine",
+                             trigger=options.get("trigger"),
+                             max_files_per_trigger=options.get("max_files_per_trigger", 1))]
+
+
 def store_profit_windows(spark: SparkSession, sink: str) -> DataFrame:
     """Latest total per (store, window) written by the tumbling job."""
     updates = read_batches_with_id(spark, sink, WINDOW_RESULT)

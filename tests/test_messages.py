@@ -145,3 +145,13 @@ def test_message_counts_match_sql(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(V.sales_message_counts_query(spark, base), V.SALES_MESSAGE_COUNTS_SQL, base)
     assert_same(V.battle_message_counts_query(spark, base), V.BATTLE_MESSAGE_COUNTS_SQL, base)
+
+
+def test_weapon_skill_report_lines(spark, tiny, tmp_path):
+    out = str(tmp_path / "skill")
+    sessions = G.weapon_skill_report(G._messages(spark, tiny), out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert len(lines) == sessions.count()
+    assert all(line.endswith(" average battle points ") and line.count(", ") >= 2 for line in lines)
+    first = sessions.orderBy("game_id", "player_id", "weapon", "session_start").first()
+    assert f"{first.game_id},{first.player_id}, {first.weapon}, {first.avg_points} average battle points " in lines

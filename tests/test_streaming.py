@@ -55,10 +55,11 @@ BATCHES = [
 def _run_in_two_parts(spark, tmp_path, start):
     source = str(tmp_path / "source")
     checkpoint = str(tmp_path / "checkpoint")
-    _sales_files(spark, source, BATCHES[:2])
-    run_to_end(start(source, checkpoint))
-    _sales_files(spark, source, BATCHES[2:])
-    run_to_end(start(source, checkpoint))
+    for part in (BATCHES[:2], BATCHES[2:]):
+        _sales_files(spark, source, part)
+        started = start(source, checkpoint)
+        for query in started if isinstance(started, list) else [started]:
+            run_to_end(query)
     return source, checkpoint
 
 
@@ -120,3 +121,14 @@ def test_tumbling_stream_on_table(spark, tmp_path, folder):
     run_to_end(windows.start_store_profit_tumbling(spark, source, sink, str(tmp_path / "ck"),
                                                    max_files_per_trigger=None))
     assert_same(windows.store_profit_windows(spark, sink), R.STORE_PROFIT_TUMBLING_SQL, base)
+
+
+def test_tumbling_job_quarantines_invalid_messages(spark, tmp_path):
+    sink, quarantine = str(tmp_path / "sink"), str(tmp_path / "quarantine")
+    source, _ = _run_in_two_parts(
+        spark, tmp_path, lambda s, c: windows.start_store_profit_tumbling_job(spark, s, sink, quarantine, c))
+    got = sorted(tuple(r) for r in windows.store_profit_windows(spark, sink).collect())
+    want = sorted(tuple(r) for r in R.store_profit_tumbling(_batch(spark, source)).collect())
+    assert got == want
+    bad = spark.read.parquet(quarantine).collect()
+    assert [(r.message_id, bytes(r.payload)) for r in bad] == [(4, b"broken")]
