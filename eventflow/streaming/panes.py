@@ -1,31 +1,31 @@
 """Count-triggered panes on streams: emit a result every ``n`` rows of a key.
 
-Spark has no data-driven trigger, so each key keeps a small checkpointed
-state (panes emitted so far, rows pending, running measure) in
-``applyInPandasWithState``. Within a micro-batch a key's rows are ordered by
-(arrival time, message id) and numbered on from the state; every row that
-completes a pane emits it at once, and the remainder stays pending for the
-next batch or the next run after a restart. The per-batch work is vectorised
-with numpy; there is no per-row Python loop.
+Spark has no data-driven trigger, so each micro-batch is numbered with the
+same skew-safe operator as the batch jobs (``advance_count_panes``), continuing
+from a small per-key state table: panes emitted so far, rows pending since
+the last pane and the pending sum or running total. The state is written
+next to the checkpoint, one version per batch id, and a batch replayed after
+a failure reads the previous version and overwrites its own, so a restart
+neither loses nor repeats a pane. Rows pending at a batch end or a stop
+belong to the next pane. Everything runs as DataFrame operations; a busy key
+is spread over time buckets instead of landing in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventflow.operators.windows import panes_and_state, place_in_panes
 from eventflow.plans import games, retail
-from eventflow.streaming.common import (DEFAULT_DEDUP_HORIZON, batch_writer, drop_redeliveries, message_stream,
-                                        read_batches)
-
-PANE_STATE = "panes long, pending long, carried long"
+from eventflow.streaming.common import (BATCH_COLUMN, DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream,
+                                        read_batches, write_batch)
 
 DISCARDING_RESULT = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("pane_index", T.LongType()),
@@ -38,47 +38,48 @@ SCORES_RESULT = T.StructType([
 ])
 
 
-def _ordered(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    return pdf.sort_values(["publish_ts", "message_id"], kind="mergesort", ignore_index=True)
+def read_pane_state(spark: SparkSession, state_dir: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
+    """The pane state left by the batch before ``batch_id`` (None before the first batch)."""
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(f"{state_dir}/{BATCH_COLUMN}={batch_id - 1}")
+    except AnalysisException:
+        full = spark.read.schema(schema.add(BATCH_COLUMN, "long")).parquet(state_dir)
+        earlier = full.where(F.col(BATCH_COLUMN) < batch_id)
+        latest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
+        return None if latest is None else earlier.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
 
 
-def complete_panes(values: np.ndarray, panes: int, pending: int, carried: int, n: int, accumulate: bool):
-    """Split ordered values into panes of ``n`` rows, continuing from a state.
+def pane_batches(keys: Sequence[str], n: int, value: str | None, accumulate: bool, state_dir: str,
+                 state_schema: T.StructType, write_panes: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` function that advances the panes by one micro-batch.
 
-    Returns (indices of the rows closing a pane, pane totals, new state).
-    Discarding totals cover only the pane's rows; accumulating totals cover
-    everything so far.
+    The placed rows are kept (memory, then disk) while the panes and the new
+    state are written from them. An empty batch carries the state forward.
     """
-    if len(values) == 0:
-        return np.array([], dtype=np.int64), np.array([], dtype=np.int64), (panes, pending, carried)
-    running = carried + np.cumsum(values, dtype=np.int64)
-    position = pending + np.arange(1, len(values) + 1)
-    closing = np.nonzero(position % n == 0)[0]
-    if accumulate:
-        totals = running[closing]
-        new_carried = int(running[-1])
-    else:
-        before = np.concatenate([[0], running[closing][:-1]]).astype(np.int64)
-        totals = running[closing] - before
-        new_carried = int(running[-1] - (running[closing[-1]] if len(closing) else 0))
-    new_pending = int((pending + len(values)) % n)
-    return closing, totals, (panes + len(closing), new_pending, new_carried)
-
-
-def _pane_function(n: int, accumulate: bool, key_names: list[str], value: str | None, total_name: str):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(batches)
-        panes, pending, carried = state.get if state.exists else (0, 0, 0)
-        values = (pdf[value].to_numpy(dtype=np.int64) if value else np.ones(len(pdf), dtype=np.int64))
-        closing, totals, new_state = complete_panes(values, panes, pending, carried, n, accumulate)
-        state.update(new_state)
-        out = {name: [k] * len(closing) for name, k in zip(key_names, key)}
-        out["pane_index"] = np.arange(panes + 1, panes + 1 + len(closing), dtype=np.int64)
-        out[total_name] = totals.astype(np.int64)
-        out["closed_at"] = pdf["publish_ts"].to_numpy()[closing]
-        yield pd.DataFrame(out)
-    return step
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = read_pane_state(spark, state_dir, batch_id, state_schema)
+        if batch.isEmpty():
+            if state is not None:
+                write_batch(state, state_dir, batch_id)
+            return
+        amount = F.col(value) if value else F.lit(1)
+        placed = place_in_panes(batch, state, keys, "publish_ts", "message_id", n, amount)
+        placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            panes, new_state = panes_and_state(placed, state, keys, "publish_ts", n, accumulate)
+            write_panes(panes, batch_id)
+            write_batch(new_state, state_dir, batch_id)
+        finally:
+            placed.unpersist()
+    return run
+
+
+def _state_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
+    return T.StructType([*key_fields, T.StructField("panes", T.LongType()), T.StructField("pending", T.LongType()),
+                         T.StructField("carried", T.LongType())])
 
 
 def start_category_units_every_n(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -89,11 +90,15 @@ def start_category_units_every_n(spark: SparkSession, source: str, sink: str, ch
     messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon)
     sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
     rows = sales.select("category", "publish_ts", "message_id", "pieces")
-    panes = rows.groupBy("category").applyInPandasWithState(
-        _pane_function(n, False, ["category"], "pieces", "pieces"),
-        DISCARDING_RESULT, PANE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (panes.writeStream.outputMode("append").foreachBatch(batch_writer([(sink, lambda b: b)]))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+    def write(panes: DataFrame, batch_id: int) -> None:
+        write_batch(panes.select("category", "pane_index", F.col("total").alias("pieces"), "closed_at"),
+                    sink, batch_id)
+
+    run = pane_batches(["category"], n, "pieces", False, f"{checkpoint}/pane_state",
+                       _state_schema([T.StructField("category", T.StringType())]), write)
+    return (rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def category_panes(spark: SparkSession, sink: str) -> DataFrame:
@@ -105,9 +110,9 @@ def start_game_scores(spark: SparkSession, source: str, player_sink: str, team_s
                       horizon: str = DEFAULT_DEDUP_HORIZON, max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Running player and team event counts every ``n`` events, from one read of the stream.
 
-    Each event is expanded into a player key and a team key, counted by one
-    stateful operator, and each batch's panes are routed to the player sink
-    or the team sink.
+    Each event is expanded into a player key and a team key, counted in one
+    pass, and each batch's panes are routed to the player sink or the team
+    sink.
     """
     messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon)
     battles = games.parse_battles(messages).where(F.col("valid"))
@@ -115,13 +120,21 @@ def start_game_scores(spark: SparkSession, source: str, player_sink: str, team_s
         F.explode(F.array(F.struct(F.lit("player").alias("scope"), F.col("player_id").alias("key_id")),
                           F.struct(F.lit("team").alias("scope"), F.col("team_id").alias("key_id")))).alias("k"),
         "publish_ts", "message_id").select("k.scope", "k.key_id", "publish_ts", "message_id")
-    panes = scoped.groupBy("scope", "key_id").applyInPandasWithState(
-        _pane_function(n, True, ["scope", "key_id"], None, "score"),
-        SCORES_RESULT, PANE_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = batch_writer([(player_sink, lambda b: b.where(F.col("scope") == "player")),
-                           (team_sink, lambda b: b.where(F.col("scope") == "team"))])
-    return (panes.writeStream.outputMode("append").foreachBatch(writer)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+    def write(panes: DataFrame, batch_id: int) -> None:
+        out = panes.select("scope", "key_id", "pane_index", F.col("total").alias("score"), "closed_at")
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(out.where(F.col("scope") == "player"), player_sink, batch_id)
+            write_batch(out.where(F.col("scope") == "team"), team_sink, batch_id)
+        finally:
+            out.unpersist()
+
+    run = pane_batches(["scope", "key_id"], n, None, True, f"{checkpoint}/pane_state",
+                       _state_schema([T.StructField("scope", T.StringType()),
+                                      T.StructField("key_id", T.StringType())]), write)
+    return (scoped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def game_score_panes(spark: SparkSession, player_sink: str, team_sink: str) -> DataFrame:

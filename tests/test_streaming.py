@@ -5,29 +5,35 @@ from __future__ import annotations
 import datetime
 import os
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from eventflow.plans import retail as R
 from eventflow.sources.tables import MESSAGES
 from eventflow.streaming import ingest, panes, relay, windows
 from eventflow.streaming.common import run_to_end
-from eventflow.streaming.panes import complete_panes
 
 T0 = datetime.datetime(2025, 3, 1, tzinfo=datetime.timezone.utc)
 
 
-def test_complete_panes_carry_state():
-    values = np.arange(1, 13)
-    closing, totals, state = complete_panes(values[:7], 0, 0, 0, 5, False)
-    assert list(totals) == [15] and state == (1, 2, 13)
-    closing, totals, state = complete_panes(values[7:], *state, 5, False)
-    assert list(totals) == [40] and state == (2, 2, 23)
-    closing, totals, state = complete_panes(np.ones(13, dtype=np.int64), 0, 0, 0, 10, True)
-    assert list(totals) == [10] and state == (1, 3, 13)
-    closing, totals, state = complete_panes(np.ones(12, dtype=np.int64), *state, 10, True)
-    assert list(totals) == [20] and state == (2, 5, 25)
+def test_panes_continue_from_state(spark):
+    from eventflow.operators.windows import advance_count_panes
+    # Made-up rows: values 1..12 of one key, split over two batches at an awkward point.
+    rows = [("c", T0 + datetime.timedelta(seconds=i), i, i) for i in range(1, 13)]
+    schema = "k string, publish_ts timestamp, message_id long, v long"
+    first = spark.createDataFrame(rows[:7], schema)
+    panes, state = advance_count_panes(first, None, ["k"], "publish_ts", "message_id", 5, F.col("v"), False)
+    assert [(r.pane_index, r.total) for r in panes.collect()] == [(1, 15)]
+    assert [tuple(r) for r in state.collect()] == [("c", 1, 2, 13)]
+    second = spark.createDataFrame(rows[7:], schema)
+    panes, state = advance_count_panes(second, state, ["k"], "publish_ts", "message_id", 5, F.col("v"), False)
+    assert [(r.pane_index, r.total) for r in panes.collect()] == [(2, 40)]
+    assert [tuple(r) for r in state.collect()] == [("c", 2, 2, 23)]
+    ones = spark.createDataFrame([r[:3] + (1,) for r in rows] * 1, schema)
+    panes, state = advance_count_panes(ones, None, ["k"], "publish_ts", "message_id", 10, F.lit(1), True)
+    assert [(r.pane_index, r.total) for r in panes.collect()] == [(1, 10)]
+    assert [tuple(r) for r in state.collect()] == [("c", 1, 2, 12)]
 
 
 def _sales_files(spark, folder, batches):
@@ -132,3 +138,28 @@ def test_tumbling_job_quarantines_invalid_messages(spark, tmp_path):
     assert got == want
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.message_id, bytes(r.payload)) for r in bad] == [(4, b"broken")]
+
+
+def test_replayed_batch_does_not_repeat_panes(spark, tmp_path):
+    from eventflow.streaming.common import read_batches
+    from eventflow.streaming.panes import DISCARDING_RESULT, _state_schema, pane_batches
+    from pyspark.sql import types as T
+    sink, state_dir = str(tmp_path / "sink"), str(tmp_path / "state")
+
+    def write(panes, batch_id):
+        from eventflow.streaming.common import write_batch
+        write_batch(panes.select("category", "pane_index", F.col("total").alias("pieces"), "closed_at"),
+                    sink, batch_id)
+
+    run = pane_batches(["category"], 3, "pieces", False, state_dir,
+                       _state_schema([T.StructField("category", T.StringType())]), write)
+    schema = "category string, publish_ts timestamp, message_id long, pieces long"
+    # Made-up sales rows for the test: 4 in the first batch, 3 in the second.
+    first = spark.createDataFrame([("Toys", T0 + datetime.timedelta(seconds=i), i, i) for i in range(1, 5)], schema)
+    second = spark.createDataFrame([("Toys", T0 + datetime.timedelta(seconds=i), i, i) for i in range(5, 8)], schema)
+    run(first, 0)
+    run(first, 0)
+    run(second, 1)
+    run(second, 1)
+    got = sorted((r.pane_index, r.pieces) for r in read_batches(spark, sink, DISCARDING_RESULT).collect())
+    assert got == [(1, 6), (2, 15)]
