@@ -287,3 +287,48 @@ def advance_count_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence
     """Count panes over new rows that continue earlier ones; returns (panes, new state)."""
     placed = place_in_panes(rows, state, keys, ts, tiebreak, n, value, bucket_seconds)
     return panes_and_state(placed, state, keys, ts, n, accumulate)
+
+
+def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, gap_seconds: float,
+                     sums: Mapping[str, Column], count_name: str,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Gap sessions over new rows that arrive after all earlier ones; returns (closed, still open).
+
+    ``state`` holds the sessions still open after earlier rows (the output
+    shape of ``sessionize``: keys, ``session_start``, ``session_end``, the
+    count and the sums); at most one per key can be open, its last. The new
+    rows are sessionized with ``sessionize`` (split by time bucket), the
+    first new session of a key is merged into the key's open session when it
+    starts before that session's end, and every session whose end is not
+    after the latest new ``ts`` is closed: no later row can join it. The
+    latest ``ts`` is computed first (one small job).
+    """
+    keys = list(keys)
+    names = list(sums)
+    fresh = sessionize(rows, keys, ts, gap_seconds, sums, count_name, bucket_seconds)
+    now = rows.agg(F.max(_micros(ts))).first()[0]
+    if state is None:
+        combined = fresh
+    else:
+        opened = state.select(*keys, "session_start", "session_end", count_name, *names)
+        first = fresh.groupBy(*keys).agg(F.min("session_start").alias("_fs"))
+        joins = opened.join(first, on=keys, how="left").withColumn(
+            "_joins", F.coalesce(F.col("_fs") < F.col("session_end"), F.lit(False)))
+        carry = joins.where("_joins").select(
+            *keys, F.col("session_start").alias("_os"), F.col(count_name).alias("_on"),
+            *[F.col(m).alias(f"_o_{m}") for m in names])
+        kept_open = joins.where(~F.col("_joins")).select(*keys, "session_start", "session_end", count_name, *names)
+        tagged = fresh.join(first, on=keys, how="left").join(carry, on=keys, how="left")
+        is_merged = (F.col("session_start") == F.col("_fs")) & F.col("_os").isNotNull()
+        merged = tagged.select(
+            *keys,
+            F.when(is_merged, F.col("_os")).otherwise(F.col("session_start")).alias("session_start"),
+            "session_end",
+            (F.col(count_name) + F.when(is_merged, F.col("_on")).otherwise(0)).alias(count_name),
+            *[(F.col(m) + F.when(is_merged, F.col(f"_o_{m}")).otherwise(0)).alias(m) for m in names])
+        combined = merged.unionByName(kept_open)
+    if now is None:
+        return combined.where(F.lit(False)), combined
+    closed = combined.where(F.unix_micros("session_end") <= F.lit(now))
+    still_open = combined.where(F.unix_micros("session_end") > F.lit(now))
+    return closed, still_open

@@ -1,14 +1,8 @@
-"""Windowed stream aggregations: store profit windows, category sessions and weapon skill sessions.
+"""Event-time window streams: store profit in tumbling and sliding windows.
 
-Event-time windows keep their state until the watermark (largest event time
-seen minus the allowed lateness) passes their end, so no row within the
-lateness is ever dropped. Sessions run on arrival time, which only grows
-along a stream, and use the same arrival-time watermark as redelivery
-removal.
-
-Sessions: rows less than ``gap`` apart share a session. Spark's session
-window joins rows exactly ``gap`` apart, so the window is given a gap one
-microsecond shorter and the reported end adds the microsecond back.
+Windows keep their state until the watermark (largest event time seen minus
+the allowed lateness) passes their end, so no row within the lateness is
+ever dropped.
 """
 
 from __future__ import annotations
@@ -18,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.plans import games, retail
-from eventflow.streaming.common import (DEFAULT_DEDUP_HORIZON, batch_writer, drop_redeliveries, latest_per_key,
+from eventflow.plans import retail
+from eventflow.streaming.common import (batch_writer, latest_per_key,
                                         message_stream, open_state, read_batches, read_batches_with_id,
                                         write_batch)
 
@@ -29,30 +23,10 @@ WINDOW_RESULT = T.StructType([
     T.StructField("store_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("profit", T.LongType()),
 ])
-CATEGORY_SESSION_RESULT = T.StructType([
-    T.StructField("category", T.StringType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()), T.StructField("pieces", T.LongType()),
-    T.StructField("n_sales", T.LongType()),
-])
-SKILL_SESSION_RESULT = T.StructType([
-    T.StructField("game_id", T.StringType()), T.StructField("player_id", T.StringType()),
-    T.StructField("weapon", T.StringType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()), T.StructField("avg_points", T.DoubleType()),
-    T.StructField("n_events", T.LongType()),
-])
-
-
 def _trigger(trigger: dict | None) -> dict:
     return trigger or {"availableNow": True}
 
 
-def _reported_sales_stream(spark: SparkSession, source: str, horizon: str, max_files: int | None) -> DataFrame:
-    """Valid sales of the reported cities, first delivery only, under an arrival-time watermark."""
-    messages = drop_redeliveries(message_stream(spark, source, max_files), horizon)
-    sales = retail.parse_sales(messages).where(F.col("valid"))
-    return retail.reported_sales(sales)
-
-
 def _sales_by_event_time(spark: SparkSession, source: str, lateness: str, max_files: int | None) -> DataFrame:
     """Valid sales of the reported cities under an event-time watermark, first delivery only.
 
@@ -165,87 +139,6 @@ def store_profit_sliding_windows(spark: SparkSession, sink: str) -> DataFrame:
     return read_batches(spark, sink, WINDOW_RESULT)
 
 
-def _session_end(col: str):
-    """Reported session end: Spark's end plus the microsecond taken off the gap."""
-    return F.timestamp_micros(F.unix_micros(F.col(col)) + F.lit(1))
-
-
-def _gap_minus_tick(gap_seconds: float) -> str:
-    return f"{int(round(gap_seconds * 1_000_000)) - 1} microseconds"
-
-
-def start_category_units_session(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                                 gap_seconds: float = retail.SESSION_GAP_SECONDS, trigger: dict | None = None,
-                                 horizon: str = DEFAULT_DEDUP_HORIZON,
-                                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Pieces per category in arrival-time sessions, each written once when it has closed."""
-    sales = _reported_sales_stream(spark, source, horizon, max_files_per_trigger)
-    sessions = (sales.groupBy("category", F.session_window("publish_ts", _gap_minus_tick(gap_seconds)).alias("s"))
-                .agg(F.sum("pieces").alias("pieces"), F.count(F.lit(1)).alias("n_sales"))
-                .select("category", F.col("s.start").alias("session_start"),
-                        _session_end("s.end").alias("session_end"),
-                        F.col("pieces").cast("long").alias("pieces"), F.col("n_sales").cast("long").alias("n_sales")))
-    return (sessions.writeStream.outputMode("append").foreachBatch(batch_writer([(sink, lambda b: b)]))
-            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
-
-
-def drain_category_units_session(spark: SparkSession, sink: str, checkpoint: str) -> None:
-    """At the end of a bounded input, write the sessions still open in the state once."""
-    rows = open_aggregates(spark, checkpoint, "sessionWindowStateStoreSave", ["category"], ["pieces", "n_sales"])
-    out = rows.select("category", F.col("_start").alias("session_start"),
-                      _session_end("_end").alias("session_end"),
-                      F.col("pieces").cast("long").alias("pieces"), F.col("n_sales").cast("long").alias("n_sales"))
-    write_batch(out, sink, _next_batch_id(spark, checkpoint))
-
-
-def category_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, CATEGORY_SESSION_RESULT)
-
-
-def start_weapon_skill(spark: SparkSession, source: str, sink: str, lines: str, checkpoint: str,
-                       gap_seconds: float = games.SKILL_SESSION_GAP_SECONDS, trigger: dict | None = None,
-                       horizon: str = DEFAULT_DEDUP_HORIZON,
-                       max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Mean battle points per (game, player, weapon) arrival-time session, written once when closed.
-
-    Typed rows go to ``sink``; the formatted result lines to ``lines``.
-    """
-    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon)
-    scored = games.parse_battles(messages).where(F.col("valid")).withColumn("points", games.battle_points_expr())
-    sessions = (scored.groupBy("game_id", "player_id", "weapon",
-                               F.session_window("publish_ts", _gap_minus_tick(gap_seconds)).alias("s"))
-                .agg(F.sum(F.col("points").cast("long")).alias("_points"), F.count(F.lit(1)).alias("n_events"))
-                .select("game_id", "player_id", "weapon", F.col("s.start").alias("session_start"),
-                        _session_end("s.end").alias("session_end"),
-                        (F.col("_points") / F.col("n_events")).alias("avg_points"),
-                        F.col("n_events").cast("long").alias("n_events")))
-    writer = batch_writer([(sink, lambda b: b),
-                           (lines, lambda b: b.select(games.weapon_skill_lines().alias("line")))])
-    return (sessions.writeStream.outputMode("append").foreachBatch(writer)
-            .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
-
-
-def drain_weapon_skill(spark: SparkSession, sink: str, lines: str, checkpoint: str) -> None:
-    """At the end of a bounded input, write the sessions still open in the state once."""
-    keys = ["game_id", "player_id", "weapon"]
-    rows = open_aggregates(spark, checkpoint, "sessionWindowStateStoreSave", keys, ["_points", "n_events"])
-    out = rows.select(*keys, F.col("_start").alias("session_start"), _session_end("_end").alias("session_end"),
-                      (F.col("_points") / F.col("n_events")).alias("avg_points"),
-                      F.col("n_events").cast("long").alias("n_events"))
-    batch = _next_batch_id(spark, checkpoint)
-    out.persist()
-    try:
-        write_batch(out, sink, batch)
-        write_batch(out.select(games.weapon_skill_lines().alias("line")), lines, batch)
-    finally:
-        out.unpersist()
-
-
-def weapon_skill_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, SKILL_SESSION_RESULT)
-
-
-__all__ = ["start_store_profit_tumbling", "store_profit_windows", "start_store_profit_sliding",
-           "drain_store_profit_sliding", "store_profit_sliding_windows", "start_category_units_session",
-           "drain_category_units_session", "category_sessions", "start_weapon_skill", "drain_weapon_skill",
-           "weapon_skill_sessions", "open_aggregates"]
+__all__ = ["start_store_profit_tumbling", "start_store_profit_tumbling_job", "store_profit_windows",
+           "start_store_profit_sliding", "drain_store_profit_sliding", "store_profit_sliding_windows",
+           "open_aggregates"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from eventflow.plans import retail as R
 from eventflow.sources.tables import MESSAGES
-from eventflow.streaming import ingest, panes, relay, windows
+from eventflow.streaming import ingest, panes, relay, sessions, windows
 from eventflow.streaming.common import run_to_end
 
 T0 = datetime.datetime(2025, 3, 1, tzinfo=datetime.timezone.utc)
@@ -85,9 +85,9 @@ def test_ingest_stream_equals_table(spark, tmp_path):
 def test_session_stream_drains_at_end(spark, tmp_path):
     sink = str(tmp_path / "sink")
     source, checkpoint = _run_in_two_parts(
-        spark, tmp_path, lambda s, c: windows.start_category_units_session(spark, s, sink, c))
-    windows.drain_category_units_session(spark, sink, checkpoint)
-    got = sorted(tuple(r) for r in windows.category_sessions(spark, sink).collect())
+        spark, tmp_path, lambda s, c: sessions.start_category_units_session(spark, s, sink, c))
+    sessions.drain_category_units_session(spark, sink, checkpoint)
+    got = sorted(tuple(r) for r in sessions.category_sessions(spark, sink).collect())
     want = sorted(tuple(r) for r in R.category_units_session(_batch(spark, source)).collect())
     assert got == want
 
@@ -163,3 +163,27 @@ def test_replayed_batch_does_not_repeat_panes(spark, tmp_path):
     run(second, 1)
     got = sorted((r.pane_index, r.pieces) for r in read_batches(spark, sink, DISCARDING_RESULT).collect())
     assert got == [(1, 6), (2, 15)]
+
+
+def test_sessions_continue_across_batches(spark):
+    from eventflow.operators.windows import advance_sessions
+    schema = "k string, publish_ts timestamp, v long"
+
+    def batch(seconds):
+        # Made-up arrivals for the test.
+        return spark.createDataFrame([("c", T0 + datetime.timedelta(seconds=s), 1) for s in seconds], schema)
+
+    def secs(r):
+        return ((r.session_start - T0.replace(tzinfo=None)).total_seconds(),
+                (r.session_end - T0.replace(tzinfo=None)).total_seconds(), r.n)
+
+    closed, state = advance_sessions(batch([0, 10]), None, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
+    assert closed.count() == 0 and [secs(r) for r in state.collect()] == [(0, 35, 2)]
+    # 34 joins the open session; 59 is exactly one gap after 34, so it starts a new one.
+    closed, state = advance_sessions(batch([34, 59]), state, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
+    assert [secs(r) for r in closed.collect()] == [(0, 59, 3)]
+    assert [secs(r) for r in state.collect()] == [(59, 84, 1)]
+    # 84 is exactly one gap after 59: the open session closes unchanged.
+    closed, state = advance_sessions(batch([84, 200]), state, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
+    assert sorted(secs(r) for r in closed.collect()) == [(59, 84, 1), (84, 109, 1)]
+    assert [secs(r) for r in state.collect()] == [(200, 225, 1)]
