@@ -291,25 +291,28 @@ def advance_count_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence
 
 def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, gap_seconds: float,
                      sums: Mapping[str, Column], count_name: str,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Gap sessions over new rows that arrive after all earlier ones; returns (closed, still open).
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Gap sessions over new rows that arrive after all earlier ones, with a ``closed`` flag.
 
     ``state`` holds the sessions still open after earlier rows (the output
     shape of ``sessionize``: keys, ``session_start``, ``session_end``, the
     count and the sums); at most one per key can be open, its last. The new
     rows are sessionized with ``sessionize`` (split by time bucket), the
     first new session of a key is merged into the key's open session when it
-    starts before that session's end, and every session whose end is not
-    after the latest new ``ts`` is closed: no later row can join it. The
-    latest ``ts`` is computed first (one small job).
+    starts before that session's end, and a session is ``closed`` when its
+    end is not after the latest new ``ts``: no later row can join it. The
+    latest ``ts`` is computed first (one small job). Sessions not closed are
+    the next state.
     """
     keys = list(keys)
     names = list(sums)
-    fresh = sessionize(rows, keys, ts, gap_seconds, sums, count_name, bucket_seconds)
     now = rows.agg(F.max(_micros(ts))).first()[0]
+    fresh = sessionize(rows, keys, ts, gap_seconds, sums, count_name, bucket_seconds)
     if state is None:
         combined = fresh
     else:
+        # The fresh sessions feed two branches; one exchange on the keys serves both.
+        fresh = _shared(fresh, keys)
         opened = state.select(*keys, "session_start", "session_end", count_name, *names)
         first = fresh.groupBy(*keys).agg(F.min("session_start").alias("_fs"))
         joins = opened.join(first, on=keys, how="left").withColumn(
@@ -327,8 +330,5 @@ def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[st
             (F.col(count_name) + F.when(is_merged, F.col("_on")).otherwise(0)).alias(count_name),
             *[(F.col(m) + F.when(is_merged, F.col(f"_o_{m}")).otherwise(0)).alias(m) for m in names])
         combined = merged.unionByName(kept_open)
-    if now is None:
-        return combined.where(F.lit(False)), combined
-    closed = combined.where(F.unix_micros("session_end") <= F.lit(now))
-    still_open = combined.where(F.unix_micros("session_end") > F.lit(now))
-    return closed, still_open
+    closed = F.lit(False) if now is None else F.unix_micros("session_end") <= F.lit(now)
+    return combined.withColumn("closed", closed)

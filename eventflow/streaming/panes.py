@@ -55,25 +55,31 @@ def pane_batches(keys: Sequence[str], n: int, value: str | None, accumulate: boo
                  state_schema: T.StructType, write_panes: Callable[[DataFrame, int], None]):
     """A ``foreachBatch`` function that advances the panes by one micro-batch.
 
-    The placed rows are kept (memory, then disk) while the panes and the new
-    state are written from them. An empty batch carries the state forward.
+    The micro-batch and its placed rows are kept (memory, then disk) while
+    the panes and the new state are written from them, so the stream's
+    source and de-duplication run once per batch. An empty batch carries the
+    state forward.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = read_pane_state(spark, state_dir, batch_id, state_schema)
-        if batch.isEmpty():
-            if state is not None:
-                write_batch(state, state_dir, batch_id)
-            return
-        amount = F.col(value) if value else F.lit(1)
-        placed = place_in_panes(batch, state, keys, "publish_ts", "message_id", n, amount)
-        placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        placed = None
         try:
+            if batch.isEmpty():
+                if state is not None:
+                    write_batch(state, state_dir, batch_id)
+                return
+            amount = F.col(value) if value else F.lit(1)
+            placed = place_in_panes(batch, state, keys, "publish_ts", "message_id", n, amount)
+            placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
             panes, new_state = panes_and_state(placed, state, keys, "publish_ts", n, accumulate)
             write_panes(panes, batch_id)
             write_batch(new_state, state_dir, batch_id)
         finally:
-            placed.unpersist()
+            if placed is not None:
+                placed.unpersist()
+            batch.unpersist()
     return run
 
 

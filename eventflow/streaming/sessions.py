@@ -51,16 +51,20 @@ def session_batches(keys: Sequence[str], gap_seconds: float, sums: Mapping[str,
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = read_pane_state(spark, state_dir, batch_id, state_schema)
-        if batch.isEmpty():
-            if state is not None:
-                write_batch(state, state_dir, batch_id)
-            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        sessions = None
         try:
-            closed, still_open = advance_sessions(batch, state, keys, "publish_ts", gap_seconds, sums, count_name)
-            write_closed(closed, batch_id)
-            write_batch(still_open.select(*state_schema.names), state_dir, batch_id)
+            if batch.isEmpty():
+                if state is not None:
+                    write_batch(state, state_dir, batch_id)
+                return
+            sessions = advance_sessions(batch, state, keys, "publish_ts", gap_seconds, sums, count_name)
+            sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
+            write_closed(sessions.where(F.col("closed")).drop("closed"), batch_id)
+            write_batch(sessions.where(~F.col("closed")).select(*state_schema.names), state_dir, batch_id)
         finally:
+            if sessions is not None:
+                sessions.unpersist()
             batch.unpersist()
     return run
 

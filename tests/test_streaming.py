@@ -177,13 +177,17 @@ def test_sessions_continue_across_batches(spark):
         return ((r.session_start - T0.replace(tzinfo=None)).total_seconds(),
                 (r.session_end - T0.replace(tzinfo=None)).total_seconds(), r.n)
 
-    closed, state = advance_sessions(batch([0, 10]), None, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
+    def step(seconds, state):
+        out = advance_sessions(batch(seconds), state, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
+        return out.where("closed").drop("closed"), out.where("not closed").drop("closed")
+
+    closed, state = step([0, 10], None)
     assert closed.count() == 0 and [secs(r) for r in state.collect()] == [(0, 35, 2)]
     # 34 joins the open session; 59 is exactly one gap after 34, so it starts a new one.
-    closed, state = advance_sessions(batch([34, 59]), state, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
+    closed, state = step([34, 59], state)
     assert [secs(r) for r in closed.collect()] == [(0, 59, 3)]
     assert [secs(r) for r in state.collect()] == [(59, 84, 1)]
     # 84 is exactly one gap after 59: the open session closes unchanged.
-    closed, state = advance_sessions(batch([84, 200]), state, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
+    closed, state = step([84, 200], state)
     assert sorted(secs(r) for r in closed.collect()) == [(59, 84, 1), (84, 109, 1)]
     assert [secs(r) for r in state.collect()] == [(200, 225, 1)]
