@@ -191,3 +191,42 @@ def test_sessions_continue_across_batches(spark):
     closed, state = step([84, 200], state)
     assert sorted(secs(r) for r in closed.collect()) == [(59, 84, 1), (84, 109, 1)]
     assert [secs(r) for r in state.collect()] == [(200, 225, 1)]
+
+
+def test_early_on_time_and_late_panes(spark):
+    from eventflow.streaming.triggers import advance_profit_panes
+    schema = "store_id string, event_ts timestamp, publish_ts timestamp, profit long"
+
+    def at(event_s, arrival_s, profit):
+        return ("S1", T0 + datetime.timedelta(seconds=event_s), T0 + datetime.timedelta(seconds=arrival_s), profit)
+
+    def step(rows, state):
+        # Made-up sales for the test; window [0, 20) unless noted.
+        panes, state = advance_profit_panes(spark.createDataFrame(rows, schema), state, 20, 5, 2, 0, 3600)
+        return sorted((r.pane_index, r.timing, r.profit) for r in panes.collect()), state.persist()
+
+    panes, state = step([at(1, 1, 10), at(2, 2, 5)], None)
+    assert panes == []
+    panes, state = step([at(8, 8, 1)], state)            # 7 s after the first pending row: early pane
+    assert panes == [(1, "EARLY", 16)]
+    panes, state = step([at(21, 21, 2)], state)          # watermark reaches 21 >= 20: on time, nothing pending
+    assert panes == [(2, "ON_TIME", 0)]
+    panes, state = step([at(9, 22, 3)], state)           # late row for [0, 20): pending 1 of 2
+    assert panes == []
+    panes, state = step([at(10, 23, 4), at(40, 40, 7)], state)
+    assert (3, "LATE", 7) in panes
+
+
+def test_profit_panes_add_up_to_window_totals(spark, tmp_path):
+    from eventflow.streaming import triggers
+    sink = str(tmp_path / "panes")
+    source, checkpoint = _run_in_two_parts(
+        spark, tmp_path, lambda s, c: triggers.start_store_profit_panes(spark, s, sink, c))
+    triggers.drain_profit_panes(spark, sink, checkpoint)
+    got = (triggers.profit_panes(spark, sink).groupBy("store_id", "window_start")
+           .agg(F.sum("profit").alias("profit")).collect())
+    want = R.store_profit_tumbling(_batch(spark, source)).collect()
+    assert sorted((r.store_id, r.window_start, r.profit) for r in got) == sorted(
+        (r.store_id, r.window_start, r.profit) for r in want)
+    timings = [r.timing for r in triggers.profit_panes(spark, sink).collect()]
+    assert set(timings) <= {"EARLY", "ON_TIME", "LATE"}
