@@ -9,6 +9,10 @@ both are computed in time buckets: every (key, bucket) is ordered on its own,
 in parallel, and only a small per-bucket summary is ordered per key to stitch
 the buckets together. The result is exact for any bucket width; the width
 only trades parallelism against the size of the summary.
+
+``place_in_panes`` / ``panes_and_state`` and ``advance_sessions`` continue
+the same computations from a small per-key state, so a stream can apply
+them to one micro-batch at a time.
 """
 
 from __future__ import annotations

@@ -8,10 +8,12 @@ Sinks: every micro-batch is written to its own folder ``batch_id=N`` and a
 re-run of the same batch after a failure overwrites that folder, so a replay
 never duplicates rows. Readers see the union of all batch folders.
 
-Draining: aggregations that emit a window or session only once it has
-closed keep the still-open ones in the checkpointed state store. When a
-bounded input has been fully read, ``open_state`` reads that state back
-(Spark's state data source) so the job can write the remaining results once.
+Draining: Spark's windowed aggregations in append mode emit a window only
+once it has closed and keep the still-open ones in the checkpointed state
+store. When a bounded input has been fully read, ``open_state`` reads that
+state back (Spark's state data source) so the job can write the remaining
+results once. Jobs that keep their own state table (sessions, count panes,
+trigger panes) drain from that table instead.
 """
 
 from __future__ import annotations
