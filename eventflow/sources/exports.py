@@ -24,18 +24,28 @@ def read_export(spark: SparkSession, pattern: str, schema: T.StructType,
                 header: bool = False) -> DataFrame:
     """Read a comma-separated export into typed columns bound by position.
 
-    Quoting is switched off so that a quote character is data, and empty
-    fields of string columns stay empty strings; an empty field of a number or
-    date column is NULL. A field that does not parse as its column's type fails the read, as the
-    exports are expected to be clean typed dumps.
+    Quoting is switched off so that a quote character is data. Text fields
+    are kept as they are (edge spaces included) and an empty one is an empty
+    string. Number and date fields may be padded with spaces; an empty one is
+    NULL. A line with the wrong number of fields, or a field that does not
+    parse as its column's type, fails the read, as the exports are expected
+    to be clean typed dumps.
     """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.option("header", header).option("quote", "")
            .option("escape", "").option("mode", "FAILFAST")
-           .option("dateFormat", EXPORT_DATE_FORMAT)
-           .schema(schema).csv(pattern))
-    cols = [F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in schema.fields]
+           .schema(as_text).csv(pattern))
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            cols.append(F.coalesce(F.col(f.name), F.lit("")).alias(f.name))
+            continue
+        trimmed = F.btrim(F.col(f.name), F.lit(" "))
+        present = F.when(trimmed != "", trimmed)
+        if isinstance(f.dataType, T.DateType):
+            cols.append(F.to_date(present, EXPORT_DATE_FORMAT).alias(f.name))
+        else:
+            cols.append(present.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
 
 

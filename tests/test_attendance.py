@@ -126,3 +126,24 @@ def test_per_department_folders(spark, tiny, tmp_path):
     written = spark.read.text(out)
     assert set(written.columns) == {"value", "dept"}
     assert written.count() == A.regular_employees(att).count()
+
+
+def test_export_reader_handles_crlf_and_padding(spark, tmp_path):
+    from eventflow.sources.exports import read_export
+    from eventflow.sources.tables import CARD_STATEMENTS
+    # Made-up export lines for the test, with CRLF endings, padded numbers and dates, and a quote character.
+    path = tmp_path / "att.csv"
+    path.write_bytes(b"0001AB,Ana, 10,Accounts,1-3-2025 \r\n0002CD, O'Neil ,,Accounts,\r\n0003EF,Bo,20,HR, 12-11-2025")
+    rows = read_export(spark, str(path), ATTENDANCE).orderBy("emp_id").collect()
+    assert [tuple(r) for r in rows] == [
+        ("0001AB", "Ana", 10, "Accounts", datetime.date(2025, 3, 1)),
+        ("0002CD", " O'Neil ", None, "Accounts", None),
+        ("0003EF", "Bo", 20, "HR", datetime.date(2025, 11, 12))]
+    counts = {r.name: r.days for r in A.attendance_by_name(read_export(spark, str(path), ATTENDANCE)).collect()}
+    assert counts == {"Ana": 1, " O'Neil ": 1}
+    cards = tmp_path / "cards.csv"
+    cards.write_bytes(b"customer_id,first_name,last_name,relationship_id,card_type,max_limit,spent,"
+                      b"cash_withdrawn,payment_cleared,payment_date\r\n"
+                      b"CT1,Ann,Lee,R_1, Gold,500,500,,349,30-1-2025\r\n")
+    card = read_export(spark, str(cards), CARD_STATEMENTS, header=True).first()
+    assert (card.card_type, card.spent, card.cash_withdrawn, card.payment_cleared) == (" Gold", 500, None, 349)
