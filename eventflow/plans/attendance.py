@@ -135,7 +135,8 @@ def attendance_report_job(spark: SparkSession, input_pattern: str, output: str)
     """Submitted job: Accounts counts per name from every file matching ``input_pattern``.
 
     Writes text shards of ``('Accounts, NAME', DAYS)`` lines to ``output``,
-    replacing an earlier run, and returns the rows it wrote.
+    which must not exist yet: a rerun is given a new output location and no
+    earlier output is ever deleted. Returns the rows it wrote.
     """
     attendance = exports.read_export(spark, input_pattern, ATTENDANCE)
     result = attendance_by_name(attendance).select(

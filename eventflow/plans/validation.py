@@ -25,9 +25,9 @@ def validate_messages(messages: DataFrame, parse: Callable[[DataFrame], DataFram
     unique = one_per_message(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         unique.where(F.col("valid")).select("message_id", "publish_ts", *typed_columns) \
-            .write.mode("overwrite").parquet(table)
+            .write.mode("errorifexists").parquet(table)
         unique.where(~F.col("valid")).select("message_id", "publish_ts", "payload") \
-            .write.mode("overwrite").parquet(quarantine)
+            .write.mode("errorifexists").parquet(quarantine)
         counts = unique.agg(F.count_if(F.col("valid")).alias("valid"),
                             F.count_if(~F.col("valid")).alias("invalid")).first()
     finally:

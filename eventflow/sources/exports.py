@@ -52,9 +52,10 @@ def read_export(spark: SparkSession, pattern: str, schema: T.StructType,
 def write_export(df: DataFrame, path: str, header: bool = False) -> None:
     """Write a table as a comma-separated export that ``read_export`` reads back.
 
-    Values keep their edge spaces; NULL values become empty fields.
+    Values keep their edge spaces; NULL values become empty fields. The path
+    must not exist yet.
     """
-    (df.write.mode("overwrite").option("header", header).option("quote", "")
+    (df.write.mode("errorifexists").option("header", header).option("quote", "")
      .option("escape", "").option("dateFormat", EXPORT_DATE_FORMAT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
-    """Write one text line per row into sharded files under ``path``.
+    """Write one text line per row into sharded files under ``path``, which must not exist yet.
 
-    A rerun replaces the previous output. Shards are written in parallel by
-    the tasks that computed them; nothing is gathered on one machine.
+    Shards are written in parallel by the tasks that computed them; nothing
+    is gathered on one machine.
     """
     col = F.col(line) if isinstance(line, str) else line
-    df.select(col.alias("value")).write.mode("overwrite").text(path)
+    df.select(col.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_lines_by_tag(df: DataFrame, tag: str, line: Column | str, path: str) -> None:
@@ -24,4 +24,4 @@ def write_lines_by_tag(df: DataFrame, tag: str, line: Column | str, path: str) -
     """
     col = F.col(line) if isinstance(line, str) else line
     (df.select(F.col(tag), col.alias("value"))
-     .write.mode("overwrite").partitionBy(tag).text(path))
+     .write.mode("errorifexists").partitionBy(tag).text(path))

@@ -4,9 +4,12 @@ Sources: message envelopes (``message_id``, ``publish_ts``, ``payload``)
 arriving as Parquet files in a folder; on a cluster the same jobs read a
 message bus through ``readStream.format(...)`` with the same projection.
 
-Sinks: every micro-batch is written to its own folder ``batch_id=N`` and a
-re-run of the same batch after a failure overwrites that folder, so a replay
-never duplicates rows. Readers see the union of all batch folders.
+Sinks: every attempt at a micro-batch is written to a new folder
+``batch_id=N/attempt=T`` (T grows with time). A re-run of the same batch
+after a failure writes another attempt and nothing is deleted; readers take,
+per batch, only the latest attempt, so a replay never duplicates rows. An
+attempt whose write job failed leaves no visible files (Spark commits files
+only when the job succeeds).
 
 Draining: Spark's windowed aggregations in append mode emit a window only
 once it has closed and keep the still-open ones in the checkpointed state
@@ -18,6 +21,8 @@ trigger panes) drain from that table instead.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +35,7 @@ from eventflow.sources.tables import MESSAGES
 # How long after its arrival a message id is remembered to drop redeliveries.
 DEFAULT_DEDUP_HORIZON = "10 minutes"
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -50,9 +56,20 @@ def drop_redeliveries(messages: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON)
     return messages.withWatermark("publish_ts", horizon).dropDuplicates(["message_id", "publish_ts"])
 
 
+def _attempt() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder; a replay of the batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    """Write one attempt at a micro-batch into a new folder under ``path``."""
+    df.write.mode("errorifexists").parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={_attempt()}")
+
+
+def latest_attempts(df: DataFrame) -> DataFrame:
+    """Keep, for every batch, only the rows of its latest attempt."""
+    latest = df.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias("_latest"))
+    kept = df.join(F.broadcast(latest), on=BATCH_COLUMN).where(F.col(ATTEMPT_COLUMN) == F.col("_latest"))
+    return kept.drop("_latest", ATTEMPT_COLUMN)
 
 
 def batch_writer(targets: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]]):
@@ -74,15 +91,27 @@ def batch_writer(targets: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]]
     return write
 
 
+def _with_batch_columns(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
+                         T.StructField(ATTEMPT_COLUMN, T.StringType())])
+
+
+def read_batches_with_id(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written so far by a batch sink, one attempt per batch, with the batch column."""
+    return latest_attempts(spark.read.schema(_with_batch_columns(schema)).parquet(path))
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written so far by a batch sink (without the batch column)."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
+    return read_batches_with_id(spark, path, schema).drop(BATCH_COLUMN)
 
 
-def read_batches_with_id(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(path)
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows of one batch (its latest attempt); fails when the batch was never written."""
+    one = spark.read.schema(T.StructType([*schema.fields, T.StructField(ATTEMPT_COLUMN, T.StringType())]))
+    rows = one.parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    latest = rows.agg(F.max(ATTEMPT_COLUMN)).first()[0]
+    return rows.where(F.col(ATTEMPT_COLUMN) == latest).drop(ATTEMPT_COLUMN)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str = BATCH_COLUMN) -> DataFrame:

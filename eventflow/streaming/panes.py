@@ -5,8 +5,9 @@ same skew-safe operator as the batch jobs (``advance_count_panes``), continuing
 from a small per-key state table: panes emitted so far, rows pending since
 the last pane and the pending sum or running total. The state is written
 next to the checkpoint, one version per batch id, and a batch replayed after
-a failure reads the previous version and overwrites its own, so a restart
-neither loses nor repeats a pane. Rows pending at a batch end or a stop
+a failure reads the previous version and writes a newer attempt of its own,
+which readers take instead of the earlier one, so a restart neither loses
+nor repeats a pane. Rows pending at a batch end or a stop
 belong to the next pane. Everything runs as DataFrame operations; a busy key
 is spread over time buckets instead of landing in one task.
 """
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.operators.windows import panes_and_state, place_in_panes
 from eventflow.plans import games, retail
 from eventflow.streaming.common import (BATCH_COLUMN, DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream,
-                                        read_batches, write_batch)
+                                        read_batch, read_batches, read_batches_with_id, write_batch)
 
 DISCARDING_RESULT = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("pane_index", T.LongType()),
@@ -39,14 +40,13 @@ SCORES_RESULT = T.StructType([
 
 
 def read_pane_state(spark: SparkSession, state_dir: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
-    """The pane state left by the batch before ``batch_id`` (None before the first batch)."""
+    """The state left by the batch before ``batch_id`` (None before the first batch)."""
     if batch_id == 0:
         return None
     try:
-        return spark.read.schema(schema).parquet(f"{state_dir}/{BATCH_COLUMN}={batch_id - 1}")
+        return read_batch(spark, state_dir, batch_id - 1, schema)
     except AnalysisException:
-        full = spark.read.schema(schema.add(BATCH_COLUMN, "long")).parquet(state_dir)
-        earlier = full.where(F.col(BATCH_COLUMN) < batch_id)
+        earlier = read_batches_with_id(spark, state_dir, schema).where(F.col(BATCH_COLUMN) < batch_id)
         latest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
         return None if latest is None else earlier.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
 

@@ -5,8 +5,9 @@ can still be open. Each micro-batch is sessionized with the same bucketed
 operator as the batch jobs (``advance_sessions``), merged with the open
 sessions kept in a small state table versioned by batch id next to the
 checkpoint, and every session whose end the stream has passed is written.
-A replayed batch reads the previous state version and overwrites its own
-output, so a restart neither loses nor repeats a session; at the end of a
+A replayed batch reads the previous state version and writes a newer
+attempt of its own output, which readers take instead of the earlier one,
+so a restart neither loses nor repeats a session; at the end of a
 bounded input ``drain_*`` writes the sessions still open.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.operators.windows import advance_sessions
 from eventflow.plans import games, retail
 from eventflow.streaming.common import (BATCH_COLUMN, DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream,
-                                        read_batches, write_batch)
+                                        read_batches, read_batches_with_id, write_batch)
 from eventflow.streaming.panes import read_pane_state
 
 CATEGORY_SESSION_RESULT = T.StructType([
@@ -70,8 +71,7 @@ def session_batches(keys: Sequence[str], gap_seconds: float, sums: Mapping[str,
 
 
 def _latest_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
-    full = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
-    versions = full.parquet(state_dir)
+    versions = read_batches_with_id(spark, state_dir, schema)
     latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
     if latest is None:
         return None, 0

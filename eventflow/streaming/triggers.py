@@ -20,7 +20,7 @@ the end of a bounded input.
 Each micro-batch is aggregated per (store, window) before it meets the
 state, so a busy store is spread over its windows. The state is a table
 versioned by batch id next to the checkpoint; a replayed batch reads the
-previous version and overwrites its own output.
+previous version and writes a newer attempt of its own output.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.plans import retail
-from eventflow.streaming.common import (DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream, read_batches,
-                                        write_batch)
+from eventflow.streaming.common import (BATCH_COLUMN, DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream,
+                                        read_batches, read_batches_with_id, write_batch)
 from eventflow.streaming.panes import read_pane_state
 
 EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
@@ -148,12 +148,11 @@ def start_store_profit_panes(spark: SparkSession, source: str, sink: str, checkp
 
 def drain_profit_panes(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """At the end of a bounded input, write what is still pending as one final pane per window."""
-    full = spark.read.schema(T.StructType([*STATE.fields, T.StructField("batch_id", T.LongType())]))
-    versions = full.parquet(f"{checkpoint}/pane_state")
-    latest = versions.agg(F.max("batch_id")).first()[0]
+    versions = read_batches_with_id(spark, f"{checkpoint}/pane_state", STATE)
+    latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
     if latest is None:
         return
-    state = versions.where(F.col("batch_id") == latest)
+    state = versions.where(F.col(BATCH_COLUMN) == latest)
     final = state.where(F.col("pending_rows") > 0).select(
         "store_id", "window_start", "window_end", (F.col("panes") + 1).alias("pane_index"),
         F.when(F.col("on_time_fired"), F.lit(LATE)).otherwise(F.lit(ON_TIME)).alias("timing"),
