@@ -148,3 +148,21 @@ def test_export_reader_handles_crlf_and_padding(spark, tmp_path):
                       b"CT1,Ann,Lee,R_1, Gold,500,500,,349,30-1-2025\r\n")
     card = read_export(spark, str(cards), CARD_STATEMENTS, header=True).first()
     assert (card.card_type, card.spent, card.cash_withdrawn, card.payment_cleared) == (" Gold", 500, None, 349)
+
+
+def test_report_writers_line_shapes(spark, tiny, tmp_path):
+    from eventflow.sources.exports import write_export
+    from eventflow.sources.tables import read_table
+    export = str(tmp_path / "export")
+    att = read_table(spark, tiny, "attendance")
+    write_export(att, export)
+    by_name = A.attendance_by_name_report(spark, f"{export}/*.csv", str(tmp_path / "by_name"))
+    lines = {r.value for r in spark.read.text(str(tmp_path / "by_name")).collect()}
+    assert lines == {str((r.name, r.days)) for r in by_name.collect()}
+    by_dept = A.attendance_by_dept_name_report(spark, f"{export}/*.csv", str(tmp_path / "by_dept"))
+    lines = {r.value for r in spark.read.text(str(tmp_path / "by_dept")).collect()}
+    assert lines == {str((f"{r.dept},{r.name}", r.days)) for r in by_dept.collect()}
+    excluded = read_table(spark, tiny, "excluded_staff")
+    counts = A.attendance_excluding_ids_report(att, excluded, str(tmp_path / "excl"))
+    lines = {r.value for r in spark.read.text(str(tmp_path / "excl")).collect()}
+    assert lines == {str((f"{r.emp_id} {r.name}", r.days)) for r in counts.collect()}
