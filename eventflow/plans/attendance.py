@@ -108,11 +108,6 @@ def dept_rosters(attendance: DataFrame) -> DataFrame:
             .select("dept", "emp_ids", F.size("emp_ids").cast("long").alias("n_ids")))
 
 
-def report_lines_by_name(counts: DataFrame) -> DataFrame:
-    """Lines shaped ``('NAME', DAYS)``."""
-    return counts.select(format_pair("name", "days").alias("value"))
-
-
 # ---------------------------------------------------------------------------
 # Jobs over comma-separated exports.
 
