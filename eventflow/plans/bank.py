@@ -198,14 +198,16 @@ def bank_defaulters_job(spark: SparkSession, cards_pattern: str, loans_pattern:
     """Read both exports and write the per-customer defaulter findings as text lines.
 
     Card and loan reports are written under ``output/card_defaulters``,
-    ``output/loan_defaulters`` and ``output/both``.
+    ``output/loan_defaulters/kind=medical``, ``output/loan_defaulters/kind=personal``
+    and ``output/both``.
     """
     cards = read_card_export(spark, cards_pattern)
     loans = read_loan_export(spark, loans_pattern)
     cd = card_defaulters(cards)
     ld = loan_defaulters(loans)
     sinks.write_lines(cd, card_defaulter_lines(cd), f"{output}/card_defaulters")
-    sinks.write_lines(ld, loan_defaulter_lines(ld), f"{output}/loan_defaulters")
+    sinks.write_lines_by_tag(ld.withColumn("line", loan_defaulter_lines(ld)), "kind", "line",
+                             f"{output}/loan_defaulters")
     both = all_defaulters(cards, loans)
     sinks.write_lines(both, all_defaulter_lines(), f"{output}/both")
     return both

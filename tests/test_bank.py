@@ -114,3 +114,7 @@ def test_bank_job_over_exports(spark, tiny, tmp_path):
     assert spark.read.text(f"{out}/card_defaulters").count() == B.card_defaulters_query(spark, tiny).count()
     line = spark.read.text(f"{out}/card_defaulters").first().value
     assert line.endswith(" fraud_points")
+    loans = spark.read.text(f"{out}/loan_defaulters").collect()
+    got = {(r.kind, r.value) for r in loans}
+    want = {(r.kind, f"{r.customer_id}, {r.name}, {r.missed} missed") for r in B.loan_defaulters_query(spark, tiny).collect()}
+    assert got == want and len(loans) == len(want)
