@@ -158,7 +158,7 @@ def attendance_excluding_ids_report(attendance: DataFrame, excluded: DataFrame,
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``spark-submit -m eventflow.plans.attendance --input PATTERN --output DIR``."""
+    """``spark-submit eventflow/plans/attendance.py --input PATTERN --output DIR``."""
     parser = argparse.ArgumentParser(description="Count Accounts attendance records per name.")
     parser.add_argument("--input", required=True, help="attendance export file or pattern")
     parser.add_argument("--output", required=True, help="output folder for the text shards")

@@ -23,9 +23,10 @@ def start_ingest(spark: SparkSession, source: str, parse: Callable[[DataFrame],
                  max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Append valid messages to ``table`` and invalid ones, raw, to ``quarantine``.
 
-    Redelivered message ids are dropped across batches, and each batch's
-    output replaces itself on replay, so a stop and restart from
-    ``checkpoint`` neither loses nor repeats a message.
+    Redelivered message ids are dropped across batches, and a replayed
+    batch writes a newer attempt that readers take instead of the earlier
+    one, so a stop and restart from ``checkpoint`` neither loses nor repeats
+    a message.
     """
     parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon))
     writer = batch_writer([
