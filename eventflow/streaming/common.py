@@ -68,7 +68,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def latest_attempts(df: DataFrame) -> DataFrame:
     """Keep, for every batch, only the rows of its latest attempt."""
     latest = df.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias("_latest"))
-    kept = df.join(F.broadcast(latest), on=BATCH_COLUMN).where(F.col(ATTEMPT_COLUMN) == F.col("_latest"))
+    kept = df.join(latest, on=BATCH_COLUMN).where(F.col(ATTEMPT_COLUMN) == F.col("_latest"))
     return kept.drop("_latest", ATTEMPT_COLUMN)
 
 
