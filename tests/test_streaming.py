@@ -230,3 +230,16 @@ def test_profit_panes_add_up_to_window_totals(spark, tmp_path):
         (r.store_id, r.window_start, r.profit) for r in want)
     timings = [r.timing for r in triggers.profit_panes(spark, sink).collect()]
     assert set(timings) <= {"EARLY", "ON_TIME", "LATE"}
+
+
+def test_command_line_runs_and_drains(spark, tmp_path):
+    from eventflow.streaming import cli, sessions
+    source, checkpoint, sink = str(tmp_path / "source"), str(tmp_path / "ck"), str(tmp_path / "sink")
+    _sales_files(spark, source, BATCHES)
+    cli.main(["category-sessions", "--source", source, "--checkpoint", checkpoint, "--sink", sink, "--once"])
+    cli.main(["category-sessions", "--drain", "--checkpoint", checkpoint, "--sink", sink])
+    got = sorted(tuple(r) for r in sessions.category_sessions(spark, sink).collect())
+    want = sorted(tuple(r) for r in R.category_units_session(_batch(spark, source)).collect())
+    assert got == want
+    with pytest.raises(SystemExit):
+        cli.main(["category-every-n", "--drain", "--checkpoint", checkpoint, "--sink", sink])
