@@ -50,18 +50,28 @@ def py_str_literal(c: Column | str) -> Column:
     """Render a string the way Python's ``repr`` shows it.
 
     Single quotes unless the text contains a single quote and no double
-    quote; backslash, tab, CR and LF are escaped.
+    quote; backslash, tab, CR, LF and the other ASCII control characters are
+    escaped. Non-ASCII characters are kept as they are.
     """
     s = _col(c)
     esc = F.replace(s, F.lit("\\"), F.lit("\\\\"))
     for raw, shown in (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
         esc = F.replace(esc, F.lit(raw), F.lit(shown))
+    # Other ASCII control characters (0x00-0x1f and 0x7f) print as \xNN.
+    controls = [code for code in [*range(0x20), 0x7F] if chr(code) not in "\t\n\r"]
+    esc = F.when(~s.rlike("[\\x00-\\x1f\\x7f]"), esc).otherwise(_escape_controls(esc, controls))
     use_double = (F.instr(s, "'") > 0) & (F.instr(s, '"') == 0)
     single = F.concat(F.lit("'"), F.replace(esc, F.lit("'"), F.lit("\\'")), F.lit("'"))
     double = F.concat(F.lit('"'), esc, F.lit('"'))
     return F.when(use_double, double).otherwise(single)
 
 
+def _escape_controls(text: Column, codes: list[int]) -> Column:
+    for code in codes:
+        text = F.replace(text, F.lit(chr(code)), F.lit(f"\\x{code:02x}"))
+    return text
+
+
 def format_pair(key: Column | str, value: Column | str) -> Column:
     """A (text, number) pair as Python prints the tuple, e.g. ``('Marco', 31)``."""
     return F.concat(F.lit("("), py_str_literal(key), F.lit(", "), _col(value).cast("string"), F.lit(")"))

@@ -113,7 +113,9 @@ def test_report_job_round_trip(spark, tiny, tmp_path):
 
 def test_report_lines_quote_like_python(spark):
     from eventflow.functions import format_pair
-    names = ["Marco", "O'Neil", 'say "hi"', "back\\slash", "tab\there"]
+    # Made-up names for the test, with quotes, escapes and control characters.
+    names = ["Marco", "O'Neil", 'say "hi"', "back\\slash", "tab\there", "bell\x07", "nul\x00end", "del\x7f",
+             "both ' and \"", "Zoë-Ådne"]
     df = spark.createDataFrame([(n, 31) for n in names], "name string, days long")
     got = [r[0] for r in df.select(format_pair("name", "days")).collect()]
     assert got == [str((n, 31)) for n in names]
