@@ -100,11 +100,10 @@ def attendance_top_names(attendance: DataFrame, k: int = 20) -> DataFrame:
 def dept_rosters(attendance: DataFrame) -> DataFrame:
     """Department value (as stored) to its sorted distinct employee ids.
 
-    Ids are made distinct per department before the shuffle, so a large
-    department ships each id once per task at most.
+    Each task builds partial id sets per department before the single
+    shuffle, so a large department ships each id once per task at most.
     """
-    distinct_ids = attendance.select("dept", "emp_id").distinct()
-    return (distinct_ids.groupBy("dept").agg(F.array_sort(F.collect_list("emp_id")).alias("emp_ids"))
+    return (attendance.groupBy("dept").agg(F.array_sort(F.collect_set("emp_id")).alias("emp_ids"))
             .select("dept", "emp_ids", F.size("emp_ids").cast("long").alias("n_ids")))
 
 
