@@ -22,6 +22,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.relational import broadcast_if_small
+
+# Largest per-key state (rows) broadcast to the tasks numbering a micro-batch.
+STATE_BROADCAST_ROWS = 2_000_000
 # Default width of the time buckets used to split hot keys (seconds). A
 # (key, bucket) is ordered in one task, so the width should keep the busiest
 # key's rows per bucket within what a task sorts comfortably (tens of millions);
@@ -230,7 +234,10 @@ def place_in_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence[str]
     keys = list(keys)
     numbered = number_in_order(rows.select(*keys, ts, tiebreak, value.cast("long").alias("_v")), keys, ts,
                                tiebreak, running={"_run": F.col("_v")}, bucket_seconds=bucket_seconds)
-    before = pane_state_or_empty(rows, state, keys)
+    # The state has one row per key. Joining it on the key alone would send a
+    # busy key's rows to one task, so it is broadcast when its checked size
+    # allows; beyond that the join is left to adaptive skew handling.
+    before = broadcast_if_small(pane_state_or_empty(rows, state, keys), STATE_BROADCAST_ROWS)
     placed = (numbered.join(before, on=keys, how="left")
               .fillna(0, subset=["panes", "pending", "carried"]))
     g = F.col("pending") + F.col("pos")
