@@ -302,7 +302,7 @@ def advance_count_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence
 
 def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, gap_seconds: float,
                      sums: Mapping[str, Column], count_name: str,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, close_delay_seconds: float = 0) -> DataFrame:
     """Gap sessions over new rows that arrive after all earlier ones, with a ``closed`` flag.
 
     ``state`` holds the sessions still open after earlier rows (the output
@@ -310,10 +310,10 @@ def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[st
     count and the sums); at most one per key can be open, its last. The new
     rows are sessionized with ``sessionize`` (split by time bucket), the
     first new session of a key is merged into the key's open session when it
-    starts before that session's end, and a session is ``closed`` when its
-    end is not after the latest new ``ts``: no later row can join it. The
-    latest ``ts`` is computed first (one small job). Sessions not closed are
-    the next state.
+    starts before that session's end, and a session is ``closed`` once the
+    latest new ``ts`` is ``close_delay_seconds`` or more past its end (with
+    no delay: as soon as no later row can join it). The latest ``ts`` is
+    computed first (one small job). Sessions not closed are the next state.
     """
     keys = list(keys)
     names = list(sums)
@@ -341,5 +341,6 @@ def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[st
             (F.col(count_name) + F.when(is_merged, F.col("_on")).otherwise(0)).alias(count_name),
             *[(F.col(m) + F.when(is_merged, F.col(f"_o_{m}")).otherwise(0)).alias(m) for m in names])
         combined = merged.unionByName(kept_open)
-    closed = F.lit(False) if now is None else F.unix_micros("session_end") <= F.lit(now)
+    delay_us = int(round(close_delay_seconds * 1_000_000))
+    closed = F.lit(False) if now is None else F.unix_micros("session_end") + F.lit(delay_us) <= F.lit(now)
     return combined.withColumn("closed", closed)

@@ -4,7 +4,8 @@ Arrival time only grows along a stream, so at most the last session of a key
 can still be open. Each micro-batch is sessionized with the same bucketed
 operator as the batch jobs (``advance_sessions``), merged with the open
 sessions kept in a small state table versioned by batch id next to the
-checkpoint, and every session whose end the stream has passed is written.
+checkpoint, and every session whose end the stream's arrival time has passed
+by a full gap is written.
 A replayed batch reads the previous state version and writes a newer
 attempt of its own output, which readers take instead of the earlier one,
 so a restart neither loses nor repeats a session; at the end of a
@@ -59,7 +60,8 @@ def session_batches(keys: Sequence[str], gap_seconds: float, sums: Mapping[str,
                 if state is not None:
                     write_batch(state, state_dir, batch_id)
                 return
-            sessions = advance_sessions(batch, state, keys, "publish_ts", gap_seconds, sums, count_name)
+            sessions = advance_sessions(batch, state, keys, "publish_ts", gap_seconds, sums, count_name,
+                                        close_delay_seconds=gap_seconds)
             sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
             write_closed(sessions.where(F.col("closed")).drop("closed"), batch_id)
             write_batch(sessions.where(~F.col("closed")).select(*state_schema.names), state_dir, batch_id)
