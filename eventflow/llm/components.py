@@ -50,20 +50,19 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     in a logarithmic number of rounds. Returns node, component.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct()
-    before = None
     while True:
         both = edges.union(edges.select("to", "node"))
         least = both.groupBy("node").agg(F.min("to").alias("least"))
-        root = F.least("node", "least")
-        larger = (both.join(least, "node").where("to > node")
-                  .select(F.col("to").alias("node"), root.alias("to")).distinct())
+        larger = (both.where("to > node").join(least, "node")
+                  .select(F.col("to").alias("node"), F.least("node", "least").alias("to")))
         least = larger.groupBy("node").agg(F.min("to").alias("least"))
         smaller = larger.join(least, "node")
-        edges = (smaller.select("node", F.col("least").alias("to"))
-                 .union(smaller.where("to <> least").select(F.col("to").alias("node"), F.col("least").alias("to")))
-                 .distinct())
-        edges = stored(spark, edges, "components")
-        state = edges.agg(F.count("*"), F.sum(F.col("to").cast("decimal(38,0)"))).first()
-        if state == before:
+        edges = stored(spark, smaller.select("node", F.col("least").alias("to")).union(
+            smaller.where("to <> least").select(F.col("to").alias("node"), F.col("least").alias("to"))).distinct(),
+            "components")
+        ends = edges.select("node", F.lit(1).alias("points"), F.lit(0).alias("is_root")).union(
+            edges.select("to", F.lit(0), F.lit(1)))
+        unsettled = (ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("is_root").alias("is_root"))
+                     .where("points + is_root > 1"))
+        if unsettled.isEmpty():  # every node points straight at its root
             return edges.select("node", F.col("to").alias("component"))
-        before = state

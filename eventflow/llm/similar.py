@@ -34,6 +34,7 @@ from eventflow.llm.texts import Words, mixed, text_slices
 from eventflow.sources.tables import read_table
 
 BAND_RATIO = 1.5
+PIVOT_GROWTH = 32
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -208,7 +209,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame, words: int = 5,
             labels = connected_components(spark, links)
             members = (members.drop("component").join(labels, "node", "left")
                        .withColumn("component", F.coalesce("component", "node")))
-        done, pivots = pivots, pivots * 8
+        done, pivots = pivots, pivots * PIVOT_GROWTH
         members = (members.withColumns({"low": F.min("component").over(lists), "high": F.max("component").over(lists),
                                         "last": F.max("place").over(lists)})
                    .where((F.col("low") != F.col("high")) & (F.col("last") > done + 1))
