@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.text import EDGE_WHITESPACE
 
-# An integer field: optional sign and decimal digits, after removing edge spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An integer field: optional sign and decimal digits, after removing edge spaces, up to the very end ("$" would allow a line break).
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Epoch seconds that map to a timestamp (years 1 to 9999).
 MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS = -62135596800, 253402300799
 
@@ -71,7 +71,7 @@ def parse_payloads(messages: DataFrame, n_fields: int, strings: Mapping[str, int
 def event_time_from_attribute(attributes: Column, name: str, arrival: Column) -> Column:
     """Event time carried in a message attribute (epoch milliseconds or an ISO timestamp), else arrival time."""
     raw = attributes.getItem(name)
-    as_millis = F.when(raw.rlike(r"^[0-9]+$"), F.timestamp_millis(raw.try_cast("bigint")))
+    as_millis = F.when(raw.rlike(r"^[0-9]+\z"), F.timestamp_millis(raw.try_cast("bigint")))
     return F.coalesce(as_millis, F.try_to_timestamp(raw), arrival)
 
 
@@ -85,13 +85,3 @@ def one_per_message(df: DataFrame) -> DataFrame:
     are shuffled.
     """
     return df.dropDuplicates()
-
-
-def one_per_message_on(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``one_per_message`` inside the shuffle on ``cols`` that a later step needs anyway.
-
-    ``cols`` must be derived from the message (copies agree on them), so all
-    copies meet in one partition. A following aggregation or window keyed by
-    ``cols`` finds the data already partitioned and adds no second shuffle.
-    """
-    return df.repartition(*cols).dropDuplicates()

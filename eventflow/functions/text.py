@@ -36,14 +36,14 @@ def payload_is_utf8(c: Column | str) -> Column:
 def payload_text_lenient(c: Column | str) -> Column:
     """Decode UTF-8, dropping bytes that are not part of a valid sequence.
 
-    Invalid bytes are first replaced by U+FFFD, which is then removed. A
-    U+FFFD that was genuinely encoded in the payload is kept: it is only
-    removed where the bytes were invalid, detected by comparing with the
-    strict decoding.
+    Repairing a string puts U+FFFD in place of invalid bytes. Those that the
+    payload really holds are escaped before and restored afterwards.
     """
     raw = _col(c).cast("string")
-    repaired = F.make_valid_utf8(raw)
-    return F.when(F.is_valid_utf8(raw), raw).otherwise(F.replace(repaired, F.lit("�"), F.lit("")))
+    escaped = F.replace(F.replace(raw, F.lit("\x1a"), F.lit("\x1a0")), F.lit("\ufffd"), F.lit("\x1a1"))
+    dropped = F.replace(F.make_valid_utf8(escaped), F.lit("\ufffd"), F.lit(""))
+    restored = F.replace(F.replace(dropped, F.lit("\x1a1"), F.lit("\ufffd")), F.lit("\x1a0"), F.lit("\x1a"))
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(restored)
 
 
 def py_str_literal(c: Column | str) -> Column:

@@ -141,12 +141,10 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is left to a
-    shuffled join, which adaptive execution may still turn into a broadcast
+    Counting moves no rows. A larger side is left to a shuffled join, which adaptive execution may still turn into a broadcast
     once it has measured the real size.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def exclude_listed(df: DataFrame, listed: DataFrame, key: str, listed_key: str | None = None,

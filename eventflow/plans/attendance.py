@@ -87,8 +87,7 @@ def employee_contacts_cogroup(attendance: DataFrame, contacts: DataFrame) -> Dat
         "dep_data": (attendance, ["name", "dept_no", "dept", "day"]),
         "loc_data": (contacts, ["phone", "city"]),
     }, "emp_id")
-    return grouped.select("emp_id", F.array_sort("dep_data").alias("dep_data"),
-                          F.array_sort("loc_data").alias("loc_data"))
+    return grouped.select("emp_id", "dep_data", "loc_data")
 
 
 def attendance_top_names(attendance: DataFrame, k: int = 20) -> DataFrame:
@@ -100,10 +99,10 @@ def attendance_top_names(attendance: DataFrame, k: int = 20) -> DataFrame:
 def dept_rosters(attendance: DataFrame) -> DataFrame:
     """Department value (as stored) to its sorted distinct employee ids.
 
-    Each task builds partial id sets per department before the single
-    shuffle, so a large department ships each id once per task at most.
+    Repeated (department, id) pairs are removed first, spread over all tasks, so the
+    task that builds a department's list receives each id once.
     """
-    return (attendance.groupBy("dept").agg(F.array_sort(F.collect_set("emp_id")).alias("emp_ids"))
+    return (attendance.select("dept", "emp_id").distinct().groupBy("dept").agg(F.array_sort(F.collect_set("emp_id")).alias("emp_ids"))
             .select("dept", "emp_ids", F.size("emp_ids").cast("long").alias("n_ids")))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, one_per_message_on, parse_payloads
+from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, parse_payloads
 from eventflow.operators import relational as rel
 from eventflow.operators import windows as win
 from eventflow.sources import sinks
@@ -102,11 +102,11 @@ def weapon_skill_report(messages: DataFrame, output: str) -> DataFrame:
 def player_weapon_mean_points(messages: DataFrame) -> DataFrame:
     """Mean points and event count per (game, player, weapon) over the whole input.
 
-    Copies are dropped inside the shuffle on (game, player, weapon) that the
-    means need, so the messages are shuffled once.
+    Copies are dropped by message first, which spreads a busy player over all
+    tasks; the means then need one partial sum per key and task.
     """
     keys = ["game_id", "player_id", "weapon"]
-    scored = one_per_message_on(battle_rows(messages).select("message_id", *keys, "points"), keys)
+    scored = one_per_message(battle_rows(messages).select("message_id", *keys, "points"))
     return rel.mean_per_key(scored, keys, F.col("points"), "avg_points", "n_events")
 
 

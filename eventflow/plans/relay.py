@@ -28,7 +28,7 @@ def payload_lines(messages: DataFrame) -> DataFrame:
     exploded = parts.select("message_id", F.size("_parts").alias("_n"),
                             F.posexplode("_parts").alias("_i", "_line"))
     terminated = F.col("_i") < F.col("_n") - 1
-    line = F.when(terminated, F.regexp_replace("_line", "\r$", "")).otherwise(F.col("_line"))
+    line = F.when(terminated, F.regexp_replace("_line", r"\r\z", "")).otherwise(F.col("_line"))
     keep = terminated | (F.col("_line") != "")
     return exploded.where(keep).select("message_id", (F.col("_i") + 1).cast("int").alias("line_no"),
                                        line.alias("line"))

@@ -46,9 +46,9 @@ def message_counts(messages: DataFrame, parse: Callable[[DataFrame], DataFrame])
     """
     per_id = (parse(messages).groupBy("message_id")
               .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.col("valid").cast("int")).alias("_valid")))
-    return per_id.agg(F.sum("_valid").cast("long").alias("valid"),
-                      F.sum(1 - F.col("_valid")).cast("long").alias("invalid"),
-                      F.sum(F.col("_copies") - 1).cast("long").alias("redelivered"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    return per_id.agg(total(F.col("_valid")).alias("valid"), total(1 - F.col("_valid")).alias("invalid"),
+                      total(F.col("_copies") - 1).alias("redelivered"))
 
 
 def sales_message_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:

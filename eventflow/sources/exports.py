@@ -15,11 +15,6 @@ from pyspark.sql import types as T
 EXPORT_DATE_FORMAT = "d-M-yyyy"
 
 
-def scan_text(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per line of every file matching ``pattern`` (column ``value``)."""
-    return spark.read.text(pattern)
-
-
 def read_export(spark: SparkSession, pattern: str, schema: T.StructType,
                 header: bool = False) -> DataFrame:
     """Read a comma-separated export into typed columns bound by position.
@@ -33,7 +28,7 @@ def read_export(spark: SparkSession, pattern: str, schema: T.StructType,
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.option("header", header).option("quote", "")
-           .option("escape", "").option("mode", "FAILFAST")
+           .option("escape", "").option("mode", "FAILFAST").option("columnPruning", False)
            .schema(as_text).csv(pattern))
     cols = []
     for f in schema.fields:

@@ -25,6 +25,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,13 +33,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.sources.tables import MESSAGES
 
-# How long after its arrival a message id is remembered to drop redeliveries.
-DEFAULT_DEDUP_HORIZON = "10 minutes"
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of message envelopes from Parquet files landing in ``path``."""
     reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
@@ -46,14 +45,13 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def drop_redeliveries(messages: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Keep the first delivery of each message id.
+def drop_redeliveries(messages: DataFrame) -> DataFrame:
+    """Keep the first delivery of each message id, however late a message or its copy arrives.
 
-    Copies of a message carry the same ``publish_ts``, so the id is
-    remembered until the arrival-time watermark passes it; a copy arriving
-    later still is older than the watermark and is dropped as late.
+    No watermark is set: it would also discard first deliveries that arrive far
+    behind the newest message. The state store keeps one small row per message.
     """
-    return messages.withWatermark("publish_ts", horizon).dropDuplicates(["message_id", "publish_ts"])
+    return messages.dropDuplicates(["message_id", "publish_ts"])
 
 
 def _attempt() -> str:
@@ -97,8 +95,18 @@ def _with_batch_columns(schema: T.StructType) -> T.StructType:
 
 
 def read_batches_with_id(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written so far by a batch sink, one attempt per batch, with the batch column."""
-    return latest_attempts(spark.read.schema(_with_batch_columns(schema)).parquet(path))
+    """All rows written so far by a batch sink, one attempt per batch, with the batch column.
+
+    A sink that nothing has been written to yet is empty.
+    """
+    fields = _with_batch_columns(schema)
+    try:
+        rows = spark.read.schema(fields).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], fields)
+    return latest_attempts(rows)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.plans import games, retail
 from eventflow.sources.tables import MESSAGES
-from eventflow.streaming.common import (DEFAULT_DEDUP_HORIZON, batch_writer, drop_redeliveries, message_stream,
+from eventflow.streaming.common import (batch_writer, drop_redeliveries, message_stream,
                                         read_batches)
 
 QUARANTINE = MESSAGES
@@ -19,8 +19,8 @@ QUARANTINE = MESSAGES
 
 def start_ingest(spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame],
                  typed_columns: Sequence[str], table: str, quarantine: str, checkpoint: str,
-                 trigger: dict | None = None, horizon: str = DEFAULT_DEDUP_HORIZON,
-                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 trigger: dict | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append valid messages to ``table`` and invalid ones, raw, to ``quarantine``.
 
     Redelivered message ids are dropped across batches, and a replayed
@@ -28,7 +28,7 @@ def start_ingest(spark: SparkSession, source: str, parse: Callable[[DataFrame],
     one, so a stop and restart from ``checkpoint`` neither loses nor repeats
     a message.
     """
-    parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon))
+    parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger)))
     writer = batch_writer([
         (table, lambda b: b.where(F.col("valid")).select("message_id", "publish_ts", *typed_columns)),
         (quarantine, lambda b: b.where(~F.col("valid")).select("message_id", "publish_ts", "payload")),
@@ -40,10 +40,10 @@ def start_ingest(spark: SparkSession, source: str, parse: Callable[[DataFrame],
 
 
 def start_quarantine(spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame], quarantine: str,
-                     checkpoint: str, trigger: dict | None = None, horizon: str = DEFAULT_DEDUP_HORIZON,
-                     max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                     checkpoint: str, trigger: dict | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append invalid messages, raw and once per id, to ``quarantine`` (for jobs that keep only valid rows)."""
-    parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon))
+    parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger)))
     bad = parsed.where(~F.col("valid")).select("message_id", "publish_ts", "payload")
     return (bad.writeStream.foreachBatch(batch_writer([(quarantine, lambda b: b)]))
             .option("checkpointLocation", checkpoint)

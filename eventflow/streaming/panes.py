@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.windows import panes_and_state, place_in_panes
 from eventflow.plans import games, retail
-from eventflow.streaming.common import (BATCH_COLUMN, DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream,
+from eventflow.streaming.common import (BATCH_COLUMN, drop_redeliveries, message_stream,
                                         read_batch, read_batches, read_batches_with_id, write_batch)
 
 DISCARDING_RESULT = T.StructType([
@@ -90,10 +90,9 @@ def _state_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
 
 def start_category_units_every_n(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                  n: int = retail.UNITS_PER_PANE, trigger: dict | None = None,
-                                 horizon: str = DEFAULT_DEDUP_HORIZON,
-                                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pieces of every complete run of ``n`` sales per category, emitted as soon as the run completes."""
-    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon)
+    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
     rows = sales.select("category", "publish_ts", "message_id", "pieces")
 
@@ -113,14 +112,14 @@ def category_panes(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_game_scores(spark: SparkSession, source: str, player_sink: str, team_sink: str, checkpoint: str,
                       n: int = games.EVENTS_PER_PANE, trigger: dict | None = None,
-                      horizon: str = DEFAULT_DEDUP_HORIZON, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running player and team event counts every ``n`` events, from one read of the stream.
 
     Each event is expanded into a player key and a team key, counted in one
     pass, and each batch's panes are routed to the player sink or the team
     sink.
     """
-    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon)
+    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     battles = games.parse_battles(messages).where(F.col("valid"))
     scoped = battles.select(
         F.explode(F.array(F.struct(F.lit("player").alias("scope"), F.col("player_id").alias("key_id")),

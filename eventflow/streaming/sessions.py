@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.windows import advance_sessions
 from eventflow.plans import games, retail
-from eventflow.streaming.common import (BATCH_COLUMN, DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream,
+from eventflow.streaming.common import (BATCH_COLUMN, drop_redeliveries, message_stream,
                                         read_batches, read_batches_with_id, write_batch)
 from eventflow.streaming.panes import read_pane_state
 
@@ -80,8 +80,8 @@ def _latest_state(spark: SparkSession, state_dir: str, schema: T.StructType) ->
     return versions.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN), int(latest) + 1
 
 
-def _category_rows(spark: SparkSession, source: str, horizon: str, max_files: int | None) -> DataFrame:
-    messages = drop_redeliveries(message_stream(spark, source, max_files), horizon)
+def _category_rows(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    messages = drop_redeliveries(message_stream(spark, source, max_files))
     sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
     return sales.select("category", "publish_ts", "message_id", "pieces")
 
@@ -96,10 +96,9 @@ def _category_out(sessions: DataFrame) -> DataFrame:
 
 def start_category_units_session(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                  gap_seconds: float = retail.SESSION_GAP_SECONDS, trigger: dict | None = None,
-                                 horizon: str = DEFAULT_DEDUP_HORIZON,
-                                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pieces per category in arrival-time sessions, each written once when it has closed."""
-    rows = _category_rows(spark, source, horizon, max_files_per_trigger)
+    rows = _category_rows(spark, source, max_files_per_trigger)
     run = session_batches(["category"], gap_seconds, {"pieces": F.col("pieces")}, "n_sales",
                           f"{checkpoint}/session_state", _CATEGORY_STATE,
                           lambda closed, batch_id: write_batch(_category_out(closed), sink, batch_id))
@@ -139,13 +138,12 @@ def _write_skill(sessions: DataFrame, sink: str, lines: str, batch_id: int) -> N
 
 def start_weapon_skill(spark: SparkSession, source: str, sink: str, lines: str, checkpoint: str,
                        gap_seconds: float = games.SKILL_SESSION_GAP_SECONDS, trigger: dict | None = None,
-                       horizon: str = DEFAULT_DEDUP_HORIZON,
-                       max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Mean battle points per (game, player, weapon) arrival-time session, written once when closed.
 
     Typed rows go to ``sink``; the formatted result lines to ``lines``.
     """
-    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon)
+    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     scored = (games.parse_battles(messages).where(F.col("valid"))
               .withColumn("points", games.battle_points_expr())
               .select(*_SKILL_KEYS, "publish_ts", "message_id", "points"))

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.plans import retail
-from eventflow.streaming.common import (BATCH_COLUMN, DEFAULT_DEDUP_HORIZON, drop_redeliveries, message_stream,
+from eventflow.streaming.common import (BATCH_COLUMN, drop_redeliveries, message_stream,
                                         read_batches, read_batches_with_id, write_batch)
 from eventflow.streaming.panes import read_pane_state
 
@@ -119,10 +119,9 @@ def start_store_profit_panes(spark: SparkSession, source: str, sink: str, checkp
                              seconds: int = retail.TUMBLING_SECONDS, early_seconds: float = 5,
                              late_rows: int = 5, watermark_delay_seconds: float = 0,
                              allowed_lateness_seconds: float = 3600, trigger: dict | None = None,
-                             horizon: str = DEFAULT_DEDUP_HORIZON,
-                             max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Profit panes per store and tumbling window, fired early, on time and late (discarding)."""
-    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger), horizon)
+    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
     rows = sales.select("store_id", "event_ts", "publish_ts", "profit")
     state_dir = f"{checkpoint}/pane_state"

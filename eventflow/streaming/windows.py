@@ -45,7 +45,7 @@ def _interval_seconds(seconds: int) -> str:
 
 def start_store_profit_tumbling(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                 lateness: str = DEFAULT_LATENESS, seconds: int = retail.TUMBLING_SECONDS,
-                                trigger: dict | None = None, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Profit per store and event-time window; every batch writes the windows it changed.
 
     The sink receives running totals (update mode); ``store_profit_windows``
@@ -71,7 +71,7 @@ def start_store_profit_tumbling_job(spark: SparkSession, source: str, sink: str,
     return [start_store_profit_tumbling(spark, source, sink, f"{checkpoint}/windows", **options),
             start_quarantine(spark, source, retail.parse_sales, quarantine, f"{checkpoint}/quarantine",
                              trigger=options.get("trigger"),
-                             max_files_per_trigger=options.get("max_files_per_trigger", 1))]
+                             max_files_per_trigger=options.get("max_files_per_trigger"))]
 
 
 def store_profit_windows(spark: SparkSession, sink: str) -> DataFrame:
@@ -83,7 +83,7 @@ def store_profit_windows(spark: SparkSession, sink: str) -> DataFrame:
 def start_store_profit_sliding(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                lateness: str = DEFAULT_LATENESS, seconds: int = retail.SLIDING_SECONDS,
                                every: int = retail.SLIDING_EVERY, trigger: dict | None = None,
-                               max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Profit per store in sliding windows, each written once after the watermark passes its end."""
     sales = _sales_by_event_time(spark, source, lateness, max_files_per_trigger)
     totals = (sales
