@@ -166,12 +166,21 @@ def features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
 
 def fit_weights(rows: np.ndarray, labels: np.ndarray, prior: np.ndarray, strength: float = 1.0) -> np.ndarray:
     """Logistic regression that stays near the prior weights where the labels say little."""
-    weights = prior.copy()
-    for _ in range(30):
+    def loss(weights: np.ndarray) -> float:
+        logit = rows @ weights
+        return (np.logaddexp(0, logit) - labels * logit).sum() + strength / 2 * ((weights - prior) ** 2).sum()
+
+    weights, best = prior.copy(), loss(prior)
+    for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (chance - labels) + strength * (weights - prior)
         curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + strength * np.eye(len(prior))
-        weights = weights - np.linalg.solve(curve, slope)
+        step = np.linalg.solve(curve, slope)
+        while loss(weights - step) > best and np.abs(step).max() > 1e-9:
+            step /= 2  # a full step can overshoot when most labels are already certain
+        weights, before, best = weights - step, best, min(best, loss(weights - step))
+        if before - best < 1e-6:
+            break
     return weights
 
 
