@@ -59,6 +59,15 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].astype(np.int64))
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of 64 parts of the hash universe, 127 at most.
+
+    The differences of two outlines add up to no more than the shingles by which the
+    sets differ, so most pairs that are not linked are told apart without their sets.
+    """
+    return np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=64), 127).astype(np.int8)
+
+
 def segments_needed(size: int, percent: int) -> int:
     """One more than the most shingles by which a set and a linked, larger one can differ."""
     return (100 - percent) * (size + size * 100 // percent) // (100 + percent) + 1
@@ -116,7 +125,9 @@ def _profiles(words: int):
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("row_key"),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "row_key", "size", "node"])
+                pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                pa.array([outline(s) for s in sets], pa.list_(pa.int8()))],
+                ["doc_id", "row_key", "size", "node", "outline"])
     return run
 
 
@@ -180,9 +191,10 @@ def similar_documents(spark: SparkSession, documents: DataFrame, words: int = 5,
     """
     docs = documents.select("doc_id", "text", row_key().alias("row_key"))
     profiles = stored(spark, docs.mapInArrow(
-        _profiles(words), "doc_id long, row_key long, size long, node long"), "profiles")
+        _profiles(words), "doc_id long, row_key long, size long, node long, outline array<tinyint>"), "profiles")
     nodes = (profiles.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.max("size").alias("size")))
+             .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.max("size").alias("size"),
+                  F.first("outline").alias("outline")))
 
     lists = Window.partitionBy("signature")
     members = (docs.select("text").mapInArrow(_signature_rows(words, percent), "signature long, node long")
@@ -198,9 +210,11 @@ def similar_documents(spark: SparkSession, documents: DataFrame, words: int = 5,
             "signature", F.col("node").alias("a"), F.col("place").alias("pivot"), F.col("component").alias("group"))
         pairs = (chosen.join(members, "signature").where("place > pivot and component <> `group`")
                  .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-        sizes = nodes.select("node", "size")
-        pairs = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-                 .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        known = nodes.select("node", "size", "outline")
+        apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
+                            F.lit(0), lambda total, x: total + x)
+        pairs = (pairs.join(known.toDF("a", "size_a", "outline_a"), "a").join(known.toDF("b", "size_b", "outline_b"), "b")
+                 .where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
                  .select("a", "b"))
         pairs = stored(spark, pairs, "pairs")
         if not pairs.isEmpty():
