@@ -15,9 +15,10 @@ Both rules depend on a segment's content only, so partners always agree on them
 and no link is lost.
 
 Within a signature's posting list, documents are not paired with each other but
-with a few pivots. Lists whose members are all connected then need no more work;
-for the others the next rounds use more pivots, until every pair that could still
-join two groups has been compared.
+with a few pivots. First every document meets one pivot only, the least of all its
+lists. Lists whose members are all connected then need no more work; for the others
+the next rounds use more pivots, until every pair that could still join two groups
+has been compared.
 """
 
 from __future__ import annotations
@@ -26,15 +27,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import connected_components, row_key, stored
 from eventflow.llm.texts import Words, mixed, text_slices
+from eventflow.operators.relational import broadcast_if_small
 from eventflow.sources.tables import read_table
 
 BAND_RATIO = 1.5
-PIVOT_GROWTH = 32
+FIRST_PIVOTS = 32
+PIVOT_GROWTH = 64
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -60,12 +63,13 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def outline(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each of 64 parts of the hash universe, 127 at most.
+    """For each of 512 parts of the hash universe, whether it holds an odd number of shingles, as eight integers.
 
-    The differences of two outlines add up to no more than the shingles by which the
-    sets differ, so most pairs that are not linked are told apart without their sets.
+    Two outlines differ in no more bits than the sets differ in shingles, so most pairs
+    that are not linked are told apart without their sets.
     """
-    return np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=64), 127).astype(np.int8)
+    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def segments_needed(size: int, percent: int) -> int:
@@ -126,7 +130,7 @@ def _profiles(words: int):
                 part.column("doc_id"), part.column("row_key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([outline(s) for s in sets], pa.list_(pa.int8()))],
+                pa.array([outline(s) for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "row_key", "size", "node", "outline"])
     return run
 
@@ -162,19 +166,24 @@ def _set_rows(words: int):
     return run
 
 
+def _near(percent: int) -> Column:
+    """Whether the outlines of two sets (size, outline and size_a, outline_a) leave room for a link."""
+    apart = sum((F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("outline_a")[i])) for i in range(8)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
+
+
 def _linked(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
             words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose exact Jaccard similarity reaches the limit."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    owners = nodes.join(wanted, "node").select("row_key")
+    owners = broadcast_if_small(stored(spark, nodes.join(wanted, "node").select("row_key"), "compared"))
     sets = stored(spark, docs.join(owners, "row_key", "left_semi").select("text")
                   .mapInArrow(_set_rows(words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     both = pairs.join(right, "b").join(left, "a")
     common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    return (both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common))
-            .select("a", "b").distinct())
+    return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
 def similar_documents(spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,46 +200,48 @@ def similar_documents(spark: SparkSession, documents: DataFrame, words: int = 5,
     """
     docs = documents.select("doc_id", "text", row_key().alias("row_key"))
     profiles = stored(spark, docs.mapInArrow(
-        _profiles(words), "doc_id long, row_key long, size long, node long, outline array<tinyint>"), "profiles")
-    nodes = (profiles.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.max("size").alias("size"),
-                  F.first("outline").alias("outline")))
+        _profiles(words), "doc_id long, row_key long, size long, node long, outline array<long>"), "profiles")
+    nodes = stored(spark, profiles.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.max("size").alias("size"),
+        F.first("outline").alias("outline")), "nodes")
 
     lists = Window.partitionBy("signature")
     members = (docs.select("text").mapInArrow(_signature_rows(words, percent), "signature long, node long")
                .withColumns({"low": F.min("node").over(lists), "high": F.max("node").over(lists)})
-               .where("low <> high").select("signature", "node").distinct())
-    members = stored(spark, members.withColumn("place", F.row_number().over(lists.orderBy("node"))), "postings")
-
-    members = members.withColumn("component", F.col("node"))
-    links = labels = None
-    done, pivots = 0, 1
+               .where("low <> high").select("signature", "node", "low").distinct()
+               .withColumn("place", F.row_number().over(lists.orderBy("node"))))
+    members = stored(spark, members.join(nodes.select("node", "size", "outline"), "node"), "postings")
+
+    # One comparison for each set settles most members of a large group.
+    least = members.where("low < node").groupBy(F.col("node").alias("b")).agg(F.min("low").alias("a"))
+    pairs = (least.join(nodes.select(F.col("node").alias("b"), "size", "outline"), "b")
+             .join(nodes.select(F.col("node").alias("a"), F.col("size").alias("size_a"),
+                                F.col("outline").alias("outline_a")), "a").where(_near(percent)).select("a", "b"))
+    members = members.drop("low").withColumn("component", F.col("node"))
+    labels = None
+    done, pivots = 0, 0
     while True:
-        chosen = members.where((F.col("place") > done) & (F.col("place") <= pivots)).select(
-            "signature", F.col("node").alias("a"), F.col("place").alias("pivot"), F.col("component").alias("group"))
-        pairs = (chosen.join(members, "signature").where("place > pivot and component <> `group`")
-                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-        known = nodes.select("node", "size", "outline")
-        apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
-                            F.lit(0), lambda total, x: total + x)
-        pairs = (pairs.join(known.toDF("a", "size_a", "outline_a"), "a").join(known.toDF("b", "size_b", "outline_b"), "b")
-                 .where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
-                 .select("a", "b"))
         pairs = stored(spark, pairs, "pairs")
         if not pairs.isEmpty():
-            found = stored(spark, _linked(spark, docs, nodes, pairs, words, percent), "links")
-            links = found if links is None else links.union(found)
-            labels = connected_components(spark, links)
+            links = _linked(spark, docs, nodes, pairs, words, percent)
+            if labels is not None:  # what was connected before stays so
+                links = links.union(labels.select("node", "component"))
+            labels = connected_components(spark, stored(spark, links, "links"))
             members = (members.drop("component").join(labels, "node", "left")
                        .withColumn("component", F.coalesce("component", "node")))
-        done, pivots = pivots, pivots * PIVOT_GROWTH
-        members = (members.withColumns({"low": F.min("component").over(lists), "high": F.max("component").over(lists),
+        members = (members.withColumns({"least": F.min("component").over(lists), "most": F.max("component").over(lists),
                                         "last": F.max("place").over(lists)})
-                   .where((F.col("low") != F.col("high")) & (F.col("last") > done + 1))
-                   .drop("low", "high", "last"))
+                   .where((F.col("least") != F.col("most")) & (F.col("last") > pivots + 1))
+                   .drop("least", "most", "last"))
         members = stored(spark, members, "open-postings")
         if members.isEmpty():
             break
+        done, pivots = pivots, max(FIRST_PIVOTS, pivots * PIVOT_GROWTH)
+        chosen = members.where((F.col("place") > done) & (F.col("place") <= pivots)).select(
+            "signature", F.col("node").alias("a"), F.col("place").alias("pivot"), F.col("component").alias("group"),
+            F.col("size").alias("size_a"), F.col("outline").alias("outline_a"))
+        pairs = (chosen.join(members, "signature").where(F.expr("place > pivot and component <> `group`") & _near(percent))
+                 .select("a", F.col("node").alias("b")).distinct())
 
     if labels is None:
         nodes = nodes.withColumn("component", F.col("node"))
