@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import relational as rel
+from eventflow.operators.extend import MeanCombiner, combine_per_key
 from eventflow.sources.tables import read_table
 
 
@@ -29,6 +30,11 @@ def payroll_mean_salary(payroll: DataFrame) -> DataFrame:
     return rel.mean_global(payroll, "salary", "mean_salary", "n_records")
 
 
+def payroll_mean_by_employee(payroll: DataFrame) -> DataFrame:
+    """Mean salary of each employee, computed by the user-defined mean."""
+    return combine_per_key(payroll, ["emp_id"], "salary", MeanCombiner(), "mean_salary")
+
+
 def contacts_by_first_field(contacts: DataFrame) -> DataFrame:
     """Each contact record keyed by its first field, the rest kept as a list in file order."""
     return rel.key_by_first_field(contacts, ["emp_id", "phone", "city"], rest="rest")
@@ -46,6 +52,10 @@ def payroll_mean_salary_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return payroll_mean_salary(read_table(spark, base_dir, "payroll"))
 
 
+def payroll_mean_by_employee_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payroll_mean_by_employee(read_table(spark, base_dir, "payroll"))
+
+
 def contacts_by_first_field_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return contacts_by_first_field(read_table(spark, base_dir, "staff_contacts"))
 
@@ -64,6 +74,10 @@ SELECT coalesce(avg(CAST(salary AS DOUBLE)), CAST('NaN' AS DOUBLE)) AS mean_sala
 FROM payroll
 """
 
+PAYROLL_MEAN_BY_EMPLOYEE_SQL = """
+SELECT emp_id, coalesce(avg(CAST(salary AS DOUBLE)), CAST('NaN' AS DOUBLE)) AS mean_salary FROM payroll GROUP BY emp_id
+"""
+
 CONTACTS_BY_FIRST_FIELD_SQL = """
 SELECT emp_id, [phone, city] AS rest FROM staff_contacts
 """

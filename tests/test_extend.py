@@ -34,7 +34,7 @@ def test_user_global_mean_and_empty(spark, sf001):
     built = rel.mean_global(payroll, "salary").first()["mean"]
     assert math.isclose(mine, built, rel_tol=1e-12)
     empty = X.combine_per_key(payroll.where("false"), [], "salary", X.MeanCombiner(), "mean").collect()
-    assert len(empty) <= 1 and all(math.isnan(r["mean"]) for r in empty)
+    assert len(empty) == 1 and math.isnan(empty[0]["mean"])
 
 
 def test_map_and_filter_equal_built_in(spark, sf001):

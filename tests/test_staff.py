@@ -15,6 +15,7 @@ CASES = [
     (S.payroll_by_employee_query, S.PAYROLL_BY_EMPLOYEE_SQL),
     (S.even_salaries_typed_query, S.EVEN_SALARIES_SQL),
     (S.payroll_mean_salary_query, S.PAYROLL_MEAN_SALARY_SQL),
+    (S.payroll_mean_by_employee_query, S.PAYROLL_MEAN_BY_EMPLOYEE_SQL),
     (S.contacts_by_first_field_query, S.CONTACTS_BY_FIRST_FIELD_SQL),
 ]
 
