@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from eventflow.llm.similar import signatures, similar_documents
+from eventflow.llm.similar import outline, signatures, similar_documents
 
 
 COLUMNS = ["doc_id", "n_shingles", "component_id"]
@@ -71,6 +71,16 @@ def test_linked_sets_share_a_signature():
                 assert len(np.intersect1d(signatures(base, 85), signatures(other, 85)))
 
 
+def test_outlines_differ_no_more_than_sets():
+    rng = np.random.default_rng(6)
+    for size in (0, 1, 7, 150, 5000):
+        base = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        for changed in (0, 1, 20, 900):
+            other = np.unique(np.concatenate((base[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64))))
+            bits = sum(int(x).bit_count() for x in (outline(base) ^ outline(other)).view(np.uint64))
+            assert bits <= len(np.setxor1d(base, other))
+
+
 def test_empty_table_and_clashing_columns(make_documents):
     docs = make_documents([])
     assert similar_documents(docs.sparkSession, docs).count() == 0
