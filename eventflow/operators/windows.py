@@ -65,8 +65,15 @@ def sliding_window_sum(df: DataFrame, keys: Sequence[str], ts: str, seconds: int
                        sums: Mapping[str, Column], unique_rows: bool = False) -> DataFrame:
     """Sums per key in windows ``[start, start + seconds)`` for every start that is a multiple of ``every``.
 
-    With ``unique_rows`` repeated input rows count once.
+    With ``unique_rows`` repeated input rows count once. Where windows consist of whole
+    slices of ``every`` seconds, rows are summed per slice first and only those sums are
+    copied into each window.
     """
+    if seconds % every == 0:
+        slices = tumbling_window_sum(df, keys, ts, every, sums, unique_rows).drop("window_end")
+        whole = _window_sums(slices, keys, F.window("window_start", f"{seconds} seconds", f"{every} seconds"),
+                             {k: F.col(k) for k in sums}, False)
+        return whole.select(*[F.col(c).cast(slices.schema[c].dataType) if c in sums else c for c in whole.columns])
     return _window_sums(df, keys, F.window(F.col(ts), f"{seconds} seconds", f"{every} seconds"), sums,
                         unique_rows)
 
