@@ -101,10 +101,9 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
 
     Rows are sessionized per (key, time bucket) in parallel. Only the first
     and last session of each bucket can continue into a neighbouring bucket,
-    so just those (at most two per bucket) are ordered per key and merged;
-    the other sessions are final as they are. The local sessions are
-    exchanged on (key, bucket) once and both branches reuse that exchange,
-    so the row-level sort runs once and a hot key stays spread over buckets.
+    so just those (at most two per bucket) are ordered per key and merged.
+    The others keep their bucket as a further key (null for the first and
+    last ones), so one pass serves both and a hot key stays spread over buckets.
 
     With ``unique_by`` (a row id such as a message id), repeated rows count
     once; they are dropped inside the (key, bucket) shuffle.
@@ -123,27 +122,20 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
     rows = rows.withColumn("_new", starts.cast("int"))
     rows = rows.withColumn("_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
 
-    local = _shared(rows.groupBy(*keys, "_b", "_local")
-                    .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-                         F.count(F.lit(1)).alias(count_name),
-                         *[F.sum(m).alias(m) for m in measure_names]), [*keys, "_b"])
+    local = (rows.groupBy(*keys, "_b", "_local")
+             .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias(count_name),
+                  *[F.sum(m).alias(m) for m in measure_names]))
     n_local = F.max("_local").over(Window.partitionBy(*keys, "_b"))
-    local = local.withColumn("_edge", (F.col("_local") == 1) | (F.col("_local") == n_local))
-
-    inner = local.where(~F.col("_edge")).select(*keys, "_first", "_last", count_name, *measure_names)
-
-    edges = local.where(F.col("_edge"))
-    by_key = Window.partitionBy(*keys).orderBy("_first")
-    edges = edges.withColumn(
-        "_new", F.coalesce((F.col("_first") - F.lag("_last").over(by_key)) >= F.lit(gap_us), F.lit(True)).cast("int"))
-    edges = edges.withColumn("_gid", F.sum("_new").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = (edges.groupBy(*keys, "_gid")
-              .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-                   F.sum(count_name).alias(count_name),
-                   *[F.sum(m).alias(m) for m in measure_names])
-              .select(*keys, "_first", "_last", count_name, *measure_names))
-
-    sessions = inner.unionByName(merged)
+    is_edge = (F.col("_local") == 1) | (F.col("_local") == n_local)
+    local = local.withColumn("_inner", F.when(~is_edge, F.col("_b")))
+
+    in_order = Window.partitionBy(*keys, "_inner").orderBy("_first")
+    starts = F.coalesce((F.col("_first") - F.lag("_last").over(in_order)) >= F.lit(gap_us), F.lit(True))
+    local = local.withColumn("_new", starts.cast("int"))
+    local = local.withColumn("_gid", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    sessions = (local.groupBy(*keys, "_inner", "_gid")
+                .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                     F.sum(count_name).alias(count_name), *[F.sum(m).alias(m) for m in measure_names]))
     return sessions.select(
         *keys,
         F.timestamp_micros(F.col("_first")).alias("session_start"),
@@ -309,7 +301,8 @@ def advance_count_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence
 
 def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, gap_seconds: float,
                      sums: Mapping[str, Column], count_name: str,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, close_delay_seconds: float = 0) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, close_delay_seconds: float = 0,
+                     now_us: int | None = None) -> DataFrame:
     """Gap sessions over new rows that arrive after all earlier ones, with a ``closed`` flag.
 
     ``state`` holds the sessions still open after earlier rows (the output
@@ -317,14 +310,15 @@ def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[st
     count and the sums); at most one per key can be open, its last. The new
     rows are sessionized with ``sessionize`` (split by time bucket), the
     first new session of a key is merged into the key's open session when it
-    starts before that session's end, and a session is ``closed`` once the
-    latest new ``ts`` is ``close_delay_seconds`` or more past its end (with
-    no delay: as soon as no later row can join it). The latest ``ts`` is
-    computed first (one small job). Sessions not closed are the next state.
+    starts before that session's end, and a session is ``closed`` once
+    ``now_us`` is ``close_delay_seconds`` or more past its end (with no delay:
+    as soon as no later row can join it). ``now_us`` is the time reached, in
+    microseconds; without it, the latest new ``ts`` is computed first (one
+    small job). Sessions not closed are the next state.
     """
     keys = list(keys)
     names = list(sums)
-    now = rows.agg(F.max(_micros(ts))).first()[0]
+    now = rows.agg(F.max(_micros(ts))).first()[0] if now_us is None else now_us
     fresh = sessionize(rows, keys, ts, gap_seconds, sums, count_name, bucket_seconds)
     if state is None:
         combined = fresh

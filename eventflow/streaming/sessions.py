@@ -5,7 +5,8 @@ can still be open. Each micro-batch is sessionized with the same bucketed
 operator as the batch jobs (``advance_sessions``), merged with the open
 sessions kept in a small state table versioned by batch id next to the
 checkpoint, and every session whose end the stream's arrival time has passed
-by a full gap is written.
+by a full gap is written. Every message moves that time on, also those that
+belong to no session (invalid ones, sales of other cities).
 A replayed batch reads the previous state version and writes a newer
 attempt of its own output, which readers take instead of the earlier one,
 so a restart neither loses nor repeats a session; at the end of a
@@ -49,19 +50,23 @@ def _state_schema(key_fields: Sequence[T.StructField], count_name: str, measures
 
 def session_batches(keys: Sequence[str], gap_seconds: float, sums: Mapping[str, Column], count_name: str,
                     state_dir: str, state_schema: T.StructType, write_closed: Callable[[DataFrame, int], None]):
-    """A ``foreachBatch`` function that advances the sessions by one micro-batch."""
+    """A ``foreachBatch`` function that advances the sessions by one micro-batch.
+
+    Rows whose ``in_session`` is false only move the stream's arrival time on.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = read_pane_state(spark, state_dir, batch_id, state_schema)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         sessions = None
         try:
-            if batch.isEmpty():
+            now_us = batch.agg(F.max(F.unix_micros("publish_ts"))).first()[0]
+            if now_us is None:
                 if state is not None:
                     write_batch(state, state_dir, batch_id)
                 return
-            sessions = advance_sessions(batch, state, keys, "publish_ts", gap_seconds, sums, count_name,
-                                        close_delay_seconds=gap_seconds)
+            sessions = advance_sessions(batch.where("in_session"), state, keys, "publish_ts", gap_seconds, sums,
+                                        count_name, close_delay_seconds=gap_seconds, now_us=now_us)
             sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
             write_closed(sessions.where(F.col("closed")).drop("closed"), batch_id)
             write_batch(sessions.where(~F.col("closed")).select(*state_schema.names), state_dir, batch_id)
@@ -82,8 +87,9 @@ def _latest_state(spark: SparkSession, state_dir: str, schema: T.StructType) ->
 
 def _category_rows(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     messages = drop_redeliveries(message_stream(spark, source, max_files))
-    sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
-    return sales.select("category", "publish_ts", "message_id", "pieces")
+    reported = F.col("valid") & F.col("location").isin(*retail.REPORTED_CITIES)
+    return retail.parse_sales(messages).select("category", "publish_ts", "pieces",
+                                               F.coalesce(reported, F.lit(False)).alias("in_session"))
 
 
 _CATEGORY_STATE = _state_schema([T.StructField("category", T.StringType())], "n_sales", ["pieces"])
@@ -144,9 +150,8 @@ def start_weapon_skill(spark: SparkSession, source: str, sink: str, lines: str,
     Typed rows go to ``sink``; the formatted result lines to ``lines``.
     """
     messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
-    scored = (games.parse_battles(messages).where(F.col("valid"))
-              .withColumn("points", games.battle_points_expr())
-              .select(*_SKILL_KEYS, "publish_ts", "message_id", "points"))
+    scored = games.parse_battles(messages).select(*_SKILL_KEYS, "publish_ts", F.col("valid").alias("in_session"),
+                                                  games.battle_points_expr().alias("points"))
     run = session_batches(_SKILL_KEYS, gap_seconds, {"_points": F.col("points").cast("long")}, "n_events",
                           f"{checkpoint}/session_state", _SKILL_STATE,
                           lambda closed, batch_id: _write_skill(closed, sink, lines, batch_id))

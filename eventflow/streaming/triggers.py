@@ -6,7 +6,8 @@ For every (store, window) the job emits deltas of the window's profit:
   for the window, before the watermark reaches the window end;
 * ON_TIME: once, when the watermark passes the window end, with everything
   pending (0 when nothing is);
-* LATE: after the on-time pane, whenever ``late_rows`` late rows are pending.
+* LATE: after the on-time pane, whenever ``late_rows`` late rows are pending,
+  and a last time for fewer ones once the allowed lateness has passed.
 
 Stream time is the arrival time of the messages (``publish_ts``), so a
 replay fires the same panes. The watermark is the largest event time seen so
@@ -93,7 +94,8 @@ def advance_profit_panes(rows: DataFrame, state: DataFrame | None, seconds: int,
     early = (pending & ~F.col("on_time_fired") & ~on_time
              & F.lit(now_us is not None)
              & (F.lit(now_us if now_us is not None else 0) >= F.col("first_pending_us") + int(early_seconds * 1e6)))
-    late = pending & F.col("on_time_fired") & (F.col("pending_rows") >= late_rows)
+    over = F.lit(watermark_us) >= end_us + F.lit(lateness_us)
+    late = pending & F.col("on_time_fired") & ((F.col("pending_rows") >= late_rows) | over)
     timing = F.when(on_time, F.lit(ON_TIME)).when(early, F.lit(EARLY)).when(late, F.lit(LATE))
     judged = merged.withColumn("_timing", timing)
 
@@ -110,9 +112,7 @@ def advance_profit_panes(rows: DataFrame, state: DataFrame | None, seconds: int,
         F.when(fired, F.lit(0)).otherwise(F.col("pending_rows")).cast("long").alias("pending_rows"),
         F.when(fired, F.lit(None).cast("long")).otherwise(F.col("first_pending_us")).alias("first_pending_us"),
         F.lit(watermark_us).cast("long").alias("watermark_us"))
-    expired = (F.lit(watermark_us) >= end_us + F.lit(lateness_us)) & F.col("on_time_fired") & (
-        F.col("pending_rows") == 0)
-    return panes, new_state.where(~expired)
+    return panes, new_state.where(~over)
 
 
 def start_store_profit_panes(spark: SparkSession, source: str, sink: str, checkpoint: str,

@@ -92,6 +92,19 @@ def test_session_stream_drains_at_end(spark, tmp_path):
     assert got == want
 
 
+def test_any_message_moves_the_session_clock(spark, tmp_path):
+    # Made-up sales: the last one is of a city that is not reported, a full gap past the session's end at 26 s.
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
+    for batch, closed in (([(1, 0, _sale("Toys", 1, 0)), (2, 1, _sale("Toys", 2, 1))], []),
+                          ([(3, 50, _sale("Toys", 3, 50, "Pune"))], []),
+                          ([(4, 51, _sale("Toys", 3, 51, "Pune"))], [3])):
+        _sales_files(spark, source, [batch])
+        run_to_end(sessions.start_category_units_session(spark, source, sink, checkpoint))
+        assert [r.pieces for r in sessions.category_sessions(spark, sink).collect()] == closed
+    sessions.drain_category_units_session(spark, sink, checkpoint)
+    assert sessions.category_sessions(spark, sink).count() == 1
+
+
 def test_sliding_stream_drains_at_end(spark, tmp_path):
     sink = str(tmp_path / "sink")
     source, checkpoint = _run_in_two_parts(
@@ -215,6 +228,11 @@ def test_early_on_time_and_late_panes(spark):
     assert panes == []
     panes, state = step([at(10, 23, 4), at(40, 40, 7)], state)
     assert (3, "LATE", 7) in panes
+    panes, state = step([at(11, 41, 6)], state)          # one late row, fewer than asked for
+    assert panes == []
+    panes, state = step([at(3620, 3620, 1)], state)      # the allowed lateness has passed: it comes out
+    assert (4, "LATE", 6) in panes
+    assert state.where(F.col("window_start") == T0).isEmpty()
 
 
 def test_profit_panes_add_up_to_window_totals(spark, tmp_path):
