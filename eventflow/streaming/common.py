@@ -114,6 +114,17 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return read_batches_with_id(spark, path, schema).drop(BATCH_COLUMN)
 
 
+def latest_batch(spark: SparkSession, path: str) -> int | None:
+    """Id of the last batch written to a batch sink, also when it had no rows; None before the first."""
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return files.agg(F.max(BATCH_COLUMN)).first()[0]
+
+
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """The rows of one batch (its latest attempt); fails when the batch was never written."""
     one = spark.read.schema(T.StructType([*schema.fields, T.StructField(ATTEMPT_COLUMN, T.StringType())]))

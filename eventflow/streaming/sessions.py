@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.windows import advance_sessions
 from eventflow.plans import games, retail
-from eventflow.streaming.common import (BATCH_COLUMN, drop_redeliveries, message_stream,
-                                        read_batches, read_batches_with_id, write_batch)
+from eventflow.streaming.common import (drop_redeliveries, latest_batch, message_stream, read_batch, read_batches,
+                                        write_batch)
 from eventflow.streaming.panes import read_pane_state
 
 CATEGORY_SESSION_RESULT = T.StructType([
@@ -78,11 +78,10 @@ def session_batches(keys: Sequence[str], gap_seconds: float, sums: Mapping[str,
 
 
 def _latest_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
-    versions = read_batches_with_id(spark, state_dir, schema)
-    latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    latest = latest_batch(spark, state_dir)
     if latest is None:
         return None, 0
-    return versions.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN), int(latest) + 1
+    return read_batch(spark, state_dir, latest, schema), latest + 1
 
 
 def _category_rows(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:

@@ -97,12 +97,13 @@ def test_any_message_moves_the_session_clock(spark, tmp_path):
     source, sink, checkpoint = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
     for batch, closed in (([(1, 0, _sale("Toys", 1, 0)), (2, 1, _sale("Toys", 2, 1))], []),
                           ([(3, 50, _sale("Toys", 3, 50, "Pune"))], []),
-                          ([(4, 51, _sale("Toys", 3, 51, "Pune"))], [3])):
+                          ([(4, 51, _sale("Toys", 3, 51, "Pune")), (5, 52, _sale("Games", 4, 52))], [3]),
+                          ([(6, 200, _sale("Toys", 3, 200, "Pune"))], [3, 4])):
         _sales_files(spark, source, [batch])
         run_to_end(sessions.start_category_units_session(spark, source, sink, checkpoint))
-        assert [r.pieces for r in sessions.category_sessions(spark, sink).collect()] == closed
-    sessions.drain_category_units_session(spark, sink, checkpoint)
-    assert sessions.category_sessions(spark, sink).count() == 1
+        assert sorted(r.pieces for r in sessions.category_sessions(spark, sink).collect()) == closed
+    sessions.drain_category_units_session(spark, sink, checkpoint)  # nothing is open: the written session stays
+    assert sessions.category_sessions(spark, sink).count() == 2
 
 
 def test_sliding_stream_drains_at_end(spark, tmp_path):
