@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, card and phone numbers follow fixed patterns. They
 seed a search for identifiers those miss: the word or label before a known entity is a
 pattern, identifier-like tokens (six digits or more) after the same label are its
-instances. Patterns and instances score each other for a few rounds over the whole
-corpus; a pattern counts only if most of what follows it is an identifier, so "the" never
-does and "account:" may. Tokens after accepted patterns are reported as kind "id".
+instances. A pattern counts only if most of what follows it over the whole corpus is an
+identifier, so "the" never does and "account:" may. The instances of accepted patterns
+are known from then on and may lead to further patterns, until no more are found. Tokens
+after accepted patterns are reported as kind "id".
 
 All work is done by Spark SQL functions.
 """
@@ -28,7 +29,6 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TOKEN = r"(?<![^\s=:])(?:[^\s=:0-9]*+[0-9]){6}[^\s]*+"
 
-ROUNDS = 3
 LEAST_CONFIDENCE = 0.8
 LEAST_SEEDS = 3
 
@@ -104,31 +104,41 @@ def free_tokens() -> Column:
         "base", lambda b: (b["start"] < t["stop"]) & (t["start"] < b["stop"])))
 
 
-def accepted_labels(documents: DataFrame, entities: DataFrame) -> DataFrame:
+def accepted_labels(spark: SparkSession, documents: DataFrame, entities: DataFrame) -> DataFrame:
     """Labels after which most words of the corpus are personal identifiers.
 
-    A label's confidence is the summed score of what follows it over all its
-    occurrences in documents with digits. Known entities score 1; a token scores as its
-    most reliable label did in the round before.
+    A label's confidence is the share of known identifiers among what follows it, over all
+    its occurrences in documents that can hold an entity. Tokens not known yet are left out:
+    they are as likely identifiers as the label is reliable, so they do not change the share.
+    Tokens after accepted labels become known, which can only raise other labels, so the
+    search ends when a pass accepts no more of them.
     """
-    seen = (entities.select(F.explode("base").alias("s")).select("s.label", "s.value", F.lit(1.0).alias("known"))
+    seen = (entities.select(F.explode("base").alias("s")).select("s.label", "s.value", F.lit(True).alias("known"))
             .union(entities.select(F.explode(free_tokens()).alias("s"))
-                   .select("s.label", "s.value", F.lit(0.0).alias("known")))
+                   .select("s.label", "s.value", F.lit(False).alias("known")))
             .where("label <> ''").groupBy("label", "value")
             .agg(F.count("*").alias("times"), F.max("known").alias("known")))
-    labels = seen.groupBy("label").agg(F.sum("known").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    words = (documents.where(F.col("text").rlike("[0-9]"))
+    words = (documents.where(F.col("text").rlike("[0-9@]"))
              .select(F.explode(F.split(F.lower("text"), r"\s+|(?<=[=:])")).alias("label"))
              .groupBy("label").agg(F.count("*").alias("occurrences")))
-    labels = labels.join(words, "label").select("label", "occurrences")
-    graph = seen.join(labels, "label")
-    scores = graph.groupBy("value").agg(F.max("known").alias("score"))
-    for _ in range(ROUNDS):
-        confidence = (graph.join(scores, "value").groupBy("label")
-                      .agg((F.sum(F.col("times") * F.col("score")) / F.max("occurrences")).alias("confidence")))
-        scores = (graph.join(confidence, "label").groupBy("value")
-                  .agg(F.max(F.greatest("known", F.least("confidence", F.lit(1.0)))).alias("score")))
-    return confidence.where(F.col("confidence") >= LEAST_CONFIDENCE).select("label")
+    reliable = lambda known: known / (known + F.col("others")) >= LEAST_CONFIDENCE
+    # Labels that would fail even if all tokens after them were known can never be accepted.
+    labels = (seen.groupBy("label").agg(F.count("*").alias("values"), F.sum("times").alias("followers"))
+              .where(F.col("values") >= LEAST_SEEDS).join(words, "label")
+              .withColumn("others", F.greatest(F.col("occurrences") - F.col("followers"), F.lit(0)))
+              .where(reliable(F.col("followers"))).select("label", "others"))
+    graph = stored(spark, seen.join(labels, "label"), "labels-and-values")
+    accepted, number = graph.select("label").where(F.lit(False)), 0
+    while True:
+        known = (graph.where("known").select("value")
+                 .union(graph.join(accepted, "label", "left_semi").select("value")).distinct())
+        accepted = stored(spark, graph.join(known, "value", "left_semi").groupBy("label", "others")
+                          .agg(F.count("*").alias("seeds"), F.sum("times").alias("times"))
+                          .where((F.col("seeds") >= LEAST_SEEDS) & reliable(F.col("times"))).select("label"),
+                          "accepted-labels")
+        before, number = number, accepted.count()
+        if number == before:
+            return accepted
 
 
 def find_private_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -139,7 +149,7 @@ def find_private_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     docs = documents.select("doc_id", "text")
     entities = stored(spark, located_entities(docs), "entities")
-    labels = accepted_labels(docs, entities)
+    labels = accepted_labels(spark, docs, entities)
     found = (entities.select("row_key", F.explode(free_tokens()).alias("s"))
              .join(labels, F.col("s.label") == labels.label, "left_semi")
              .groupBy("row_key").agg(F.collect_set("s").alias("more")))

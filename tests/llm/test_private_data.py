@@ -65,3 +65,20 @@ def test_context_finds_more_and_masking_takes_effect(spark, make_documents):
     assert texts[100] == "é account: [ID] x"
     assert [texts[i] for i in (101, 102, 103)] == [rows[21][1], filler, None]
     assert find_private_data(spark, make_documents([])).count() == 0
+
+
+def test_few_known_values_lead_to_many_unseen_ones(spark, make_documents):
+    rng = random.Random(10)
+    texts = [f"account: {card(rng)} is open" for _ in range(4)]
+    texts += [f"account: AB-{10**7 + i} is open" for i in range(60)]
+    texts += [f"member: AB-{10**7 + i} is here" for i in range(3)]  # known only from the accounts
+    texts += [f"member: CD-{10**7 + i} is here" for i in range(30)]
+    texts += [f"badge: CD-{10**7 + i} is lost" for i in range(3)]  # known only from the members
+    texts += [f"badge: EF-{10**7 + i} is lost" for i in range(5)]
+    others = [f"part AB-{10**7 + i} and part of it" for i in range(9)]  # half of what follows is no identifier
+    others += [f"build: GH-{10**7 + i} is done" for i in range(30)]  # nothing known follows
+    rows = list(enumerate(texts + others))
+    found = {r.doc_id: r.spans for r in find_private_data(spark, make_documents(rows)).select(
+        "doc_id", span_list("spans").alias("spans")).collect()}
+    assert [text for i, text in enumerate(texts) if not found[i]] == []
+    assert {found[i] for i in range(len(texts), len(rows))} == {""}
