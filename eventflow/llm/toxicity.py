@@ -23,7 +23,6 @@ from eventflow.sources.tables import read_table
 
 #: Labelled documents used at most for learning: those with the smallest hashes of their ids.
 LABELLED_ROWS = 20_000
-MOST_TERMS = 600
 SHORTEST_MISSPELLED = 5
 CONTEXT_WORDS = 6
 
@@ -50,7 +49,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
 
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:
-    """Words that occur in toxic documents far more often than chance, with their log odds."""
+    """Words that occur in toxic documents far more often than chance, with their log odds.
+
+    All of them are kept; the size of the sample bounds their number.
+    """
     lowered = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = sample.select("label", F.explode(F.array_distinct(F.split(lowered, _SEPARATORS))).alias("word"))
     totals = sample.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).first()
@@ -65,7 +67,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (clean + 1))
     rows = (counts.where("t >= 3").select("word", surprise.alias("surprise"), odds.alias("odds"))
             .where((F.col("surprise") > 4 + 2 * math.log(toxic + clean)) & (F.col("odds") > 2))
-            .orderBy(F.desc("surprise"), "word").limit(MOST_TERMS).collect())
+            .orderBy(F.desc("surprise"), "word").collect())
     return {row.word: row.odds for row in rows}
 
 
