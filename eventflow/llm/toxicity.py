@@ -41,11 +41,17 @@ _REPORTING = np.unique(Words([" ".join(REPORTING).encode()], "alnum").hashes)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """Texts and labels of at most ``rows`` labelled documents, chosen by a hash of their ids."""
+    """Texts and labels of at most ``rows`` labelled documents, chosen by a hash of their ids.
+
+    An id that several documents share gives one row, with the last of their texts in
+    alphabetical order. Rows are sorted within their partitions, so learning is repeatable.
+    """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
+            .sortWithinPartitions("doc_id"))
 
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:
