@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.components import stored
 from eventflow.llm.texts import BLANKS, Words, byte_codes, mixed, segment_hashes, text_slices
 from eventflow.sources.tables import read_table
 
@@ -98,6 +99,8 @@ def mask(rules: tuple[str, ...]) -> int:
 def rule_ledger(documents: DataFrame) -> DataFrame:
     """doc_id, the measurements and ``failed``, the bit mask of failed rules.
 
+    The ledger is written to the shared checkpoint folder, so all that is asked of it
+    later reads this table.
     Words are cut at ASCII white space. A null or empty text has no words, so it
     fails the rule on few words and no other.
     """
@@ -107,7 +110,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return rows.withColumn("failed", failed)
+    return stored(documents.sparkSession, rows.withColumn("failed", failed), "rule-ledger")
 
 
 def rejected(version: int) -> Column:

@@ -45,3 +45,18 @@ def test_policies_and_ablation(make_documents):
         assert report[rule] == (ledger.where(hit).count(), ledger.where(F.col("failed") == bit).count())
     assert set(report) == set(POLICIES[2])
     assert rule_ledger(make_documents([])).count() == 0
+
+
+def test_texts_are_read_once_for_all_policies(spark, make_documents):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = make_documents([(i, "some words " * i) for i in range(40)]).select("doc_id", "text")
+    ledger = rule_ledger(rows.mapInArrow(counted, rows.schema))
+    assert [ledger.where(rejected(version)).count() for version in POLICIES] == [40, 40]
+    assert ablation(ledger, 2).count() == len(RULES)
+    assert reads.value == 40
