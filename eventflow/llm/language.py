@@ -1,4 +1,4 @@
-"""Language identification: multinomial naive Bayes over hashed byte trigrams.
+"""Language identification: multinomial naive Bayes over hashed character trigrams.
 
 Trigrams of all labelled documents are counted inside the tasks, one row per
 language and bucket, and summed by Spark. The table of log probabilities has a
@@ -22,18 +22,21 @@ from eventflow.sources.tables import read_table
 BUCKETS = 1 << 13
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
-_FOLD = np.arange(256, dtype=np.uint32)
+_FOLD = np.arange(128, dtype=np.uint64)
 _FOLD[65:91] += 32
 _FOLD[[*range(33), *range(48, 58)]] = 32  # digits and control characters say nothing about a language
 
 
 def trigram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all trigrams of the texts joined by blanks, and where each text begins."""
-    data = _FOLD[np.frombuffer(b" " + b" ".join(texts) + b"  ", np.uint8)]
-    code = data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]
-    code *= np.uint32(0x9E3779B1)
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return (code >> np.uint32(19)).astype(np.int64), starts
+    """Buckets of all character trigrams of the texts joined by blanks, and where each text begins."""
+    decoded = [text.decode("utf-8", "replace") for text in texts]
+    data = np.frombuffer(f" {' '.join(decoded)}  ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+    ascii_only = data < 128
+    data[ascii_only] = _FOLD[data[ascii_only]]
+    code = data[:-2] << np.uint64(42) | data[1:-1] << np.uint64(21) | data[2:]
+    code *= np.uint64(0x9E3779B97F4A7C15)
+    starts = np.cumsum([0, *(len(text) + 1 for text in decoded)])
+    return (code >> np.uint64(51)).astype(np.int64), starts
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,15 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_order_of_characters_tells_languages_apart(spark):
+    # Made-up languages of the same three characters, which differ in their last byte only.
+    texts = {"forth": "一丁七" * 20, "back": "一七丁" * 20}
+    rows = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(texts.items())],
+                                 "doc_id long, text string, lang string")
+    got = {r.doc_id: (r.lang_pred, r.score > 0.99) for r in identify_languages(spark, rows, rows).collect()}
+    assert got == {0: ("forth", True), 1: ("back", True)}
+
+
 def test_nothing_labelled(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     some = spark.createDataFrame([(1, "abc", None)], none.schema)
