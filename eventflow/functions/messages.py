@@ -38,18 +38,20 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
 
 
 def parse_payloads(messages: DataFrame, n_fields: int, strings: Mapping[str, int],
-                   integers: Mapping[str, int], trimmed: Mapping[str, int] | None = None) -> DataFrame:
+                   integers: Mapping[str, int], trimmed: Mapping[str, int] | None = None,
+                   kept: Sequence[str] = ()) -> DataFrame:
     """Validate each message and bind its fields by position.
 
-    Returns ``message_id``, ``publish_ts``, ``payload``, ``valid`` and one
-    column per requested field: ``strings`` as split, ``trimmed`` with edge
-    white space removed, ``integers`` as bigint. Field columns are NULL for
-    invalid messages.
+    Returns ``message_id``, ``publish_ts``, ``payload``, the columns ``kept``,
+    ``valid`` and one column per requested field: ``strings`` as split,
+    ``trimmed`` with edge white space removed, ``integers`` as bigint. Field
+    columns are NULL for invalid messages.
     """
+    envelope = ["message_id", "publish_ts", "payload", *kept]
     trimmed = dict(trimmed or {})
     is_text = F.is_valid_utf8(F.col("payload").cast("string"))
     fields = F.when(is_text, payload_fields(F.col("payload")))
-    with_fields = messages.select("message_id", "publish_ts", "payload", fields.alias("_f"))
+    with_fields = messages.select(*envelope, fields.alias("_f"))
     names = [*strings, *trimmed, *integers]
     record = F.struct(
         F.size("_f").alias("_n"),
@@ -59,20 +61,23 @@ def parse_payloads(messages: DataFrame, n_fields: int, strings: Mapping[str, int
     # Each payload is split and its integers parsed once, inside a generator:
     # Spark does not push filters on generated columns below the generator,
     # so later filters (validity, city, ...) never re-run the parsing.
-    parsed = with_fields.select("message_id", "publish_ts", "payload", F.inline(F.array(record)))
+    parsed = with_fields.select(*envelope, F.inline(F.array(record)))
     valid = F.coalesce(F.col("_n") == n_fields, F.lit(False))
     for name in integers:
         valid = valid & F.col(name).isNotNull()
-    checked = parsed.select("message_id", "publish_ts", "payload", valid.alias("valid"), *names)
-    return checked.select("message_id", "publish_ts", "payload", "valid",
+    checked = parsed.select(*envelope, valid.alias("valid"), *names)
+    return checked.select(*envelope, "valid",
                           *[F.when(F.col("valid"), F.col(c)).alias(c) for c in names])
 
 
 def event_time_from_attribute(attributes: Column, name: str, arrival: Column) -> Column:
-    """Event time carried in a message attribute (epoch milliseconds or an ISO timestamp), else arrival time."""
+    """Event time carried in a message attribute, 1 to 13 digits of epoch milliseconds.
+
+    Without attributes or without this one it is the arrival time; any other
+    value gives NULL, which makes the message invalid.
+    """
     raw = attributes.getItem(name)
-    as_millis = F.when(raw.rlike(r"^[0-9]+\z"), F.timestamp_millis(raw.try_cast("bigint")))
-    return F.coalesce(as_millis, F.try_to_timestamp(raw), arrival)
+    return F.when(raw.isNull(), arrival).when(raw.rlike(r"^[0-9]{1,13}\z"), F.timestamp_millis(raw.try_cast("bigint")))
 
 
 def one_per_message(df: DataFrame) -> DataFrame:

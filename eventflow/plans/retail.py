@@ -9,6 +9,8 @@ unit reports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ UNITS_PER_PANE = 5
 SALE_COLUMNS = ["store_id", "location", "product_id", "category", "pieces", "buy_rate", "sell_price", "event_ts"]
 
 
-def parse_sales(messages: DataFrame) -> DataFrame:
-    """Every message with ``valid`` and its typed fields (NULL when invalid), raw payload kept."""
-    parsed = parse_payloads(messages, SALE_FIELDS, SALE_STRINGS, SALE_INTEGERS)
-    return parsed.select("message_id", "publish_ts", "payload", "valid", *SALE_COLUMNS[:-1],
+def parse_sales(messages: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Every message with ``valid`` and its typed fields (NULL when invalid); raw payload and columns ``kept`` stay."""
+    parsed = parse_payloads(messages, SALE_FIELDS, SALE_STRINGS, SALE_INTEGERS, kept=kept)
+    return parsed.select("message_id", "publish_ts", "payload", *kept, "valid", *SALE_COLUMNS[:-1],
                          epoch_seconds_to_ts(F.col("unix_ts")).alias("event_ts"))
 
 
@@ -211,3 +213,22 @@ SELECT category, CAST((pos - 1) // 5 + 1 AS BIGINT) AS pane_index, CAST(sum(piec
        max(publish_ts) AS closed_at
 FROM s GROUP BY 1, 2 HAVING count(*) = 5
 """
+
+# Each pane starts at the first sale at or after the end of the one before.
+STORE_PROFIT_DELAYED_SQL = f"""
+WITH RECURSIVE s AS MATERIALIZED (
+    SELECT store_id, 20 * floor(epoch(event_ts) / 20) AS starts, publish_ts, profit FROM (
+        SELECT v.*, (sell_price - buy_rate) * pieces AS profit FROM ({SALES_PARSE_VALIDATE_SQL}) AS v
+        WHERE valid AND location IN ('Mumbai', 'Bangalore'))),
+p AS (
+    SELECT store_id, starts, CAST(1 AS BIGINT) AS pane_index, min(publish_ts) AS opened FROM s GROUP BY ALL
+    UNION ALL
+    SELECT store_id, starts, pane_index + 1, next FROM (
+        SELECT p.store_id, p.starts, p.pane_index, min(s.publish_ts) AS next FROM p JOIN s
+        ON s.store_id = p.store_id AND s.starts = p.starts AND s.publish_ts >= p.opened + INTERVAL 10 SECOND GROUP BY ALL))
+SELECT p.store_id, to_timestamp(p.starts) AS window_start, to_timestamp(p.starts + 20) AS window_end, pane_index,
+       opened + INTERVAL 10 SECOND AS fired_at, CAST(sum(profit) AS BIGINT) AS profit, count(*) AS n_sales
+FROM p JOIN s ON s.store_id = p.store_id AND s.starts = p.starts
+             AND s.publish_ts >= opened AND s.publish_ts < opened + INTERVAL 10 SECOND
+GROUP BY ALL
+"""

@@ -59,6 +59,13 @@ MESSAGES = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+# Messages that carry their event time in an attribute.
+TILL_MESSAGES = T.StructType([
+    *MESSAGES.fields,
+    T.StructField("attributes", T.StructType([T.StructField("event_time", T.StringType()),
+                                              T.StructField("till", T.StringType())])),
+])
+
 SCHEMAS = {
     "attendance": ATTENDANCE,
     "staff_contacts": STAFF_CONTACTS,
@@ -69,6 +76,7 @@ SCHEMAS = {
     "store_sale_messages": MESSAGES,
     "battle_messages": MESSAGES,
     "relay_messages": MESSAGES,
+    "till_sale_messages": TILL_MESSAGES,
 }
 
 

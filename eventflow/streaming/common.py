@@ -37,9 +37,10 @@ BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   schema: T.StructType = MESSAGES) -> DataFrame:
     """Stream of message envelopes from Parquet files landing in ``path``."""
-    reader = spark.readStream.schema(MESSAGES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["attendance", "staff_contacts", "excluded_staff", "payroll", "card_statements", "loan_payments",
-          "store_sale_messages", "battle_messages", "relay_messages"]
+          "store_sale_messages", "battle_messages", "relay_messages", "till_sale_messages"]
 
 
 def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:

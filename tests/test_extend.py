@@ -76,7 +76,8 @@ def test_parse_records_binds_by_position(spark):
 
 def test_event_time_from_attribute(spark):
     arrival = datetime.datetime(2025, 3, 1, 0, 0, 5)
-    df = spark.createDataFrame([({"ts": "1740787200000"}, arrival), ({}, arrival), ({"ts": "2025-03-01 00:00:01"}, arrival)],
+    df = spark.createDataFrame([({"ts": "1740787200000"}, arrival), ({}, arrival), ({"ts": "2025-03-01 00:00:01"}, arrival),
+                                ({"ts": ""}, arrival), ({"ts": "1" * 14}, arrival), (None, arrival)],
                                "attrs map<string,string>, arrival timestamp")
     got = [r[0] for r in df.select(event_time_from_attribute(F.col("attrs"), "ts", F.col("arrival"))).collect()]
-    assert got == [datetime.datetime(2025, 3, 1), arrival, datetime.datetime(2025, 3, 1, 0, 0, 1)]
+    assert got == [datetime.datetime(2025, 3, 1), arrival, None, None, None, arrival]
