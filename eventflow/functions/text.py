@@ -72,6 +72,20 @@ def _escape_controls(text: Column, codes: list[int]) -> Column:
     return text
 
 
+def shortest_decimal(c: Column | str) -> Column:
+    """The shortest decimal that reads back as the same double, with a digit after the point and no exponent.
+
+    Casting to text may print a digit too many and uses exponents from ten millions on.
+    Up to 17 digits after the point are tried; smaller numbers that need more keep the
+    form of the cast.
+    """
+    value = _col(c)
+    found = F.when(F.lit(False), "")
+    for digits in range(1, 18):
+        found = found.when(F.round(value, digits) == value, F.format_string(f"%.{digits}f", value))
+    return found.otherwise(value.cast("string"))
+
+
 def format_pair(key: Column | str, value: Column | str) -> Column:
     """A (text, number) pair as Python prints the tuple, e.g. ``('Marco', 31)``."""
     return F.concat(F.lit("("), py_str_literal(key), F.lit(", "), _col(value).cast("string"), F.lit(")"))

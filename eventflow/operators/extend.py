@@ -1,22 +1,18 @@
-"""User-defined logic: scalar functions, table functions, mergeable aggregates and composite steps.
+"""User-defined logic: scalar functions, table functions and composite steps (aggregates are in ``aggregates``).
 
 Built-in column expressions are always preferred; these entry points are for
 logic that cannot be written with them. All of them move data to Python in
-Arrow batches (pandas), never row by row, and the aggregate combines
-partial results inside each task before anything is shuffled.
+Arrow batches (pandas), never row by row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Protocol
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 
 def map_values(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series], return_type: str,
@@ -40,97 +36,6 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
-#: Partial rows that a task of ``combine_per_key`` holds before it passes them on.
-HELD_PARTIALS = 100_000
-
-
-class Combiner(Protocol):
-    """A mergeable aggregate: partial accumulators per batch, merged per key, then finished.
-
-    ``add`` also takes an empty series, which gives the accumulator of no rows.
-
-    ``accumulator`` and ``result`` are DDL type strings, e.g.
-    ``"total double, n long"`` and ``"double"``.
-    """
-
-    accumulator: str
-    result: str
-
-    def add(self, values: pd.Series) -> dict: ...
-
-    def merge(self, accumulators: pd.DataFrame) -> dict: ...
-
-    def extract(self, accumulator: dict): ...
-
-
-def combine_per_key(df: DataFrame, keys: Sequence[str], value: str, combiner: Combiner,
-                    name: str = "value") -> DataFrame:
-    """Aggregate ``value`` per key with a user combiner.
-
-    Every task folds its rows into one accumulator per key (the map-side
-    combine), only those partial rows are shuffled by key, and each key's
-    partials are merged and finished. A task with more than ``HELD_PARTIALS``
-    partial rows passes them on in several parts, so its memory stays bounded.
-    Without keys the result is one row, also for an empty table.
-    """
-    keys = list(keys)
-    acc_schema = T.DataType.fromDDL(combiner.accumulator)
-    acc_names = [f.name for f in acc_schema.fields]
-    key_fields = [df.schema[k] for k in keys]
-    partial_schema = T.StructType([*key_fields, *acc_schema.fields])
-
-    def folded(rows: pd.DataFrame, columns: str | list[str], fold: Callable[..., dict]) -> pd.DataFrame:
-        if keys:
-            groups = rows.groupby(keys, dropna=False, sort=False)[columns]
-            out = [{**dict(zip(keys, k if isinstance(k, tuple) else (k,))), **fold(v)} for k, v in groups]
-        else:
-            out = [fold(rows[columns])]
-        return pd.DataFrame(out, columns=[*keys, *acc_names])
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            if batch.empty:
-                continue
-            held.append(folded(batch, value, combiner.add))
-            if sum(map(len, held)) > HELD_PARTIALS:
-                yield folded(pd.concat(held), acc_names, combiner.merge)
-                held = []
-        if held:
-            yield folded(pd.concat(held), acc_names, combiner.merge)
-
-    result_type = T.DataType.fromDDL(combiner.result)
-    final_schema = T.StructType([*key_fields, T.StructField(name, result_type)])
-
-    def finish(key: tuple, partials: pa.Table) -> pa.Table:  # Arrow keeps NaN apart from null, pandas doesn't
-        found = combiner.extract(combiner.merge(partials.select(acc_names).to_pandas()))
-        return pa.table([*(pa.array([k.as_py()], k.type) for k in key), pa.array([found], to_arrow_type(result_type))],
-                        [*keys, name])
-
-    partials = df.select(*keys, value).mapInPandas(partial, partial_schema)
-    if not keys:
-        nothing = combiner.add(pd.Series(dtype="float64"))
-        partials = partials.union(df.sparkSession.createDataFrame([tuple(nothing[n] for n in acc_names)], partial_schema))
-    return partials.groupBy(*keys).applyInArrow(finish, final_schema)
-
-
-class MeanCombiner:
-    """Arithmetic mean as a user combiner: NaN when there are no values."""
-
-    accumulator = "total double, n long"
-    result = "double"
-
-    def add(self, values: pd.Series) -> dict:
-        present = values.dropna()
-        return {"total": float(present.astype("float64").sum()), "n": int(len(present))}
-
-    def merge(self, accumulators: pd.DataFrame) -> dict:
-        return {"total": float(accumulators["total"].sum()), "n": int(accumulators["n"].sum())}
-
-    def extract(self, accumulator: dict) -> float:
-        return accumulator["total"] / accumulator["n"] if accumulator["n"] else float("nan")
-
-
 def composite(*steps: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
     """Chain reusable steps into one step, applied with ``DataFrame.transform``."""
     def run(df: DataFrame) -> DataFrame:

@@ -184,3 +184,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     """
     head = df.orderBy(*order).limit(k)
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank), *df.columns)
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group in the given order, numbered 1..k.
+
+    Spark cuts each group down to ``k`` rows in every task before the shuffle, so a
+    group with very many rows sends few of them on.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(rank, place.cast("int")).where(F.col(rank) <= k)

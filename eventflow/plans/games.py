@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, parse_payloads
+from eventflow.functions.text import shortest_decimal
 from eventflow.operators import relational as rel
 from eventflow.operators import windows as win
 from eventflow.sources import sinks
@@ -87,9 +88,48 @@ def weapon_skill_sessions(messages: DataFrame, gap_seconds: float = SKILL_SESSIO
 
 
 def weapon_skill_lines() -> Column:
-    """``GAME,PLAYER, WEAPON, AVG average battle points `` (with the trailing space)."""
-    return F.concat(F.col("game_id"), F.lit(","), F.col("player_id"), F.lit(", "), F.col("weapon"), F.lit(", "),
-                    F.col("avg_points").cast("string"), F.lit(" average battle points "))
+    """``GAME,PLAYER, WEAPON, AVG average battle points `` (with the trailing space).
+
+    The key GAME:PLAYER:WEAPON is cut at every colon, also one inside a name: the first
+    becomes a comma, the second a comma and a space, later ones a space.
+    """
+    parts = F.split(F.concat_ws(":", "game_id", "player_id", "weapon"), ":")
+    return F.concat(parts[0], F.lit(","), parts[1], F.lit(", "), F.array_join(F.slice(parts, 3, F.size(parts)), " "),
+                    F.lit(", "), shortest_decimal("avg_points"), F.lit(" average battle points "))
+
+
+def weapon_skill_report_lines(messages: DataFrame) -> DataFrame:
+    """The report line of every weapon-skill session."""
+    return weapon_skill_sessions(messages).select("game_id", "player_id", "weapon", "session_start",
+                                                  weapon_skill_lines().alias("line"))
+
+
+LEADERS = 10
+
+
+def game_leaderboard(messages: DataFrame, leaders: int = LEADERS) -> DataFrame:
+    """The players with the most points in each game; equal totals go by player id."""
+    battles = one_per_message(battle_rows(messages).select("message_id", "game_id", "player_id", "points"))
+    totals = battles.groupBy("game_id", "player_id").agg(F.sum("points").alias("points"), F.count("*").alias("n_events"))
+    top = rel.top_k_per_group(totals, ["game_id"], [F.desc("points"), F.asc("player_id")], leaders)
+    return top.select("game_id", "rank", "player_id", "points", "n_events")
+
+
+PRESENCE_SECONDS = 5
+
+
+def players_in_two_games(messages: DataFrame, seconds: int = PRESENCE_SECONDS) -> DataFrame:
+    """Players who are in several games at once, for how long, in how many, and when first.
+
+    An event puts its player into the game for ``seconds``. Events have whole seconds, so
+    games are counted per player and second; no player's events are put in order.
+    """
+    first = F.unix_seconds("event_ts")
+    present = (battle_rows(messages).where(F.col("event_ts").isNotNull())
+               .select("player_id", "game_id", F.explode(F.sequence(first, first + seconds - 1)).alias("second")).distinct())
+    crowded = present.groupBy("player_id", "second").agg(F.count("*").cast("int").alias("games")).where("games > 1")
+    return crowded.groupBy("player_id").agg(F.count("*").alias("overlap_s"), F.max("games").alias("max_games"),
+                                            F.timestamp_seconds(F.min("second")).alias("first_at"))
 
 
 def weapon_skill_report(messages: DataFrame, output: str) -> DataFrame:
@@ -164,6 +204,18 @@ def player_weapon_mean_points_query(spark: SparkSession, base_dir: str) -> DataF
     return player_weapon_mean_points(_messages(spark, base_dir))
 
 
+def weapon_skill_report_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weapon_skill_report_lines(_messages(spark, base_dir))
+
+
+def game_leaderboard_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return game_leaderboard(_messages(spark, base_dir))
+
+
+def players_in_two_games_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return players_in_two_games(_messages(spark, base_dir))
+
+
 def player_scores_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return player_scores(_messages(spark, base_dir))
 
@@ -255,3 +307,32 @@ SELECT 'player' AS scope, player_id AS key_id, pane_index, score, closed_at FROM
 UNION ALL
 SELECT 'team' AS scope, team_id AS key_id, pane_index, score, closed_at FROM ({TEAM_SCORES_SQL})
 """
+
+GAME_LEADERBOARD_SQL = f"""
+SELECT game_id, CAST(row_number() OVER (PARTITION BY game_id ORDER BY points DESC, player_id) AS INTEGER) AS rank,
+       player_id, points, n_events
+FROM (SELECT game_id, player_id, CAST(sum(points) AS BIGINT) AS points, count(*) AS n_events FROM ({_SCORED_SQL}) GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+WEAPON_SKILL_REPORT_LINES_SQL = f"""
+SELECT game_id, player_id, weapon, session_start,
+       parts[1] || ',' || parts[2] || ', ' || array_to_string(parts[3:], ' ') || ', ' || CAST(avg_points AS VARCHAR)
+       || ' average battle points ' AS line
+FROM (SELECT *, string_split(game_id || ':' || player_id || ':' || weapon, ':') AS parts FROM ({WEAPON_SKILL_SESSIONS_SQL}))
+"""
+
+# Merges the presences of a player in a game, then walks through their starts and ends.
+PLAYERS_IN_TWO_GAMES_SQL = f"""
+WITH e AS (SELECT DISTINCT player_id, game_id, CAST(epoch(event_ts) AS BIGINT) AS s FROM ({BATTLE_PARSE_VALIDATE_SQL})
+           WHERE valid AND event_ts IS NOT NULL),
+b AS (SELECT *, CASE WHEN s <= lag(s) OVER (PARTITION BY player_id, game_id ORDER BY s) + 5 THEN 0 ELSE 1 END AS new FROM e),
+g AS (SELECT *, sum(new) OVER (PARTITION BY player_id, game_id ORDER BY s) AS stay FROM b),
+stays AS (SELECT player_id, min(s) AS begins, max(s) + 5 AS ends FROM g GROUP BY player_id, game_id, stay),
+moves AS (SELECT player_id, begins AS moment, 1 AS step FROM stays UNION ALL SELECT player_id, ends, -1 FROM stays),
+steps AS (SELECT player_id, moment, sum(step) AS step FROM moves GROUP BY ALL),
+held AS (SELECT player_id, moment, sum(step) OVER w AS games, lead(moment) OVER w - moment AS lasts
+         FROM steps WINDOW w AS (PARTITION BY player_id ORDER BY moment))
+SELECT player_id, CAST(sum(lasts) AS BIGINT) AS overlap_s, CAST(max(games) AS INTEGER) AS max_games,
+       to_timestamp(min(moment)) AS first_at FROM held WHERE games > 1 GROUP BY player_id
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, parse_payloads
 from eventflow.operators import windows as win
+from eventflow.operators.aggregates import WeightedMean, aggregate_per_key
 from eventflow.sources.tables import read_table
 
 SALE_FIELDS = 8
@@ -113,6 +114,33 @@ def category_units_every_n(messages: DataFrame, n: int = UNITS_PER_PANE,
     return panes.select("category", "pane_index", F.col("pieces").cast("long").alias("pieces"), "closed_at")
 
 
+def product_mean_price(messages: DataFrame) -> DataFrame:
+    """Mean selling price per piece of each product and its number of pieces; NaN without pieces."""
+    sales = one_per_message(reported_sales(sale_rows(messages)).select("message_id", "product_id", "sell_price", "pieces"))
+    return aggregate_per_key(sales, ["product_id"], ["sell_price", "pieces"],
+                             WeightedMean("sell_price", "pieces", "mean_price", "pieces"))
+
+
+REPORT_LEVELS = ["day", "location", "store_id", "category"]
+
+
+def daily_sales_report(messages: DataFrame) -> DataFrame:
+    """Sales, pieces, revenue and profit per day, city, store and category, with subtotals and a grand total.
+
+    Sales are added up at the finest level before the subtotals are formed.
+    """
+    sales = one_per_message(reported_sales(sale_rows(messages)).select(
+        "message_id", F.to_date("event_ts").alias("day"), *REPORT_LEVELS[1:], "pieces", "sell_price", "profit"))
+    finest = sales.groupBy(*REPORT_LEVELS).agg(
+        F.count("*").alias("n_sales"), F.sum("pieces").alias("pieces"),
+        F.sum(F.col("sell_price") * F.col("pieces")).alias("revenue"), F.sum("profit").alias("profit"))
+    level = F.element_at(F.array(*map(F.lit, ["category", "store", "location", "day", "all"])),
+                         F.bit_count(F.grouping_id()) + 1)
+    return finest.rollup(*REPORT_LEVELS).agg(
+        level.alias("level"), *[F.sum(name).alias(name) for name in ("n_sales", "pieces", "revenue", "profit")]).select(
+        "level", *REPORT_LEVELS, "n_sales", "pieces", "revenue", "profit")
+
+
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "store_sale_messages")
 
@@ -125,6 +153,14 @@ def sales_profit_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_profit(_messages(spark, base_dir))
 
 
+def product_mean_price_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_mean_price(_messages(spark, base_dir))
+
+
+def daily_sales_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_sales_report(_messages(spark, base_dir))
+
+
 def store_profit_tumbling_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_profit_tumbling(_messages(spark, base_dir))
 
@@ -232,3 +268,20 @@ FROM p JOIN s ON s.store_id = p.store_id AND s.starts = p.starts
              AND s.publish_ts >= opened AND s.publish_ts < opened + INTERVAL 10 SECOND
 GROUP BY ALL
 """
+
+PRODUCT_MEAN_PRICE_SQL = f"""
+SELECT product_id, CASE WHEN sum(pieces) = 0 THEN CAST('NaN' AS DOUBLE)
+                        ELSE CAST(sum(sell_price * pieces) AS DOUBLE) / CAST(sum(pieces) AS DOUBLE) END AS mean_price,
+       CAST(sum(pieces) AS BIGINT) AS pieces
+FROM ({_REPORTED_SALES_SQL}) GROUP BY product_id
+"""
+
+DAILY_SALES_REPORT_SQL = f"""
+SELECT * FROM (
+    SELECT ['category', 'store', 'location', 'day', 'all'][bit_count(GROUPING(day, location, store_id, category)) + 1] AS level,
+           day, location, store_id, category, count(*) AS n_sales, CAST(sum(pieces) AS BIGINT) AS pieces,
+           CAST(sum(sell_price * pieces) AS BIGINT) AS revenue, CAST(sum(profit) AS BIGINT) AS profit
+    FROM (SELECT *, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM ({_REPORTED_SALES_SQL}))
+    GROUP BY ROLLUP (day, location, store_id, category))
+WHERE n_sales > 0
+"""

@@ -12,6 +12,7 @@ from compare import spark_rows
 from eventflow.functions.messages import event_time_from_attribute
 from eventflow.operators import extend as X
 from eventflow.operators import relational as rel
+from eventflow.operators.aggregates import Mean, aggregate_per_key
 from eventflow.plans import attendance as A
 from eventflow.sources.exports import parse_records
 from eventflow.sources.tables import read_table
@@ -23,17 +24,17 @@ def _same(a, b):
 
 def test_user_mean_per_key_equals_built_in(spark, sf001):
     payroll = read_table(spark, sf001, "payroll").repartition(4)
-    mine = X.combine_per_key(payroll, ["emp_id"], "salary", X.MeanCombiner(), "mean")
+    mine = aggregate_per_key(payroll, ["emp_id"], ["salary"], Mean("salary"))
     built = rel.mean_per_key(payroll, ["emp_id"], "salary", "mean", "n").select("emp_id", "mean")
     assert _same(mine, built)
 
 
 def test_user_global_mean_and_empty(spark, sf001):
     payroll = read_table(spark, sf001, "payroll")
-    mine = X.combine_per_key(payroll, [], "salary", X.MeanCombiner(), "mean").first()["mean"]
+    mine = aggregate_per_key(payroll, [], ["salary"], Mean("salary")).first()["mean"]
     built = rel.mean_global(payroll, "salary").first()["mean"]
     assert math.isclose(mine, built, rel_tol=1e-12)
-    empty = X.combine_per_key(payroll.where("false"), [], "salary", X.MeanCombiner(), "mean").collect()
+    empty = aggregate_per_key(payroll.where("false"), [], ["salary"], Mean("salary")).collect()
     assert len(empty) == 1 and math.isnan(empty[0]["mean"])
 
 
