@@ -72,6 +72,15 @@ def outline(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def full_outline(shingles: np.ndarray) -> np.ndarray:
+    """An outline with at least as many parts as shingles, which also tells large sets apart."""
+    parts = 512
+    while parts < len(shingles):
+        parts *= 2
+    odd = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def segments_needed(size: int, percent: int) -> int:
     """One more than the most shingles by which a set and a linked, larger one can differ."""
     return (100 - percent) * (size + size * 100 // percent) // (100 + percent) + 1
@@ -161,15 +170,34 @@ def _set_rows(words: int):
                 offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([set_key(s) for s in sets], pa.int64()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([full_outline(s) for s in sets], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["node", "shingles"])
+                    ["node", "size", "outline", "shingles"])
     return run
 
 
+def _room(apart: Column, percent: int) -> Column:
+    """Whether sets of ``size`` and ``size_a`` shingles can be linked if at least ``apart`` shingles tell them apart."""
+    least, most = F.least("size", "size_a"), F.greatest("size", "size_a")
+    return (100 * least >= percent * most) & ((100 + percent) * apart <= (100 - percent) * (least + most))
+
+
 def _near(percent: int) -> Column:
     """Whether the outlines of two sets (size, outline and size_a, outline_a) leave room for a link."""
     apart = sum((F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("outline_a")[i])) for i in range(8)), F.lit(0))
-    return (100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("size_a"))
+    return _room(apart, percent)
+
+
+def _near_in_full(percent: int) -> Column:
+    """The same for full outlines; the longer one is folded to the length of the other."""
+    def folded(name: str, other: str) -> Column:
+        half = (F.size(name) / 2).cast("int")
+        parts = F.zip_with(F.slice(name, 1, half), F.slice(name, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(name) > F.size(other), parts).otherwise(F.col(name))
+
+    bits = F.zip_with(folded("outline", "outline_a"), folded("outline_a", "outline"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return _room(F.aggregate(bits, F.lit(0), lambda total, n: total + n), percent)
 
 
 def _linked(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataFrame,
@@ -177,8 +205,12 @@ def _linked(spark: SparkSession, docs: DataFrame, nodes: DataFrame, pairs: DataF
     """The pairs (a, b) of set keys whose exact Jaccard similarity reaches the limit."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     owners = broadcast_if_small(stored(spark, nodes.join(wanted, "node").select("row_key"), "compared"))
-    sets = stored(spark, docs.join(owners, "row_key", "left_semi").select("text")
-                  .mapInArrow(_set_rows(words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
+    sets = stored(spark, docs.join(owners, "row_key", "left_semi").select("text").mapInArrow(
+        _set_rows(words), "node long, size long, outline array<long>, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
+    # Outlines are a hundredth of the sets' size and leave few pairs that are not linked.
+    pairs = stored(spark, pairs.join(sets.select(F.col("node").alias("b"), "size", "outline"), "b")
+                   .join(sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("outline").alias("outline_a")), "a")
+                   .where(_near_in_full(percent)).select("a", "b"), "near-pairs")
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     both = pairs.join(right, "b").join(left, "a")
