@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.components import connected_components, row_key, stored
+from eventflow.llm.components import connected_components, row_key, stored, with_plain_names
 from eventflow.llm.texts import Words, mixed, text_slices
 from eventflow.operators.relational import broadcast_if_small
 from eventflow.sources.tables import read_table
@@ -287,14 +287,19 @@ def similar_documents(spark: SparkSession, documents: DataFrame, words: int = 5,
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of linked ones, the one with the smallest doc_id; all documents without words."""
+    """One document of each group of linked ones, the one with the smallest doc_id; all documents without words.
+
+    Of rows that repeat both doc_id and text one is kept. Other columns may have any names.
+    """
     groups = similar_documents(spark, documents, words, percent)
     first = F.min(F.struct("doc_id", "row_key"))
-    kept = (groups.where("n_shingles > 0").groupBy("group_key").agg(first.alias("first")).select("first.row_key")
-            .union(groups.where("n_shingles = 0").select("row_key").distinct()))
-    return (documents.withColumn("_row_key", row_key()).join(kept.withColumnRenamed("row_key", "_row_key"), "_row_key",
-                                                             "left_semi")
-            .dropDuplicates(["_row_key"]).select(*documents.columns))
+    kept = stored(spark, groups.where("n_shingles > 0").groupBy("group_key").agg(first.alias("first")).select("first.row_key")
+                  .union(groups.where("n_shingles = 0").select("row_key").distinct()), "kept")
+    rows = with_plain_names(documents).withColumn("row_key", row_key())
+    rows = rows.join(broadcast_if_small(kept), "row_key", "left_semi")
+    if groups.count() > groups.select("row_key").distinct().count():  # whole texts are shuffled only if rows repeat
+        rows = rows.dropDuplicates(["row_key"])
+    return rows.drop("row_key").toDF(*documents.columns)
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:

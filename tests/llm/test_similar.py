@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from eventflow.llm.similar import outline, signatures, similar_documents
+from eventflow.llm.similar import outline, signatures, similar_documents, without_near_copies
 
 
 COLUMNS = ["doc_id", "n_shingles", "component_id"]
@@ -86,3 +86,11 @@ def test_empty_table_and_clashing_columns(make_documents):
     assert similar_documents(docs.sparkSession, docs).count() == 0
     docs = make_documents([(1, "a b c d e f"), (2, "a b c d e f")]).selectExpr("*", "1 as node", "2 as size", "3 as id")
     assert {tuple(r) for r in similar_documents(docs.sparkSession, docs).select(*COLUMNS).collect()} == {(1, 2, 1), (2, 2, 1)}
+
+
+def test_one_document_of_each_group_stays_with_its_own_columns(make_documents):
+    rows = [(3, "a b c d e f g"), (1, "A b c d e f g"), (1, "A b c d e f g"), (2, ""), (4, None), (5, "x y z")]
+    docs = make_documents(rows).selectExpr("*", "doc_id * 10 as row_key", "doc_id * 100 as _row_key", "'n' as node")
+    kept = without_near_copies(docs.sparkSession, docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.row_key, r._row_key) for r in kept.collect()) == [(i, 10 * i, 100 * i) for i in (1, 2, 4, 5)]
