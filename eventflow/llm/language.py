@@ -8,7 +8,6 @@ looks up every trigram of a text with numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,8 @@ from eventflow.sources.tables import read_table
 
 BUCKETS = 1 << 13
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Trigrams overlap, so a long text counts as this many independent ones in its score; the prediction uses all.
+INDEPENDENT_TRIGRAMS = 60
 _FOLD = np.arange(128, dtype=np.uint64)
 _FOLD[65:91] += 32
 _FOLD[[*range(33), *range(48, 58)]] = 32  # digits and control characters say nothing about a language
@@ -77,10 +77,9 @@ def _identified(model):
             sums = np.stack([np.add.reduceat(row[buckets], starts[:-1], dtype=np.float64) for row in table], axis=1) \
                 if langs else np.zeros((len(texts), 1))
             mean = sums / np.diff(starts)[:, None]
-            # Trigrams overlap, so a long text counts as a few dozen independent ones at most.
-            weight = np.exp((mean - mean.max(axis=1, keepdims=True)) * np.minimum(np.diff(starts), 60)[:, None])
+            weight = np.exp((mean - mean.max(axis=1, keepdims=True)) * np.minimum(np.diff(starts), INDEPENDENT_TRIGRAMS)[:, None])
             best = mean.argmax(axis=1)
-            known = [bool(langs) and bool(_LETTER.search(text.decode("utf-8", "replace"))) for text in texts]
+            known = [bool(langs) and any(map(str.isalpha, text.decode("utf-8", "replace"))) for text in texts]
             score = np.where(known, 1 / weight.sum(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"),

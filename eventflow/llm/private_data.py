@@ -54,7 +54,9 @@ def valid_ip(value: Column) -> Column:
 
 def label_before(gap: Column) -> Column:
     """The last word of the text before a match, in lower case, with the sign that ties them."""
-    return F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"([^\s]+)\s*$", 1))
+    end = F.right(gap, F.lit(60))  # nearly always holds a whole word; otherwise all of the text is searched
+    searched = F.when(end.rlike(r"\s\S+\s*$"), end).otherwise(gap)
+    return F.lower(F.regexp_extract(searched, r"(?<!\S)(\S++)\s*+$", 1))
 
 
 def spans_of(text: Column, pattern: str, kind: str, valid) -> Column:

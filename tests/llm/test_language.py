@@ -44,3 +44,10 @@ def test_nothing_labelled(spark):
     some = spark.createDataFrame([(1, "abc", None)], none.schema)
     assert identify_languages(spark, none, none).count() == 0
     assert identify_languages(spark, some, none).first().lang_pred == "und"
+
+
+def test_numbers_in_signs_are_no_letters(spark):
+    rows = spark.createDataFrame([(1, "the thing and", "en"), (2, "½ ²", None), (3, "①", None), (4, "Ⅷ_", None), (5, "1e", None)],
+                                 "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(spark, rows, rows).collect()}
+    assert got == {1: "en", 2: "und", 3: "und", 4: "und", 5: "en"}

@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from eventflow.llm.private_data import find_private_data, masked, span_list
+from eventflow.llm.private_data import find_private_data, label_before, masked, span_list
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -82,3 +82,11 @@ def test_few_known_values_lead_to_many_unseen_ones(spark, make_documents):
         "doc_id", span_list("spans").alias("spans")).collect()}
     assert [text for i, text in enumerate(texts) if not found[i]] == []
     assert {found[i] for i in range(len(texts), len(rows))} == {""}
+
+
+def test_labels_may_lie_far_before_a_match_and_be_long(spark):
+    long_label = "x" * 90 + ":"
+    gaps = ["Call my Phone: ", "phone:" + " " * 100, f"a {long_label} ", long_label, " " * 80, "", "one\ntwo"]
+    found = [r[0] for r in spark.createDataFrame([(i, g) for i, g in enumerate(gaps)], "i int, gap string").orderBy("i")
+             .select(label_before(F.col("gap"))).collect()]
+    assert found == ["phone:", "phone:", long_label, long_label, "", "", "two"]
