@@ -6,7 +6,9 @@
 
 Without ``--once`` a job runs continuously, starting a micro-batch every
 ``--every`` seconds; with ``--once`` it processes what is available and stops.
-``--drain`` writes the windows or sessions still open after a bounded input.
+``--drain`` writes the windows or sessions still open after a bounded input; for
+profit-delayed and profit-on-time it marks the end of the input, and the next run
+writes them. till-clock prepares the messages that profit-on-time reads.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from eventflow.session import JOB_CONF
-from eventflow.streaming import ingest, panes, relay, sessions, triggers, windows
+from eventflow.streaming import delayed, ingest, on_time, panes, relay, sessions, triggers, windows
 
 JOBS = {
     "sales-ingest": ("table", "quarantine"),
@@ -29,15 +31,18 @@ JOBS = {
     "category-every-n": ("sink",),
     "weapon-skill": ("sink", "lines"),
     "game-scores": ("player_sink", "team_sink"),
+    "profit-delayed": ("sink",),
+    "till-clock": ("clocked",),
+    "profit-on-time": ("clocked", "sink", "late", "quarantine"),
 }
 
 
 def start(spark: SparkSession, job: str, a: argparse.Namespace, trigger: dict):
     common = {"trigger": trigger}
     if job == "sales-ingest":
-        return [ingest.start_sales_ingest(spark, a.source, a.table, a.quarantine, a.checkpoint, **common)]
+        return ingest.start_sales_ingest(spark, a.source, a.table, a.quarantine, a.checkpoint, **common)
     if job == "battle-ingest":
-        return [ingest.start_battle_ingest(spark, a.source, a.table, a.quarantine, a.checkpoint, **common)]
+        return ingest.start_battle_ingest(spark, a.source, a.table, a.quarantine, a.checkpoint, **common)
     if job == "relay":
         return [relay.start_relay(spark, a.source, a.sink, a.checkpoint, **common)]
     if job == "profit-tumbling":
@@ -53,6 +58,12 @@ def start(spark: SparkSession, job: str, a: argparse.Namespace, trigger: dict):
         return [panes.start_category_units_every_n(spark, a.source, a.sink, a.checkpoint, **common)]
     if job == "weapon-skill":
         return [sessions.start_weapon_skill(spark, a.source, a.sink, a.lines, a.checkpoint, **common)]
+    if job == "profit-delayed":
+        return [delayed.start_store_profit_delayed(spark, a.source, a.sink, a.checkpoint, **common)]
+    if job == "till-clock":
+        return [on_time.start_clock(spark, a.source, a.clocked, a.checkpoint, **common)]
+    if job == "profit-on-time":
+        return on_time.start_tables(spark, a.clocked, a.sink, a.late, a.quarantine, a.checkpoint, **common)
     return [panes.start_game_scores(spark, a.source, a.player_sink, a.team_sink, a.checkpoint, **common)]
 
 
@@ -63,6 +74,10 @@ def drain(spark: SparkSession, job: str, a: argparse.Namespace) -> None:
         triggers.drain_profit_panes(spark, a.sink, a.checkpoint)
     elif job == "category-sessions":
         sessions.drain_category_units_session(spark, a.sink, a.checkpoint)
+    elif job == "profit-delayed":
+        delayed.end_input(spark, a.source)
+    elif job == "profit-on-time":
+        on_time.end_input(spark, a.clocked)
     elif job == "weapon-skill":
         sessions.drain_weapon_skill(spark, a.sink, a.lines, a.checkpoint)
     else:
@@ -81,7 +96,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--drain", action="store_true", help="write what is still open, then stop")
     args = parser.parse_args(argv)
     missing = [o for o in JOBS[args.job] if getattr(args, o) is None]
-    if missing or (not args.drain and not args.source):
+    reads_source = args.job != "profit-on-time" and (not args.drain or args.job == "profit-delayed")
+    if missing or (reads_source and not args.source):
         parser.error(f"{args.job} needs --source and " + ", ".join(f"--{o.replace('_', '-')}" for o in JOBS[args.job]))
     spark = SparkSession.builder.appName(f"eventflow-{args.job}").getOrCreate()
     for key, value in JOB_CONF.items():

@@ -11,50 +11,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.plans import games, retail
 from eventflow.sources.tables import MESSAGES
-from eventflow.streaming.common import (batch_writer, drop_redeliveries, message_stream,
-                                        read_batches)
+from eventflow.streaming.common import drop_redeliveries, message_stream
 
 QUARANTINE = MESSAGES
 
 
+def start_table(rows: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the rows of a stream to a Parquet table whose log commits every batch once.
+
+    A batch that is repeated after a failure is recognised as committed, so any Spark
+    reader of the table sees each row once.
+    """
+    return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start(table))
+
+
 def start_ingest(spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame],
                  typed_columns: Sequence[str], table: str, quarantine: str, checkpoint: str,
                  trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Append valid messages to ``table`` and invalid ones, raw, to ``quarantine``.
 
-    Redelivered message ids are dropped across batches, and a replayed
-    batch writes a newer attempt that readers take instead of the earlier
-    one, so a stop and restart from ``checkpoint`` neither loses nor repeats
-    a message.
+    Each table has a query of its own, which remembers the ids of its messages only.
+    Redelivered messages are dropped across batches, and a stop and restart from
+    ``checkpoint`` neither loses nor repeats a message.
     """
-    parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger)))
-    writer = batch_writer([
-        (table, lambda b: b.where(F.col("valid")).select("message_id", "publish_ts", *typed_columns)),
-        (quarantine, lambda b: b.where(~F.col("valid")).select("message_id", "publish_ts", "payload")),
-    ])
-    return (parsed.writeStream.foreachBatch(writer)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    parsed = parse(message_stream(spark, source, max_files_per_trigger))
+    valid = drop_redeliveries(parsed.where(F.col("valid")).select("message_id", "publish_ts", *typed_columns))
+    return [start_table(valid, table, f"{checkpoint}/valid", trigger),
+            start_quarantine(spark, source, parse, quarantine, f"{checkpoint}/invalid", trigger, max_files_per_trigger)]
 
 
 def start_quarantine(spark: SparkSession, source: str, parse: Callable[[DataFrame], DataFrame], quarantine: str,
                      checkpoint: str, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append invalid messages, raw and once per id, to ``quarantine`` (for jobs that keep only valid rows)."""
-    parsed = parse(drop_redeliveries(message_stream(spark, source, max_files_per_trigger)))
-    bad = parsed.where(~F.col("valid")).select("message_id", "publish_ts", "payload")
-    return (bad.writeStream.foreachBatch(batch_writer([(quarantine, lambda b: b)]))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append invalid messages, raw and once per id, to ``quarantine``."""
+    parsed = parse(message_stream(spark, source, max_files_per_trigger))
+    bad = drop_redeliveries(parsed.where(~F.col("valid")).select("message_id", "publish_ts", "payload"))
+    return start_table(bad, quarantine, checkpoint, trigger)
 
 
 def ingested(spark: SparkSession, table: str, quarantine: str, typed_schema: T.StructType) -> DataFrame:
     """Valid and quarantined messages together, as one row per message with ``valid``."""
-    valid = read_batches(spark, table, T.StructType([*MESSAGES.fields[:2], *typed_schema.fields]))
-    bad = read_batches(spark, quarantine, QUARANTINE)
+    valid = spark.read.schema(T.StructType([*MESSAGES.fields[:2], *typed_schema.fields])).parquet(table)
+    bad = spark.read.schema(QUARANTINE).parquet(quarantine)
     typed = [f.name for f in typed_schema.fields]
     return valid.select("message_id", "publish_ts", F.lit(True).alias("valid"), *typed).unionByName(
         bad.select("message_id", "publish_ts", F.lit(False).alias("valid"),
@@ -79,13 +79,13 @@ BATTLES_TYPED = T.StructType([
 
 
 def start_sales_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                       **options) -> StreamingQuery:
+                       **options) -> list[StreamingQuery]:
     return start_ingest(spark, source, retail.parse_sales, SALES_TYPED.names, table, quarantine, checkpoint,
                         **options)
 
 
 def start_battle_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                        **options) -> StreamingQuery:
+                        **options) -> list[StreamingQuery]:
     return start_ingest(spark, source, games.parse_battles, BATTLES_TYPED.names, table, quarantine, checkpoint,
                         **options)
 

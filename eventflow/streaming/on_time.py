@@ -21,6 +21,7 @@ from eventflow.operators.arrival import with_latest_before
 from eventflow.plans import retail, tills
 from eventflow.sources.tables import TILL_MESSAGES
 from eventflow.streaming.common import drop_redeliveries, message_stream, read_batch, write_batch
+from eventflow.streaming.ingest import start_table
 
 CLOCKED = T.StructType([
     T.StructField("message_id", T.LongType()), T.StructField("publish_ts", T.TimestampType()),
@@ -56,11 +57,6 @@ def start_clock(spark: SparkSession, source: str, clocked: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _table(rows: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start(sink))
-
-
 def start_tables(spark: SparkSession, clocked: str, windows: str, late: str, quarantine: str, checkpoint: str,
                  lateness_seconds: int = tills.LATENESS_SECONDS, seconds: int = retail.TUMBLING_SECONDS,
                  hold_seconds: int = 600, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -82,9 +78,9 @@ def start_tables(spark: SparkSession, clocked: str, windows: str, late: str, qua
     once = ["message_id", "publish_ts"]
     late_sales = sales.where(late_rule).dropDuplicates(once).drop("payload", "valid")
     invalid = messages.where(~F.col("valid")).dropDuplicates(once).select(*once, "payload")
-    return [_table(totals, windows, f"{checkpoint}/windows", trigger),
-            _table(late_sales, late, f"{checkpoint}/late", trigger),
-            _table(invalid, quarantine, f"{checkpoint}/quarantine", trigger)]
+    return [start_table(totals, windows, f"{checkpoint}/windows", trigger),
+            start_table(late_sales, late, f"{checkpoint}/late", trigger),
+            start_table(invalid, quarantine, f"{checkpoint}/quarantine", trigger)]
 
 
 def end_input(spark: SparkSession, clocked: str) -> None:

@@ -35,8 +35,9 @@ def test_relay_keeps_messages_of_any_age(spark, odd, tmp_path):
 
 def test_ingest_keeps_messages_of_any_age(spark, odd, tmp_path):
     source = in_files(spark, odd, "store_sale_messages", f"{tmp_path}/source")
-    run_to_end(ingest.start_sales_ingest(spark, source, f"{tmp_path}/t", f"{tmp_path}/q", f"{tmp_path}/ck",
-                                         max_files_per_trigger=1))
+    for query in ingest.start_sales_ingest(spark, source, f"{tmp_path}/t", f"{tmp_path}/q", f"{tmp_path}/ck",
+                                           max_files_per_trigger=1):
+        run_to_end(query)
     got = ingest.ingested_sales(spark, f"{tmp_path}/t", f"{tmp_path}/q")
     want = one_per_message(retail.parse_sales(read_table(spark, odd, "store_sale_messages")))
     assert got.count() == want.count()

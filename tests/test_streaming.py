@@ -82,6 +82,20 @@ def test_ingest_stream_equals_table(spark, tmp_path):
     assert got == want and len(got) == 10
 
 
+def test_repeated_ingest_batch_leaves_no_doubled_rows(spark, tmp_path):
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+    source, checkpoint = _run_in_two_parts(spark, tmp_path,
+                                           lambda s, c: ingest.start_sales_ingest(spark, s, table, quarantine, c))
+    for side in "valid", "invalid":  # as if the job had died after writing its last batch, before noting that down
+        commits = tmp_path / "checkpoint" / side / "commits"
+        last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    for query in ingest.start_sales_ingest(spark, source, table, quarantine, checkpoint):
+        run_to_end(query)
+    assert spark.read.parquet(table).count() == 9 and spark.read.parquet(quarantine).count() == 1
+
+
 def test_session_stream_drains_at_end(spark, tmp_path):
     sink = str(tmp_path / "sink")
     source, checkpoint = _run_in_two_parts(
