@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.components import row_key, stored
+from eventflow.llm.components import row_key, stored, with_plain_names
 from eventflow.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone", "id"]
@@ -167,11 +167,15 @@ def span_list(spans: str) -> Column:
 
 
 def masked(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents with every span replaced by its kind in brackets; other texts stay as they are."""
+    """The documents with every span replaced by its kind in brackets; other texts stay as they are.
+
+    Columns keep their names and values, whatever they are called.
+    """
+    rows = with_plain_names(documents)
     found = (find_private_data(spark, documents).where(F.size("spans") > 0)
              .select(F.col("row_key").alias("masked_key"), F.col("spans").alias("masked_spans")).dropDuplicates(["masked_key"]))
     names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
-    text = documents["text"]
+    text = F.col("text")
 
     def replace(state: Column, span: Column) -> Column:
         new = F.concat(state["parts"], F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]),
@@ -183,9 +187,9 @@ def masked(spark: SparkSession, documents: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     rebuilt = F.aggregate("masked_spans", start, replace, lambda state: F.concat(
         F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    joined = documents.join(found, row_key() == F.col("masked_key"), "left")
+    joined = rows.join(found, row_key() == F.col("masked_key"), "left")
     return joined.select(*(F.when(F.col("masked_spans").isNull(), text).otherwise(rebuilt).alias("text") if name == "text"
-                           else documents[name] for name in documents.columns))
+                           else name for name in rows.columns)).toDF(*documents.columns)
 
 
 def private_data_query(spark: SparkSession, folder: str) -> DataFrame:

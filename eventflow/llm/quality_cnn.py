@@ -21,7 +21,7 @@ from eventflow.llm.texts import text_slices
 from eventflow.llm.toxicity import fit_weights, labelled_sample
 from eventflow.sources.tables import read_table
 
-#: Labelled documents used at most for learning, and chunks taken from each, spread evenly.
+#: Labelled documents used at most for learning, and chunks drawn at random from each.
 LABELLED_ROWS = 3_000
 CHUNKS_OF_A_ROW = 6
 
@@ -114,22 +114,26 @@ class Network:
 
 
 def _sample_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks to learn from: all of a short text, and of a longer one a repeatable random choice among all."""
     for part, texts in text_slices(batches):
         rows = []
-        for label, text in zip(part.column("label").to_pylist(), texts):
+        for doc_id, label, text in zip(part.column("doc_id").to_pylist(), part.column("label").to_pylist(), texts):
             chunks = chunks_of(text)
-            for i in np.unique(np.linspace(0, len(chunks) - 1, CHUNKS_OF_A_ROW).astype(int)):
-                rows.append((float(label), chunks[i].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.binary())],
-                                         ["label", "chunk"])
+            random = np.random.default_rng(doc_id % (1 << 64))
+            for i in sorted(random.choice(len(chunks), min(len(chunks), CHUNKS_OF_A_ROW), replace=False).tolist()):
+                rows.append((doc_id, i, float(label), chunks[i].tobytes()))
+        yield pa.RecordBatch.from_pylist([dict(zip(_CHUNK.names, row)) for row in rows], _CHUNK)
+
+
+_CHUNK = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("label", pa.float64()), ("chunk", pa.binary())])
 
 
 def _sample_features(network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays([
-                part.column("label").cast(pa.float64()),
-                pa.array(network.value.document_features(texts).tolist())], ["label", "features"])
+                part.column("doc_id"), part.column("label").cast(pa.float64()),
+                pa.array(network.value.document_features(texts).tolist())], ["doc_id", "label", "features"])
     return run
 
 
@@ -139,15 +143,17 @@ def train_quality(spark: SparkSession, documents: DataFrame, labels: DataFrame):
     The sample is bounded, so its chunks fit the driver whatever the corpus size.
     Without labels of both kinds every text scores the same.
     """
-    sample = labelled_sample(documents, labels, "quality", LABELLED_ROWS)
-    rows = sample.mapInArrow(_sample_chunks, "label double, chunk binary").collect()
+    sample = labelled_sample(spark, documents, labels, "quality", LABELLED_ROWS)
+    rows = sample.mapInArrow(_sample_chunks, "doc_id long, place long, label double, chunk binary").collect()
+    rows.sort(key=lambda row: (row.doc_id, row.place))  # in the same order each time, so learning is repeatable
     prior = np.array([0.0, 4.0, 0.0, 0.0])
     network = Network()
     values = np.array([row.label for row in rows])
     if len(set(values.tolist())) == 2:
         network.train(np.stack([np.frombuffer(row.chunk, np.uint8) for row in rows]), values)
         rows = sample.mapInArrow(_sample_features(spark.sparkContext.broadcast(network)),
-                                 "label double, features array<double>").collect()
+                                 "doc_id long, label double, features array<double>").collect()
+        rows.sort(key=lambda row: row.doc_id)
         weights = fit_weights(np.array([row.features for row in rows]), np.array([row.label for row in rows]), prior)
     else:
         weights = np.zeros(len(prior))

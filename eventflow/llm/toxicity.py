@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.components import schema_of, with_plain_names
+from eventflow.llm.components import schema_of, stored, with_plain_names
 from eventflow.llm.texts import Words, text_slices
 from eventflow.sources.tables import read_table
 
 #: Labelled documents used at most for learning: those with the smallest hashes of their ids.
 LABELLED_ROWS = 20_000
+#: Characters of the shortest term whose misspellings are sought; shorter ones are close to too many other words.
 SHORTEST_MISSPELLED = 5
 CONTEXT_WORDS = 6
 
@@ -40,18 +41,18 @@ _QUOTE_MARKS = [mark.encode() for mark in QUOTES]
 _REPORTING = np.unique(Words([" ".join(REPORTING).encode()], "alnum").hashes)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+def labelled_sample(spark: SparkSession, documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """Texts and labels of at most ``rows`` labelled documents, chosen by a hash of their ids.
 
+    The sample is written once, so all steps of learning read it instead of the documents.
     An id that several documents share gives one row, with the last of their texts in
-    alphabetical order. Rows are sorted within their partitions, so learning is repeatable.
+    alphabetical order.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
-            .sortWithinPartitions("doc_id"))
+    return stored(spark, documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                  .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label")), "labelled-sample")
 
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:
@@ -78,56 +79,73 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
 
 
 class Lexicon:
-    """Transition table that finds terms within one byte edit (two for an accented letter swapped whole)."""
+    """Transition table over bytes that finds terms within one edit of a whole character.
+
+    A state is a node of the trie, the edits made so far and how many more bytes of a
+    replaced or added character are to be skipped.
+    """
 
     def __init__(self, terms: dict[str, float]):
         self.weights = np.array([*terms.values(), 0.0])
         children: list[dict[int, int]] = [{}]
+        next_character: dict[int, set[int]] = {}
         term_at: dict[int, int] = {}
+        long_enough = set()
         for number, term in enumerate(terms):
             node = 0
-            for byte in term.encode():
-                if byte not in children[node]:
-                    children[node][byte] = len(children)
-                    children.append({})
-                node = children[node][byte]
+            for character in term:
+                before = node
+                for byte in character.encode():
+                    if byte not in children[node]:
+                        children[node][byte] = len(children)
+                        children.append({})
+                    node = children[node][byte]
+                next_character.setdefault(before, set()).add(node)
+            next_character.setdefault(node, set())
             term_at[node] = number
+            if len(term) >= SHORTEST_MISSPELLED:
+                long_enough.add(node)
         letters = sorted({byte for edges in children for byte in edges})
-        self.classes = np.zeros(256, np.int64)
-        self.classes[letters] = np.arange(1, len(letters) + 1)
-        long_enough = {node for node, number in term_at.items()
-                       if len(list(terms)[number].encode()) >= SHORTEST_MISSPELLED}
-
-        def closed(states: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-            """Add the states reached by leaving out a letter of the term."""
-            more = {(child, 1) for node, edits in states if not edits for child in children[node].values()}
-            states = states | more
-            return frozenset(s for s in states if not s[1] or (s[0], 0) not in states)
-
-        first = closed({(0, 0)})
+        # Bytes that no term has differ only in how many more bytes their character has.
+        self.classes = _MORE_BYTES + 1
+        self.classes[letters] = np.arange(5, len(letters) + 5)
+        columns = [(None, more) for more in range(-1, 4)] + [(byte, int(_MORE_BYTES[byte])) for byte in letters]
+
+        def closed(states: set[tuple[int, int, int]]) -> frozenset[tuple[int, int, int]]:
+            """Add the states reached by leaving out a character of the term."""
+            states = states | {(after, 1, 0) for node, edits, _ in states if not edits
+                               for after in next_character.get(node, ())}
+            return frozenset(s for s in states if not s[1] or s[2] or (s[0], 0, 0) not in states)
+
+        first = closed({(0, 0, 0)})
         numbers = {frozenset(): 0, first: 1}
-        queue, table, self.found = [first], [[0] * (len(letters) + 1)], [(-1, 0)]
+        queue, table, self.found = [first], [[0] * len(columns)], [(-1, 0)]
         while queue:
             following = []
             for states in queue:
                 row = []
-                inserted = {(node, 1) for node, edits in states if not edits}
-                replaced = {(child, 1) for node, edits in states if not edits for child in children[node].values()}
-                for byte in (None, *letters):
-                    target = {(children[node][byte], edits) for node, edits in states if byte in children[node]}
-                    target = closed(target | inserted | replaced)
+                reading = [(node, edits) for node, edits, skipped in states if not skipped]
+                changed = {after for node, edits in reading if not edits and node in next_character
+                           for after in (node, *next_character[node])}
+                for byte, more in columns:
+                    target = {(children[node][byte], edits, 0) for node, edits in reading if byte in children[node]}
+                    if more < 0:
+                        target |= {(node, 1, skipped - 1) for node, _, skipped in states if skipped}
+                    else:
+                        target |= {(node, 1, more) for node in changed}
+                    target = closed(target)
                     if target not in numbers:
                         numbers[target] = len(numbers)
                         following.append(target)
                     row.append(numbers[target])
                 table.append(row)
-                ends = sorted((edits, term_at[node]) for node, edits in states
+                ends = sorted((edits, term_at[node]) for node, edits in reading
                               if node in term_at and (not edits or node in long_enough))
                 self.found.append((ends[0][1], ends[0][0]) if ends else (-1, 0))
             queue = following
         self.table = np.array(table, np.int32)
         self.found = np.array(self.found)
-        self.longest = max((len(term.encode()) for term in terms), default=0) + 1
+        self.longest = max((len(term.encode()) for term in terms), default=0) + 4
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places of matching words, their terms and whether they are misspelled."""
@@ -149,6 +167,8 @@ class Lexicon:
 
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
+#: How many bytes follow each byte in its character; -1 for those that follow.
+_MORE_BYTES = np.repeat([0, -1, 1, 2, 3], [128, 64, 32, 16, 16])
 
 
 def features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
@@ -195,8 +215,9 @@ def fit_weights(rows: np.ndarray, labels: np.ndarray, prior: np.ndarray, strengt
 def _features_of_sample(lexicon):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.float64()),
-                                              pa.array(features(texts, lexicon.value).tolist())], ["label", "evidence"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label").cast(pa.float64()),
+                                              pa.array(features(texts, lexicon.value).tolist())],
+                                             ["doc_id", "label", "evidence"])
     return run
 
 
@@ -211,10 +232,11 @@ def _scored(model):
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, labels: DataFrame):
     """Learn a lexicon and weights from labels (doc_id, toxic); returns a broadcast of bounded size."""
-    sample = labelled_sample(documents, labels, "toxic", LABELLED_ROWS)
+    sample = labelled_sample(spark, documents, labels, "toxic", LABELLED_ROWS)
     lexicon = Lexicon(learn_terms(sample))
     rows = sample.mapInArrow(_features_of_sample(spark.sparkContext.broadcast(lexicon)),
-                             "label double, evidence array<double>").collect()  # a few numbers per sampled row
+                             "doc_id long, label double, evidence array<double>").collect()  # a few numbers per sampled row
+    rows.sort(key=lambda row: row.doc_id)  # the same sums in the same order, so learning is repeatable
     evidence = np.array([row.evidence for row in rows]).reshape(-1, len(PRIOR))
     weights = fit_weights(evidence, np.array([row.label for row in rows]), PRIOR)
     return spark.sparkContext.broadcast((lexicon, weights))
@@ -227,7 +249,11 @@ def score_toxicity(documents: DataFrame, model) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """The documents whose toxicity stays below the limit, with the columns they came with."""
+    """The documents whose toxicity stays below the limit, with the columns they came with.
+
+    Null and empty texts show nothing toxic and stay; repeated rows share one fate. A long text is
+    scored whole, in a slice of its own.
+    """
     rows = with_plain_names(documents)
     scored = rows.mapInArrow(_scored(toxicity_model(spark, documents, labels)), schema_of(rows, "toxicity double"))
     return scored.where(F.col("toxicity") < limit).drop("toxicity").toDF(*documents.columns)

@@ -58,7 +58,8 @@ def test_context_finds_more_and_masking_takes_effect(spark, make_documents):
     filler = "the cat saw the dog and the sun set on the day"
     rows = [(i, f"{filler} account: {card(rng)} {filler} the {card(rng)}") for i in range(20)]
     rows += [(100, f"é account: AB-{10**7 + 1} x"), (101, f"the serial{10**8} here"), (102, filler), (103, None)]
-    docs = make_documents(rows).withColumn("spans", F.lit("own column"))
+    docs = make_documents(rows).withColumns(
+        {name: F.lit("own column") for name in ("spans", "masked_key", "masked_spans", "row_key")})
     texts = {r.doc_id: r.text for r in masked(spark, docs).collect()}
     assert masked(spark, docs).columns == docs.columns
     assert texts[0] == f"{filler} account: [CARD] {filler} the [CARD]"
