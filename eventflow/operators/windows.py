@@ -10,9 +10,8 @@ in parallel, and only a small per-bucket summary is ordered per key to stitch
 the buckets together. The result is exact for any bucket width; the width
 only trades parallelism against the size of the summary.
 
-``place_in_panes`` / ``panes_and_state`` and ``advance_sessions`` continue
-the same computations from a small per-key state, so a stream can apply
-them to one micro-batch at a time.
+``place_in_panes`` / ``panes_and_state`` continue count panes from a small
+per-key state, so a stream can apply them to one micro-batch at a time.
 """
 
 from __future__ import annotations
@@ -78,18 +77,6 @@ def sliding_window_sum(df: DataFrame, keys: Sequence[str], ts: str, seconds: int
                         unique_rows)
 
 
-def _shared(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exchange ``df`` on ``cols`` so that several consumers reuse one computation.
-
-    Two branches of a plan that read the same exchange share it; without an
-    exchange each branch recomputes everything below. The partition count
-    differs from the default one on purpose: an exchange identical to the
-    child's existing partitioning would be removed as redundant.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
-    return df.repartition(n, *cols)
-
-
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
                sums: Mapping[str, Column], count_name: str = "n_events",
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, unique_by: str | None = None) -> DataFrame:
@@ -297,51 +284,3 @@ def advance_count_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence
     """Count panes over new rows that continue earlier ones; returns (panes, new state)."""
     placed = place_in_panes(rows, state, keys, ts, tiebreak, n, value, bucket_seconds)
     return panes_and_state(placed, state, keys, ts, n, accumulate)
-
-
-def advance_sessions(rows: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, gap_seconds: float,
-                     sums: Mapping[str, Column], count_name: str,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, close_delay_seconds: float = 0,
-                     now_us: int | None = None) -> DataFrame:
-    """Gap sessions over new rows that arrive after all earlier ones, with a ``closed`` flag.
-
-    ``state`` holds the sessions still open after earlier rows (the output
-    shape of ``sessionize``: keys, ``session_start``, ``session_end``, the
-    count and the sums); at most one per key can be open, its last. The new
-    rows are sessionized with ``sessionize`` (split by time bucket), the
-    first new session of a key is merged into the key's open session when it
-    starts before that session's end, and a session is ``closed`` once
-    ``now_us`` is ``close_delay_seconds`` or more past its end (with no delay:
-    as soon as no later row can join it). ``now_us`` is the time reached, in
-    microseconds; without it, the latest new ``ts`` is computed first (one
-    small job). Sessions not closed are the next state.
-    """
-    keys = list(keys)
-    names = list(sums)
-    now = rows.agg(F.max(_micros(ts))).first()[0] if now_us is None else now_us
-    fresh = sessionize(rows, keys, ts, gap_seconds, sums, count_name, bucket_seconds)
-    if state is None:
-        combined = fresh
-    else:
-        # The fresh sessions feed two branches; one exchange on the keys serves both.
-        fresh = _shared(fresh, keys)
-        opened = state.select(*keys, "session_start", "session_end", count_name, *names)
-        first = fresh.groupBy(*keys).agg(F.min("session_start").alias("_fs"))
-        joins = opened.join(first, on=keys, how="left").withColumn(
-            "_joins", F.coalesce(F.col("_fs") < F.col("session_end"), F.lit(False)))
-        carry = joins.where("_joins").select(
-            *keys, F.col("session_start").alias("_os"), F.col(count_name).alias("_on"),
-            *[F.col(m).alias(f"_o_{m}") for m in names])
-        kept_open = joins.where(~F.col("_joins")).select(*keys, "session_start", "session_end", count_name, *names)
-        tagged = fresh.join(first, on=keys, how="left").join(carry, on=keys, how="left")
-        is_merged = (F.col("session_start") == F.col("_fs")) & F.col("_os").isNotNull()
-        merged = tagged.select(
-            *keys,
-            F.when(is_merged, F.col("_os")).otherwise(F.col("session_start")).alias("session_start"),
-            "session_end",
-            (F.col(count_name) + F.when(is_merged, F.col("_on")).otherwise(0)).alias(count_name),
-            *[(F.col(m) + F.when(is_merged, F.col(f"_o_{m}")).otherwise(0)).alias(m) for m in names])
-        combined = merged.unionByName(kept_open)
-    delay_us = int(round(close_delay_seconds * 1_000_000))
-    closed = F.lit(False) if now is None else F.unix_micros("session_end") + F.lit(delay_us) <= F.lit(now)
-    return combined.withColumn("closed", closed)

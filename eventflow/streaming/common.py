@@ -15,8 +15,8 @@ Draining: Spark's windowed aggregations in append mode emit a window only
 once it has closed and keep the still-open ones in the checkpointed state
 store. When a bounded input has been fully read, ``open_state`` reads that
 state back (Spark's state data source) so the job can write the remaining
-results once. Jobs that keep their own state table (sessions, count panes,
-trigger panes) drain from that table instead.
+results once. Jobs that keep their own state table (count panes, trigger
+panes) drain from that table instead.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def drop_redeliveries(messages: DataFrame) -> DataFrame:
     """Keep the first delivery of each message id, however late a message or its copy arrives.
 
-    No watermark is set: it would also discard first deliveries that arrive far
-    behind the newest message. The state store keeps one small row per message.
+    Without a watermark on the messages the state store keeps one small row per message for good.
+    Under one it forgets old messages, and whatever arrives behind the watermark is dropped.
     """
     return messages.dropDuplicates(["message_id", "publish_ts"])
 

@@ -1,33 +1,28 @@
 """Arrival-time sessions on streams, each written once when it has closed.
 
-Arrival time only grows along a stream, so at most the last session of a key
-can still be open. Each micro-batch is sessionized with the same bucketed
-operator as the batch jobs (``advance_sessions``), merged with the open
-sessions kept in a small state table versioned by batch id next to the
-checkpoint, and every session whose end the stream's arrival time has passed
-by a full gap is written. Every message moves that time on, also those that
-belong to no session (invalid ones, sales of other cities).
-A replayed batch reads the previous state version and writes a newer
-attempt of its own output, which readers take instead of the earlier one,
-so a restart neither loses nor repeats a session; at the end of a
-bounded input ``drain_*`` writes the sessions still open.
+Spark's session windows keep the open sessions in its state store. The watermark stays
+a gap behind the latest arrival, so a session is written when a message arrives a full
+gap past its end. Every message moves the watermark, also those that belong to no
+session (invalid ones, sales of other cities). Each task merges its own rows of a
+session before the shuffle, so a busy key sends one row per task and session. At the
+end of a bounded input ``drain_*`` writes the sessions still open.
+
+Messages must come in order of arrival: one that comes more than a gap behind the
+latest is taken for a repeated delivery.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.operators.windows import advance_sessions
 from eventflow.plans import games, retail
-from eventflow.streaming.common import (drop_redeliveries, latest_batch, message_stream, read_batch, read_batches,
-                                        write_batch)
-from eventflow.streaming.panes import read_pane_state
+from eventflow.streaming.common import batch_writer, drop_redeliveries, message_stream, read_batches
+from eventflow.streaming.windows import next_batch_id, open_aggregates
 
 CATEGORY_SESSION_RESULT = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("session_start", T.TimestampType()),
@@ -42,56 +37,38 @@ SKILL_SESSION_RESULT = T.StructType([
 ])
 
 
-def _state_schema(key_fields: Sequence[T.StructField], count_name: str, measures: Sequence[str]) -> T.StructType:
-    return T.StructType([*key_fields, T.StructField("session_start", T.TimestampType()),
-                         T.StructField("session_end", T.TimestampType()), T.StructField(count_name, T.LongType()),
-                         *[T.StructField(m, T.LongType()) for m in measures]])
+_TICK = 1e-6
 
 
-def session_batches(keys: Sequence[str], gap_seconds: float, sums: Mapping[str, Column], count_name: str,
-                    state_dir: str, state_schema: T.StructType, write_closed: Callable[[DataFrame, int], None]):
-    """A ``foreachBatch`` function that advances the sessions by one micro-batch.
+def _arrivals(spark: SparkSession, source: str, gap_seconds: float, max_files: int | None) -> DataFrame:
+    """Messages, each once, under a watermark a gap behind the latest arrival."""
+    messages = message_stream(spark, source, max_files)
+    return drop_redeliveries(messages.withWatermark("publish_ts", _interval(gap_seconds)))
 
-    Rows whose ``in_session`` is false only move the stream's arrival time on.
+
+def _interval(seconds: float) -> str:
+    return f"{round(seconds * 1_000_000)} microseconds"
+
+
+def _sessions(rows: DataFrame, keys: Sequence[str], gap_seconds: float, measures: Mapping[str, Column]) -> DataFrame:
+    """Sessions with their keys, ``session_start``, ``session_end`` and measures.
+
+    Spark joins rows exactly a gap apart, which belong to separate sessions here, so its gap is a
+    microsecond shorter.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = read_pane_state(spark, state_dir, batch_id, state_schema)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        sessions = None
-        try:
-            now_us = batch.agg(F.max(F.unix_micros("publish_ts"))).first()[0]
-            if now_us is None:
-                if state is not None:
-                    write_batch(state, state_dir, batch_id)
-                return
-            sessions = advance_sessions(batch.where("in_session"), state, keys, "publish_ts", gap_seconds, sums,
-                                        count_name, close_delay_seconds=gap_seconds, now_us=now_us)
-            sessions = sessions.persist(StorageLevel.MEMORY_AND_DISK)
-            write_closed(sessions.where(F.col("closed")).drop("closed"), batch_id)
-            write_batch(sessions.where(~F.col("closed")).select(*state_schema.names), state_dir, batch_id)
-        finally:
-            if sessions is not None:
-                sessions.unpersist()
-            batch.unpersist()
-    return run
-
-
-def _latest_state(spark: SparkSession, state_dir: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
-    latest = latest_batch(spark, state_dir)
-    if latest is None:
-        return None, 0
-    return read_batch(spark, state_dir, latest, schema), latest + 1
-
-
-def _category_rows(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    messages = drop_redeliveries(message_stream(spark, source, max_files))
-    reported = F.col("valid") & F.col("location").isin(*retail.REPORTED_CITIES)
-    return retail.parse_sales(messages).select("category", "publish_ts", "pieces",
-                                               F.coalesce(reported, F.lit(False)).alias("in_session"))
-
-
-_CATEGORY_STATE = _state_schema([T.StructField("category", T.StringType())], "n_sales", ["pieces"])
+    rows.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    return (rows.groupBy(*keys, F.session_window("publish_ts", _interval(gap_seconds - _TICK)).alias("w"))
+            .agg(*[value.alias(name) for name, value in measures.items()])
+            .select(*keys, F.col("w.start").alias("session_start"), _session_end("w.end"), *measures))
+
+
+def _session_end(window_end: str) -> Column:
+    return (F.col(window_end) + F.expr("interval 1 microsecond")).alias("session_end")
+
+
+def _open_sessions(spark: SparkSession, checkpoint: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    rows = open_aggregates(spark, checkpoint, "session", list(keys), list(measures))
+    return rows.select(*keys, F.col("_start").alias("session_start"), _session_end("_end"), *measures)
 
 
 def _category_out(sessions: DataFrame) -> DataFrame:
@@ -101,21 +78,19 @@ def _category_out(sessions: DataFrame) -> DataFrame:
 
 def start_category_units_session(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                  gap_seconds: float = retail.SESSION_GAP_SECONDS, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pieces per category in arrival-time sessions, each written once when it has closed."""
-    rows = _category_rows(spark, source, max_files_per_trigger)
-    run = session_batches(["category"], gap_seconds, {"pieces": F.col("pieces")}, "n_sales",
-                          f"{checkpoint}/session_state", _CATEGORY_STATE,
-                          lambda closed, batch_id: write_batch(_category_out(closed), sink, batch_id))
-    return (rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    sales = retail.parse_sales(_arrivals(spark, source, gap_seconds, max_files_per_trigger)).where("valid")
+    sessions = _sessions(retail.reported_sales(sales), ["category"], gap_seconds,
+                         {"pieces": F.sum("pieces"), "n_sales": F.count("*")})
+    return (sessions.writeStream.foreachBatch(batch_writer([(sink, _category_out)]))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def drain_category_units_session(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """At the end of a bounded input, write the sessions still open, once."""
-    state, next_id = _latest_state(spark, f"{checkpoint}/session_state", _CATEGORY_STATE)
-    if state is not None:
-        write_batch(_category_out(state), sink, next_id)
+    still_open = _open_sessions(spark, checkpoint, ["category"], ["pieces", "n_sales"])
+    batch_writer([(sink, _category_out)])(still_open, next_batch_id(spark, checkpoint))
 
 
 def category_sessions(spark: SparkSession, sink: str) -> DataFrame:
@@ -123,46 +98,37 @@ def category_sessions(spark: SparkSession, sink: str) -> DataFrame:
 
 
 _SKILL_KEYS = ["game_id", "player_id", "weapon"]
-_SKILL_STATE = _state_schema([T.StructField(k, T.StringType()) for k in _SKILL_KEYS], "n_events", ["_points"])
 
 
 def _skill_out(sessions: DataFrame) -> DataFrame:
     return sessions.select(*_SKILL_KEYS, "session_start", "session_end",
-                           (F.col("_points") / F.col("n_events")).alias("avg_points"),
+                           (F.col("points") / F.col("n_events")).alias("avg_points"),
                            F.col("n_events").cast("long").alias("n_events"))
 
 
-def _write_skill(sessions: DataFrame, sink: str, lines: str, batch_id: int) -> None:
-    out = _skill_out(sessions).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_batch(out, sink, batch_id)
-        write_batch(out.select(games.weapon_skill_lines().alias("line")), lines, batch_id)
-    finally:
-        out.unpersist()
+def _skill_writer(sink: str, lines: str):
+    return batch_writer([(sink, _skill_out),
+                         (lines, lambda rows: _skill_out(rows).select(games.weapon_skill_lines().alias("line")))])
 
 
 def start_weapon_skill(spark: SparkSession, source: str, sink: str, lines: str, checkpoint: str,
                        gap_seconds: float = games.SKILL_SESSION_GAP_SECONDS, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Mean battle points per (game, player, weapon) arrival-time session, written once when closed.
 
     Typed rows go to ``sink``; the formatted result lines to ``lines``.
     """
-    messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
-    scored = games.parse_battles(messages).select(*_SKILL_KEYS, "publish_ts", F.col("valid").alias("in_session"),
-                                                  games.battle_points_expr().alias("points"))
-    run = session_batches(_SKILL_KEYS, gap_seconds, {"_points": F.col("points").cast("long")}, "n_events",
-                          f"{checkpoint}/session_state", _SKILL_STATE,
-                          lambda closed, batch_id: _write_skill(closed, sink, lines, batch_id))
-    return (scored.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    battles = games.parse_battles(_arrivals(spark, source, gap_seconds, max_files_per_trigger)).where("valid")
+    scored = battles.select(*_SKILL_KEYS, "publish_ts", games.battle_points_expr().cast("long").alias("points"))
+    sessions = _sessions(scored, _SKILL_KEYS, gap_seconds, {"points": F.sum("points"), "n_events": F.count("*")})
+    return (sessions.writeStream.foreachBatch(_skill_writer(sink, lines))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def drain_weapon_skill(spark: SparkSession, sink: str, lines: str, checkpoint: str) -> None:
     """At the end of a bounded input, write the sessions still open, once."""
-    state, next_id = _latest_state(spark, f"{checkpoint}/session_state", _SKILL_STATE)
-    if state is not None:
-        _write_skill(state, sink, lines, next_id)
+    still_open = _open_sessions(spark, checkpoint, _SKILL_KEYS, ["points", "n_events"])
+    _skill_writer(sink, lines)(still_open, next_batch_id(spark, checkpoint))
 
 
 def weapon_skill_sessions(spark: SparkSession, sink: str) -> DataFrame:

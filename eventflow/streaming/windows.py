@@ -96,7 +96,7 @@ def start_store_profit_sliding(spark: SparkSession, source: str, sink: str, chec
             .option("checkpointLocation", checkpoint).trigger(**_trigger(trigger)).start())
 
 
-def _next_batch_id(spark: SparkSession, checkpoint: str) -> int:
+def next_batch_id(spark: SparkSession, checkpoint: str) -> int:
     meta = spark.read.format("state-metadata").load(checkpoint)
     return int(meta.agg(F.max("maxBatchId")).first()[0]) + 1
 
@@ -132,7 +132,7 @@ def drain_store_profit_sliding(spark: SparkSession, sink: str, checkpoint: str)
     rows = open_aggregates(spark, checkpoint, "stateStoreSave", ["store_id"], ["profit"])
     out = rows.select("store_id", F.col("_start").alias("window_start"), F.col("_end").alias("window_end"),
                       F.col("profit").cast("long").alias("profit"))
-    write_batch(out, sink, _next_batch_id(spark, checkpoint))
+    write_batch(out, sink, next_batch_id(spark, checkpoint))
 
 
 def store_profit_sliding_windows(spark: SparkSession, sink: str) -> DataFrame:
@@ -141,4 +141,4 @@ def store_profit_sliding_windows(spark: SparkSession, sink: str) -> DataFrame:
 
 __all__ = ["start_store_profit_tumbling", "start_store_profit_tumbling_job", "store_profit_windows",
            "start_store_profit_sliding", "drain_store_profit_sliding", "store_profit_sliding_windows",
-           "open_aggregates"]
+           "next_batch_id", "open_aggregates"]

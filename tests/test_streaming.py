@@ -193,32 +193,22 @@ def test_replayed_batch_does_not_repeat_panes(spark, tmp_path):
     assert got == [(1, 6), (2, 15)]
 
 
-def test_sessions_continue_across_batches(spark):
-    from eventflow.operators.windows import advance_sessions
-    schema = "k string, publish_ts timestamp, v long"
-
-    def batch(seconds):
-        # Made-up arrivals for the test.
-        return spark.createDataFrame([("c", T0 + datetime.timedelta(seconds=s), 1) for s in seconds], schema)
-
-    def secs(r):
-        return ((r.session_start - T0.replace(tzinfo=None)).total_seconds(),
-                (r.session_end - T0.replace(tzinfo=None)).total_seconds(), r.n)
-
-    def step(seconds, state):
-        out = advance_sessions(batch(seconds), state, ["k"], "publish_ts", 25, {"v": F.col("v")}, "n")
-        return out.where("closed").drop("closed"), out.where("not closed").drop("closed")
-
-    closed, state = step([0, 10], None)
-    assert closed.count() == 0 and [secs(r) for r in state.collect()] == [(0, 35, 2)]
-    # 34 joins the open session; 59 is exactly one gap after 34, so it starts a new one.
-    closed, state = step([34, 59], state)
-    assert [secs(r) for r in closed.collect()] == [(0, 59, 3)]
-    assert [secs(r) for r in state.collect()] == [(59, 84, 1)]
-    # 84 is exactly one gap after 59: the open session closes unchanged.
-    closed, state = step([84, 200], state)
-    assert sorted(secs(r) for r in closed.collect()) == [(59, 84, 1), (84, 109, 1)]
-    assert [secs(r) for r in state.collect()] == [(200, 225, 1)]
+def test_sessions_continue_across_batches(spark, tmp_path):
+    # Made-up sales, a file and batch for each list; sales exactly one gap (25 s) apart start a new session.
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
+    seconds = iter([[0, 10], [34, 59], [84, 200]])
+    for batch, closed in zip(seconds, ([], [], [(0, 59, 3), (59, 84, 1), (84, 109, 1)])):
+        _sales_files(spark, source, [[(s, s, _sale("Toys", 1, s)) for s in batch]])
+        run_to_end(sessions.start_category_units_session(spark, source, sink, checkpoint))
+        assert _spans(spark, sink) == closed
+    sessions.drain_category_units_session(spark, sink, checkpoint)
+    assert _spans(spark, sink) == [*closed, (200, 225, 1)]
+
+
+def _spans(spark, sink):
+    second = lambda t: int((t - T0.replace(tzinfo=None)).total_seconds())
+    return sorted((second(r.session_start), second(r.session_end), r.n_sales)
+                  for r in sessions.category_sessions(spark, sink).collect())
 
 
 def test_early_on_time_and_late_panes(spark):
