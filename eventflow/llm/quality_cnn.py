@@ -21,7 +21,7 @@ from eventflow.llm.texts import text_slices
 from eventflow.llm.toxicity import fit_weights, labelled_sample
 from eventflow.sources.tables import read_table
 
-#: Labelled documents used at most for learning, and chunks drawn at random from each.
+#: Labelled documents used at most for learning, and equal parts of each that give one random chunk.
 LABELLED_ROWS = 3_000
 CHUNKS_OF_A_ROW = 6
 
@@ -114,13 +114,14 @@ class Network:
 
 
 def _sample_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks to learn from: all of a short text, and of a longer one a repeatable random choice among all."""
+    """Chunks to learn from: all of a short text, and one at random from each equal part of a longer one."""
     for part, texts in text_slices(batches):
         rows = []
         for doc_id, label, text in zip(part.column("doc_id").to_pylist(), part.column("label").to_pylist(), texts):
             chunks = chunks_of(text)
             random = np.random.default_rng(doc_id % (1 << 64))
-            for i in sorted(random.choice(len(chunks), min(len(chunks), CHUNKS_OF_A_ROW), replace=False).tolist()):
+            parts = min(len(chunks), CHUNKS_OF_A_ROW)
+            for i in np.unique(((np.arange(parts) + random.random(parts)) * len(chunks) / parts).astype(int)).tolist():
                 rows.append((doc_id, i, float(label), chunks[i].tobytes()))
         yield pa.RecordBatch.from_pylist([dict(zip(_CHUNK.names, row)) for row in rows], _CHUNK)
 
