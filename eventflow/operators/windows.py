@@ -9,9 +9,6 @@ both are computed in time buckets: every (key, bucket) is ordered on its own,
 in parallel, and only a small per-bucket summary is ordered per key to stitch
 the buckets together. The result is exact for any bucket width; the width
 only trades parallelism against the size of the summary.
-
-``place_in_panes`` / ``panes_and_state`` continue count panes from a small
-per-key state, so a stream can apply them to one micro-batch at a time.
 """
 
 from __future__ import annotations
@@ -21,10 +18,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.relational import broadcast_if_small
-
-# Largest per-key state (rows) broadcast to the tasks numbering a micro-batch.
-STATE_BROADCAST_ROWS = 2_000_000
 # Default width of the time buckets used to split hot keys (seconds). A
 # (key, bucket) is ordered in one task, so the width should keep the busiest
 # key's rows per bucket within what a task sorts comfortably (tens of millions);
@@ -204,83 +197,3 @@ def count_panes_accumulating(df: DataFrame, keys: Sequence[str], ts: str, tiebre
     return (numbered.where(F.col("pos") % F.lit(n) == 0)
             .select(*keys, (F.col("pos") / F.lit(n)).cast("long").alias("pane_index"),
                     *totals.keys(), F.col(ts).alias("closed_at")))
-
-
-def place_in_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, tiebreak: str,
-                   n: int, value: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Number new rows on from a pane state: each row gets its ``pane_index`` and whether it closes it.
-
-    ``state`` has one row per key: ``panes`` emitted so far, ``pending``
-    rows since the last pane and ``carried``, the pending rows' sum
-    (discarding) or the total so far (accumulating). New rows come after all
-    earlier ones and are ordered by (ts, tiebreak) among themselves.
-    Numbering is split by time bucket as in ``number_in_order``, so a busy
-    key is spread over many tasks.
-    """
-    keys = list(keys)
-    numbered = number_in_order(rows.select(*keys, ts, tiebreak, value.cast("long").alias("_v")), keys, ts,
-                               tiebreak, running={"_run": F.col("_v")}, bucket_seconds=bucket_seconds)
-    # The state has one row per key. Joining it on the key alone would send a
-    # busy key's rows to one task, so it is broadcast when its checked size
-    # allows; beyond that the join is left to adaptive skew handling.
-    before = broadcast_if_small(pane_state_or_empty(rows, state, keys), STATE_BROADCAST_ROWS)
-    placed = (numbered.join(before, on=keys, how="left")
-              .fillna(0, subset=["panes", "pending", "carried"]))
-    g = F.col("pending") + F.col("pos")
-    return (placed.withColumn("pane_index", F.col("panes") + F.floor((g - 1) / F.lit(n)).cast("long") + 1)
-            .withColumn("_closes", (g % F.lit(n)) == 0))
-
-
-def pane_state_or_empty(rows: DataFrame, state: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    if state is None:
-        schema = rows.select(*keys).schema.add("panes", "long").add("pending", "long").add("carried", "long")
-        return rows.sparkSession.createDataFrame([], schema)
-    return state.select(*keys, "panes", "pending", "carried")
-
-
-def panes_and_state(placed: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, n: int,
-                    accumulate: bool) -> tuple[DataFrame, DataFrame]:
-    """From placed rows, the panes they close and the state after them.
-
-    Panes: the keys, ``pane_index``, ``total`` (the pane's sum when
-    discarding, the running total when accumulating) and ``closed_at``. Keys
-    without new rows keep their state.
-    """
-    keys = list(keys)
-    before = pane_state_or_empty(placed, state, keys)
-    first_pane = F.col("pane_index") == F.col("panes") + 1
-    grouped = None
-    if accumulate:
-        panes = (placed.where("_closes")
-                 .select(*keys, "pane_index", (F.col("carried") + F.col("_run")).alias("total"),
-                         F.col(ts).alias("closed_at")))
-    else:
-        # panes and carried are constant per key, so grouping by them adds no split.
-        grouped = (placed.groupBy(*keys, "pane_index", "panes", "carried")
-                   .agg(F.sum("_v").alias("_sum"), F.max(F.col("_closes").cast("int")).alias("_closed"),
-                        F.max_by(F.col(ts), F.col("pos")).alias("closed_at")))
-        grouped = grouped.withColumn("total", F.col("_sum") + F.when(first_pane, F.col("carried")).otherwise(0))
-        panes = grouped.where(F.col("_closed") == 1).select(*keys, "pane_index", "total", "closed_at")
-
-    per_key = placed.groupBy(*keys, "panes", "pending", "carried").agg(
-        F.count(F.lit(1)).alias("_m"), F.sum("_v").alias("_s"))
-    seen = F.col("pending") + F.col("_m")
-    if accumulate:
-        carried = F.col("carried") + F.col("_s")
-        merged = per_key
-    else:
-        open_sum = grouped.where(F.col("_closed") == 0).select(*keys, F.col("total").alias("_open"))
-        merged = per_key.join(open_sum, on=keys, how="left")
-        carried = F.coalesce(F.col("_open"), F.lit(0))
-    updated = merged.select(*keys, (F.col("panes") + F.floor(seen / F.lit(n))).cast("long").alias("panes"),
-                            (seen % F.lit(n)).cast("long").alias("pending"), carried.cast("long").alias("carried"))
-    untouched = before.join(per_key.select(*keys), on=keys, how="left_anti")
-    return panes, untouched.unionByName(updated)
-
-
-def advance_count_panes(rows: DataFrame, state: DataFrame | None, keys: Sequence[str], ts: str, tiebreak: str,
-                        n: int, value: Column, accumulate: bool,
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Count panes over new rows that continue earlier ones; returns (panes, new state)."""
-    placed = place_in_panes(rows, state, keys, ts, tiebreak, n, value, bucket_seconds)
-    return panes_and_state(placed, state, keys, ts, n, accumulate)

@@ -15,8 +15,7 @@ Draining: Spark's windowed aggregations in append mode emit a window only
 once it has closed and keep the still-open ones in the checkpointed state
 store. When a bounded input has been fully read, ``open_state`` reads that
 state back (Spark's state data source) so the job can write the remaining
-results once. Jobs that keep their own state table (count panes, trigger
-panes) drain from that table instead.
+results once.
 """
 
 from __future__ import annotations

@@ -1,32 +1,28 @@
 """Count-triggered panes on streams: emit a result every ``n`` rows of a key.
 
-Spark has no data-driven trigger, so each micro-batch is numbered with the
-same skew-safe operator as the batch jobs (``advance_count_panes``), continuing
-from a small per-key state table: panes emitted so far, rows pending since
-the last pane and the pending sum or running total. The state is written
-next to the checkpoint, one version per batch id, and a batch replayed after
-a failure reads the previous version and writes a newer attempt of its own,
-which readers take instead of the earlier one, so a restart neither loses
-nor repeats a pane. Rows pending at a batch end or a stop
-belong to the next pane. Everything runs as DataFrame operations; a busy key
-is spread over time buckets instead of landing in one task.
+Spark's state store keeps three numbers for each key: panes emitted so far, rows
+pending since the last pane, and the pending sum (or the running total). Rows pending
+at a batch end or a stop belong to the next pane.
+
+Panes depend on the order of a key's rows, so a task holds the new rows of one key,
+24 bytes each, while it orders them. ``max_files_per_trigger`` bounds what a
+micro-batch brings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventflow.operators.windows import panes_and_state, place_in_panes
 from eventflow.plans import games, retail
-from eventflow.streaming.common import (BATCH_COLUMN, drop_redeliveries, message_stream,
-                                        read_batch, read_batches, read_batches_with_id, write_batch)
+from eventflow.streaming.common import batch_writer, drop_redeliveries, message_stream, read_batches
 
 DISCARDING_RESULT = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("pane_index", T.LongType()),
@@ -37,72 +33,63 @@ SCORES_RESULT = T.StructType([
     T.StructField("pane_index", T.LongType()), T.StructField("score", T.LongType()),
     T.StructField("closed_at", T.TimestampType()),
 ])
+STATE = "panes long, pending long, carried long"
+
 
+def advance_count_panes(before: tuple[int, int, int], values: np.ndarray, n: int,
+                        accumulate: bool) -> tuple[np.ndarray, np.ndarray, tuple[int, int, int]]:
+    """Continue a key's panes with new rows, in order.
 
-def read_pane_state(spark: SparkSession, state_dir: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
-    """The state left by the batch before ``batch_id`` (None before the first batch)."""
-    if batch_id == 0:
-        return None
-    try:
-        return read_batch(spark, state_dir, batch_id - 1, schema)
-    except AnalysisException:
-        earlier = read_batches_with_id(spark, state_dir, schema).where(F.col(BATCH_COLUMN) < batch_id)
-        latest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
-        return None if latest is None else earlier.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+    ``before`` holds the panes emitted so far, the rows pending and their sum, or with
+    ``accumulate`` the total of all rows so far. Returns the positions of the rows that
+    close a pane, the panes' totals and the state after the rows.
+    """
+    panes, pending, carried = before
+    closing = np.arange(n - pending - 1, len(values), n)
+    running = carried + np.cumsum(values, dtype=np.int64)
+    totals = running[closing]
+    carried = int(running[-1]) if len(values) else carried
+    if not accumulate and len(closing):
+        carried -= int(totals[-1])
+        totals = np.diff(totals, prepend=0)
+    return closing, totals, (panes + len(closing), (pending + len(values)) % n, carried)
 
 
-def pane_batches(keys: Sequence[str], n: int, value: str | None, accumulate: bool, state_dir: str,
-                 state_schema: T.StructType, write_panes: Callable[[DataFrame, int], None]):
-    """A ``foreachBatch`` function that advances the panes by one micro-batch.
+def count_panes(rows: DataFrame, keys: Sequence[str], n: int, accumulate: bool = False) -> DataFrame:
+    """Panes of every ``n`` rows of a key on a stream of keys, ``publish_ts``, ``message_id`` and ``value``.
 
-    The micro-batch and its placed rows are kept (memory, then disk) while
-    the panes and the new state are written from them, so the stream's
-    source and de-duplication run once per batch. An empty batch carries the
-    state forward.
+    Returns the keys, pane_index, total and closed_at (arrival of the pane's last row).
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = read_pane_state(spark, state_dir, batch_id, state_schema)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        placed = None
-        try:
-            if batch.isEmpty():
-                if state is not None:
-                    write_batch(state, state_dir, batch_id)
-                return
-            amount = F.col(value) if value else F.lit(1)
-            placed = place_in_panes(batch, state, keys, "publish_ts", "message_id", n, amount)
-            placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
-            panes, new_state = panes_and_state(placed, state, keys, "publish_ts", n, accumulate)
-            write_panes(panes, batch_id)
-            write_batch(new_state, state_dir, batch_id)
-        finally:
-            if placed is not None:
-                placed.unpersist()
-            batch.unpersist()
-    return run
-
-
-def _state_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType([*key_fields, T.StructField("panes", T.LongType()), T.StructField("pending", T.LongType()),
-                         T.StructField("carried", T.LongType())])
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat([batch[["arrived", "message_id", "value"]] for batch in batches])
+        new = new.sort_values(["arrived", "message_id"])
+        before = state.get if state.exists else (0, 0, 0)
+        closing, totals, after = advance_count_panes(before, new["value"].to_numpy(), n, accumulate)
+        state.update(after)
+        if len(closing):
+            found = pd.DataFrame({"pane_index": np.arange(before[0], after[0]) + 1, "total": totals,
+                                  "closed": new["arrived"].to_numpy()[closing]})
+            for place, (name, value) in enumerate(zip(keys, key)):
+                found.insert(place, name, value)
+            yield found
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema)
+    panes = (rows.select(*keys, F.unix_micros("publish_ts").alias("arrived"), "message_id", F.col("value").cast("long"))
+             .groupBy(*keys).applyInPandasWithState(run, f"{fields}, pane_index long, total long, closed long", STATE,
+                                                    "append", GroupStateTimeout.NoTimeout))
+    return panes.withColumn("closed_at", F.timestamp_micros("closed")).drop("closed")
 
 
 def start_category_units_every_n(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                  n: int = retail.UNITS_PER_PANE, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pieces of every complete run of ``n`` sales per category, emitted as soon as the run completes."""
     messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
-    rows = sales.select("category", "publish_ts", "message_id", "pieces")
-
-    def write(panes: DataFrame, batch_id: int) -> None:
-        write_batch(panes.select("category", "pane_index", F.col("total").alias("pieces"), "closed_at"),
-                    sink, batch_id)
-
-    run = pane_batches(["category"], n, "pieces", False, f"{checkpoint}/pane_state",
-                       _state_schema([T.StructField("category", T.StringType())]), write)
-    return (rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    panes = count_panes(sales.withColumn("value", F.col("pieces")), ["category"], n)
+    writer = batch_writer([(sink, lambda rows: rows.select("category", "pane_index", F.col("total").alias("pieces"),
+                                                           "closed_at"))])
+    return (panes.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -112,34 +99,26 @@ def category_panes(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_game_scores(spark: SparkSession, source: str, player_sink: str, team_sink: str, checkpoint: str,
                       n: int = games.EVENTS_PER_PANE, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running player and team event counts every ``n`` events, from one read of the stream.
 
-    Each event is expanded into a player key and a team key, counted in one
-    pass, and each batch's panes are routed to the player sink or the team
-    sink.
+    Each event counts for a player and for a team; panes go to the player sink or the
+    team sink.
     """
     messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     battles = games.parse_battles(messages).where(F.col("valid"))
     scoped = battles.select(
         F.explode(F.array(F.struct(F.lit("player").alias("scope"), F.col("player_id").alias("key_id")),
                           F.struct(F.lit("team").alias("scope"), F.col("team_id").alias("key_id")))).alias("k"),
-        "publish_ts", "message_id").select("k.scope", "k.key_id", "publish_ts", "message_id")
-
-    def write(panes: DataFrame, batch_id: int) -> None:
-        out = panes.select("scope", "key_id", "pane_index", F.col("total").alias("score"), "closed_at")
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(out.where(F.col("scope") == "player"), player_sink, batch_id)
-            write_batch(out.where(F.col("scope") == "team"), team_sink, batch_id)
-        finally:
-            out.unpersist()
-
-    run = pane_batches(["scope", "key_id"], n, None, True, f"{checkpoint}/pane_state",
-                       _state_schema([T.StructField("scope", T.StringType()),
-                                      T.StructField("key_id", T.StringType())]), write)
-    return (scoped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+        "publish_ts", "message_id", F.lit(1).alias("value")).select("k.*", "publish_ts", "message_id", "value")
+    panes = count_panes(scoped, ["scope", "key_id"], n, accumulate=True)
+
+    def of(scope: str):
+        return lambda rows: rows.where(F.col("scope") == scope).select(
+            "scope", "key_id", "pane_index", F.col("total").alias("score"), "closed_at")
+
+    return (panes.writeStream.foreachBatch(batch_writer([(player_sink, of("player")), (team_sink, of("team"))]))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def game_score_panes(spark: SparkSession, player_sink: str, team_sink: str) -> DataFrame:

@@ -2,40 +2,38 @@
 
 For every (store, window) the job emits deltas of the window's profit:
 
-* EARLY: ``early_seconds`` of stream time after the first row still pending
-  for the window, before the watermark reaches the window end;
+* EARLY: with the first sale that arrives ``early_seconds`` or more after the first
+  one still pending, before the watermark reaches the window end;
 * ON_TIME: once, when the watermark passes the window end, with everything
   pending (0 when nothing is);
-* LATE: after the on-time pane, whenever ``late_rows`` late rows are pending,
-  and a last time for fewer ones once the allowed lateness has passed.
-
-Stream time is the arrival time of the messages (``publish_ts``), so a
-replay fires the same panes. The watermark is the largest event time seen so
-far minus ``watermark_delay_seconds``. Rows whose window ended more than
-``allowed_lateness_seconds`` before the watermark are dropped, and a
-window's state is removed once the watermark passes its end plus the
-allowed lateness. The panes of a window add up to its total over the rows
-that were not dropped; ``drain_profit_panes`` writes what is still pending at
-the end of a bounded input.
-
-Each micro-batch is aggregated per (store, window) before it meets the
-state, so a busy store is spread over its windows. The state is a table
-versioned by batch id next to the checkpoint; a replayed batch reads the
-previous version and writes a newer attempt of its own output.
+* LATE: after the on-time pane, for every ``late_rows`` late sales, and a last
+  time for fewer ones once the allowed lateness has passed.
+
+The watermark is the latest event time less ``watermark_delay_seconds``. Spark itself is
+given one that lags behind it by a window and the allowed lateness, because it drops
+whatever is behind its own. Its timeouts end the windows and its state store keeps what
+is pending. Sales of windows whose allowed lateness has passed are dropped. The panes of a window add up to its total over the other sales;
+``drain_profit_panes`` writes what is still pending at the end of a bounded input.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventflow.plans import retail
-from eventflow.streaming.common import (BATCH_COLUMN, drop_redeliveries, message_stream,
-                                        read_batches, read_batches_with_id, write_batch)
-from eventflow.streaming.panes import read_pane_state
+from eventflow.streaming.common import (batch_writer, drop_redeliveries, message_stream, open_state, read_batches,
+                                        write_batch)
+from eventflow.streaming.panes import advance_count_panes
+from eventflow.streaming.windows import next_batch_id
 
 EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
 
@@ -44,119 +42,106 @@ PANES = T.StructType([
     T.StructField("window_end", T.TimestampType()), T.StructField("pane_index", T.LongType()),
     T.StructField("timing", T.StringType()), T.StructField("profit", T.LongType()),
 ])
-
-STATE = T.StructType([
-    T.StructField("store_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()), T.StructField("panes", T.LongType()),
-    T.StructField("on_time_fired", T.BooleanType()), T.StructField("pending_sum", T.LongType()),
-    T.StructField("pending_rows", T.LongType()), T.StructField("first_pending_us", T.LongType()),
-    T.StructField("watermark_us", T.LongType()),
-])
-
-KEYS = ["store_id", "window_start"]
-
-
-def advance_profit_panes(rows: DataFrame, state: DataFrame | None, seconds: int, early_seconds: float,
-                         late_rows: int, watermark_delay_seconds: float,
-                         allowed_lateness_seconds: float) -> tuple[DataFrame, DataFrame]:
-    """One micro-batch of early/on-time/late panes; returns (panes, new state)."""
-    spark = rows.sparkSession
-    window = F.window("event_ts", f"{int(seconds)} seconds")
-    per_window = (rows.groupBy("store_id", window.alias("w"))
-                  .agg(F.sum("profit").alias("_sum"), F.count(F.lit(1)).alias("_n"),
-                       F.min(F.unix_micros("publish_ts")).alias("_first"))
-                  .select("store_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "_sum", "_n", "_first"))
-    clock = rows.agg(F.max(F.unix_micros("publish_ts")), F.max(F.unix_micros("event_ts"))).first()
-    now_us, max_event_us = clock[0], clock[1]
-    old = state if state is not None else spark.createDataFrame([], STATE)
-    previous_wm = old.agg(F.max("watermark_us")).first()[0]
-    candidate = None if max_event_us is None else max_event_us - int(watermark_delay_seconds * 1_000_000)
-    watermark_us = max(v for v in (previous_wm, candidate, -(2 ** 62)) if v is not None)
-    lateness_us = int(allowed_lateness_seconds * 1_000_000)
-
-    # Rows of windows already past the allowed lateness are dropped (judged by the watermark before this batch).
-    base_wm = previous_wm if previous_wm is not None else -(2 ** 62)
-    per_window = per_window.where(F.unix_micros("window_end") + F.lit(lateness_us) > F.lit(base_wm))
-
-    merged = old.join(per_window, on=[*KEYS], how="full_outer").select(
-        *KEYS,
-        F.coalesce(old["window_end"], per_window["window_end"]).alias("window_end"),
-        F.coalesce("panes", F.lit(0)).cast("long").alias("panes"),
-        F.coalesce("on_time_fired", F.lit(False)).alias("on_time_fired"),
-        (F.coalesce("pending_sum", F.lit(0)) + F.coalesce("_sum", F.lit(0))).cast("long").alias("pending_sum"),
-        (F.coalesce("pending_rows", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("long").alias("pending_rows"),
-        F.coalesce("first_pending_us", "_first").alias("first_pending_us"))
-
-    end_us = F.unix_micros("window_end")
-    pending = F.col("pending_rows") > 0
-    on_time = ~F.col("on_time_fired") & (F.lit(watermark_us) >= end_us)
-    early = (pending & ~F.col("on_time_fired") & ~on_time
-             & F.lit(now_us is not None)
-             & (F.lit(now_us if now_us is not None else 0) >= F.col("first_pending_us") + int(early_seconds * 1e6)))
-    over = F.lit(watermark_us) >= end_us + F.lit(lateness_us)
-    late = pending & F.col("on_time_fired") & ((F.col("pending_rows") >= late_rows) | over)
-    timing = F.when(on_time, F.lit(ON_TIME)).when(early, F.lit(EARLY)).when(late, F.lit(LATE))
-    judged = merged.withColumn("_timing", timing)
-
-    panes = judged.where(F.col("_timing").isNotNull()).select(
-        *KEYS[:1], "window_start", "window_end", (F.col("panes") + 1).alias("pane_index"),
-        F.col("_timing").alias("timing"), F.col("pending_sum").alias("profit"))
-
-    fired = F.col("_timing").isNotNull()
-    new_state = judged.select(
-        *KEYS, "window_end",
-        (F.col("panes") + fired.cast("long")).alias("panes"),
-        (F.col("on_time_fired") | (F.col("_timing") == ON_TIME)).alias("on_time_fired"),
-        F.when(fired, F.lit(0)).otherwise(F.col("pending_sum")).cast("long").alias("pending_sum"),
-        F.when(fired, F.lit(0)).otherwise(F.col("pending_rows")).cast("long").alias("pending_rows"),
-        F.when(fired, F.lit(None).cast("long")).otherwise(F.col("first_pending_us")).alias("first_pending_us"),
-        F.lit(watermark_us).cast("long").alias("watermark_us"))
-    return panes, new_state.where(~over)
+STATE = "panes long, closed boolean, pending long, profit long, first long"
+
+
+class Pending(NamedTuple):
+    """A window's panes so far, whether its on-time pane is out, and the sales since the last pane."""
+
+    panes: int = 0
+    closed: bool = False
+    pending: int = 0
+    profit: int = 0
+    first: int = 0  # arrival of the first pending sale
+
+
+def early_panes(before: Pending, arrived: np.ndarray, profit: np.ndarray, wait: int) -> tuple[list[int], Pending]:
+    """Profits of the early panes that new sales, in order of arrival, complete; and what is pending after them."""
+    panes, closed, pending, carried, first = before
+    totals, begin = [], 0
+    while begin < len(arrived):
+        first = first if pending else int(arrived[begin])
+        end = begin + int(np.searchsorted(arrived[begin:], first + wait)) + 1
+        carried += int(profit[begin:end].sum())
+        pending += min(end, len(arrived)) - begin
+        if end <= len(arrived):
+            totals.append(carried)
+            pending = carried = 0
+        begin = end
+    return totals, Pending(panes + len(totals), closed, pending, carried, first)
+
+
+def _panes(seconds: int, early: int, late_rows: int, lateness_ms: int):
+    lag = lateness_ms + 1000 * seconds
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        end = 1000 * (int(key[1]) + seconds)
+        clock = state.getCurrentWatermarkMs() and state.getCurrentWatermarkMs() + lag
+        now = Pending(*state.get) if state.exists else Pending()
+        written = []
+        if clock >= end and not now.closed and state.exists:
+            written.append((now.panes + 1, ON_TIME, now.profit))
+            now = Pending(now.panes + 1, True)
+        if not state.hasTimedOut and clock < end + lateness_ms:
+            new = pd.concat([batch[["arrived", "profit"]] for batch in batches]).sort_values("arrived")
+            arrived, profit = new["arrived"].to_numpy(), new["profit"].to_numpy()
+            if clock < end:
+                totals, after = early_panes(now, arrived, profit, early)
+                timing = EARLY
+            else:  # a window first heard of after its end has no on-time pane
+                _, totals, (panes, pending, carried) = advance_count_panes((now.panes, now.pending, now.profit), profit,
+                                                                           late_rows, accumulate=False)
+                timing, after = LATE, Pending(panes, True, pending, carried)
+            written += [(now.panes + i, timing, int(total)) for i, total in enumerate(totals, 1)]
+            now = after
+        if clock >= end + lateness_ms:
+            if now.pending:
+                written.append((now.panes + 1, LATE, now.profit))
+            if state.exists:
+                state.remove()
+        else:
+            state.update(tuple(now))
+            # A timeout comes once the watermark is past its time, a window ends when it is reached.
+            state.setTimeoutTimestamp((end + lateness_ms if now.closed else end) - lag - 1)
+        if written:
+            yield pd.DataFrame([(*key, *pane) for pane in written],
+                               columns=["store_id", "starts", "pane_index", "timing", "profit"])
+    return run
+
+
+def _result(panes: DataFrame, seconds: int) -> DataFrame:
+    return panes.select("store_id", F.timestamp_seconds("starts").alias("window_start"),
+                        F.timestamp_seconds(F.col("starts") + seconds).alias("window_end"), "pane_index", "timing", "profit")
 
 
 def start_store_profit_panes(spark: SparkSession, source: str, sink: str, checkpoint: str,
                              seconds: int = retail.TUMBLING_SECONDS, early_seconds: float = 5,
                              late_rows: int = 5, watermark_delay_seconds: float = 0,
                              allowed_lateness_seconds: float = 3600, trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Profit panes per store and tumbling window, fired early, on time and late (discarding)."""
     messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
-    rows = sales.select("store_id", "event_ts", "publish_ts", "profit")
-    state_dir = f"{checkpoint}/pane_state"
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        state = read_pane_state(spark, state_dir, batch_id, STATE)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        new_state = None
-        try:
-            panes, new_state = advance_profit_panes(batch, state, seconds, early_seconds, late_rows,
-                                                    watermark_delay_seconds, allowed_lateness_seconds)
-            new_state = new_state.persist(StorageLevel.MEMORY_AND_DISK)
-            write_batch(panes, sink, batch_id)
-            write_batch(new_state, state_dir, batch_id)
-        finally:
-            if new_state is not None:
-                new_state.unpersist()
-            batch.unpersist()
-
-    return (rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def drain_profit_panes(spark: SparkSession, sink: str, checkpoint: str) -> None:
+    lag = round(1000 * (watermark_delay_seconds + allowed_lateness_seconds + seconds))
+    rows = sales.withWatermark("event_ts", f"{lag} milliseconds").select(
+        "event_ts", "store_id", (F.floor(F.unix_seconds("event_ts") / seconds) * seconds).cast("long").alias("starts"),
+        F.unix_micros("publish_ts").alias("arrived"), F.col("profit").cast("long").alias("profit"))
+    panes = rows.groupBy("store_id", "starts").applyInPandasWithState(
+        _panes(seconds, round(1_000_000 * early_seconds), late_rows, round(1000 * allowed_lateness_seconds)),
+        "store_id string, starts long, pane_index long, timing string, profit long", STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return (panes.writeStream.foreachBatch(batch_writer([(sink, lambda found: _result(found, seconds))]))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def drain_profit_panes(spark: SparkSession, sink: str, checkpoint: str,
+                       seconds: int = retail.TUMBLING_SECONDS) -> None:
     """At the end of a bounded input, write what is still pending as one final pane per window."""
-    versions = read_batches_with_id(spark, f"{checkpoint}/pane_state", STATE)
-    latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    if latest is None:
-        return
-    state = versions.where(F.col(BATCH_COLUMN) == latest)
-    final = state.where(F.col("pending_rows") > 0).select(
-        "store_id", "window_start", "window_end", (F.col("panes") + 1).alias("pane_index"),
-        F.when(F.col("on_time_fired"), F.lit(LATE)).otherwise(F.lit(ON_TIME)).alias("timing"),
-        F.col("pending_sum").alias("profit"))
-    write_batch(final, sink, int(latest) + 1)
+    held = open_state(spark, checkpoint, "applyInPandasWithState").select("key.*", "value.groupState.*")
+    final = held.where("pending > 0").select(
+        "store_id", "starts", (F.col("panes") + 1).alias("pane_index"),
+        F.when(F.col("closed"), F.lit(LATE)).otherwise(F.lit(ON_TIME)).alias("timing"), "profit")
+    write_batch(_result(final, seconds), sink, next_batch_id(spark, checkpoint))
 
 
 def profit_panes(spark: SparkSession, sink: str) -> DataFrame:

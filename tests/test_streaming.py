@@ -5,35 +5,43 @@ from __future__ import annotations
 import datetime
 import os
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from eventflow.plans import games
 from eventflow.plans import retail as R
 from eventflow.sources.tables import MESSAGES
-from eventflow.streaming import ingest, panes, relay, sessions, windows
+from eventflow.streaming import ingest, panes, relay, sessions, triggers, windows
 from eventflow.streaming.common import run_to_end
 
 T0 = datetime.datetime(2025, 3, 1, tzinfo=datetime.timezone.utc)
 
 
-def test_panes_continue_from_state(spark):
-    from eventflow.operators.windows import advance_count_panes
-    # Made-up rows: values 1..12 of one key, split over two batches at an awkward point.
-    rows = [("c", T0 + datetime.timedelta(seconds=i), i, i) for i in range(1, 13)]
-    schema = "k string, publish_ts timestamp, message_id long, v long"
-    first = spark.createDataFrame(rows[:7], schema)
-    panes, state = advance_count_panes(first, None, ["k"], "publish_ts", "message_id", 5, F.col("v"), False)
-    assert [(r.pane_index, r.total) for r in panes.collect()] == [(1, 15)]
-    assert [tuple(r) for r in state.collect()] == [("c", 1, 2, 13)]
-    second = spark.createDataFrame(rows[7:], schema)
-    panes, state = advance_count_panes(second, state, ["k"], "publish_ts", "message_id", 5, F.col("v"), False)
-    assert [(r.pane_index, r.total) for r in panes.collect()] == [(2, 40)]
-    assert [tuple(r) for r in state.collect()] == [("c", 2, 2, 23)]
-    ones = spark.createDataFrame([r[:3] + (1,) for r in rows] * 1, schema)
-    panes, state = advance_count_panes(ones, None, ["k"], "publish_ts", "message_id", 10, F.lit(1), True)
-    assert [(r.pane_index, r.total) for r in panes.collect()] == [(1, 10)]
-    assert [tuple(r) for r in state.collect()] == [("c", 1, 2, 12)]
+def test_panes_continue_from_state():
+    # Values 1..12 of one key, made up for the test, split over two batches at an awkward point.
+    values = np.arange(1, 13)
+    closing, totals, state = panes.advance_count_panes((0, 0, 0), values[:7], 5, accumulate=False)
+    assert (closing.tolist(), totals.tolist(), state) == ([4], [15], (1, 2, 13))
+    closing, totals, state = panes.advance_count_panes(state, values[7:], 5, accumulate=False)
+    assert (closing.tolist(), totals.tolist(), state) == ([2], [40], (2, 2, 23))
+    closing, totals, state = panes.advance_count_panes((0, 0, 0), np.ones(12, int), 10, accumulate=True)
+    assert (closing.tolist(), totals.tolist(), state) == ([9], [10], (1, 2, 12))
+
+
+@given(st.lists(st.lists(st.integers(-50, 50), max_size=9), max_size=6), st.integers(1, 6), st.booleans())
+def test_panes_are_the_same_however_rows_are_cut(batches, n, accumulate):
+    values = [v for batch in batches for v in batch]
+    ends = range(n, len(values) + 1, n)
+    want = [sum(values[0 if accumulate else end - n:end]) for end in ends]
+    got, state = [], (0, 0, 0)
+    for batch in batches:
+        _, totals, state = panes.advance_count_panes(state, np.array(batch, np.int64), n, accumulate)
+        got += totals.tolist()
+    assert got == want and state[:2] == (len(want), len(values) % n)
 
 
 def _sales_files(spark, folder, batches):
@@ -169,28 +177,27 @@ def test_tumbling_job_quarantines_invalid_messages(spark, tmp_path):
 
 
 def test_replayed_batch_does_not_repeat_panes(spark, tmp_path):
-    from eventflow.streaming.common import read_batches
-    from eventflow.streaming.panes import DISCARDING_RESULT, _state_schema, pane_batches
-    from pyspark.sql import types as T
-    sink, state_dir = str(tmp_path / "sink"), str(tmp_path / "state")
-
-    def write(panes, batch_id):
-        from eventflow.streaming.common import write_batch
-        write_batch(panes.select("category", "pane_index", F.col("total").alias("pieces"), "closed_at"),
-                    sink, batch_id)
-
-    run = pane_batches(["category"], 3, "pieces", False, state_dir,
-                       _state_schema([T.StructField("category", T.StringType())]), write)
-    schema = "category string, publish_ts timestamp, message_id long, pieces long"
-    # Made-up sales rows for the test: 4 in the first batch, 3 in the second.
-    first = spark.createDataFrame([("Toys", T0 + datetime.timedelta(seconds=i), i, i) for i in range(1, 5)], schema)
-    second = spark.createDataFrame([("Toys", T0 + datetime.timedelta(seconds=i), i, i) for i in range(5, 8)], schema)
-    run(first, 0)
-    run(first, 0)
-    run(second, 1)
-    run(second, 1)
-    got = sorted((r.pane_index, r.pieces) for r in read_batches(spark, sink, DISCARDING_RESULT).collect())
-    assert got == [(1, 6), (2, 15)]
+    sink = str(tmp_path / "sink")
+    start = lambda s, c: panes.start_category_units_every_n(spark, s, sink, c, n=2)
+    source, checkpoint = _run_in_two_parts(spark, tmp_path, start)
+    before = sorted(tuple(r) for r in panes.category_panes(spark, sink).collect())
+    commits = tmp_path / "checkpoint" / "commits"  # as if the job had died before noting its last batch down
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    run_to_end(start(source, checkpoint))
+    assert sorted(tuple(r) for r in panes.category_panes(spark, sink).collect()) == before and len(before) == 3
+
+
+def test_game_scores_go_to_two_sinks(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    source, players, teams, checkpoint = (str(tmp_path / name) for name in ("source", "players", "teams", "checkpoint"))
+    messages = spark.read.schema(MESSAGES).parquet(f"{base}/battle_messages.parquet")
+    middle = messages.agg(F.expr("percentile_approx(unix_micros(publish_ts), 0.5)")).first()[0]
+    for half in "unix_micros(publish_ts) <= {}", "unix_micros(publish_ts) > {}":
+        messages.where(half.format(middle)).write.mode("append").parquet(source)
+        run_to_end(panes.start_game_scores(spark, source, players, teams, checkpoint))
+    assert_same(panes.game_score_panes(spark, players, teams), games.GAME_SCORES_SQL, base)
 
 
 def test_sessions_continue_across_batches(spark, tmp_path):
@@ -211,37 +218,49 @@ def _spans(spark, sink):
                   for r in sessions.category_sessions(spark, sink).collect())
 
 
-def test_early_on_time_and_late_panes(spark):
-    from eventflow.streaming.triggers import advance_profit_panes
-    schema = "store_id string, event_ts timestamp, publish_ts timestamp, profit long"
-
-    def at(event_s, arrival_s, profit):
-        return ("S1", T0 + datetime.timedelta(seconds=event_s), T0 + datetime.timedelta(seconds=arrival_s), profit)
-
-    def step(rows, state):
-        # Made-up sales for the test; window [0, 20) unless noted.
-        panes, state = advance_profit_panes(spark.createDataFrame(rows, schema), state, 20, 5, 2, 0, 3600)
-        return sorted((r.pane_index, r.timing, r.profit) for r in panes.collect()), state.persist()
+def test_early_on_time_and_late_panes(spark, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
 
-    panes, state = step([at(1, 1, 10), at(2, 2, 5)], None)
-    assert panes == []
-    panes, state = step([at(8, 8, 1)], state)            # 7 s after the first pending row: early pane
-    assert panes == [(1, "EARLY", 16)]
-    panes, state = step([at(21, 21, 2)], state)          # watermark reaches 21 >= 20: on time, nothing pending
-    assert panes == [(2, "ON_TIME", 0)]
-    panes, state = step([at(9, 22, 3)], state)           # late row for [0, 20): pending 1 of 2
-    assert panes == []
-    panes, state = step([at(10, 23, 4), at(40, 40, 7)], state)
-    assert (3, "LATE", 7) in panes
-    panes, state = step([at(11, 41, 6)], state)          # one late row, fewer than asked for
-    assert panes == []
-    panes, state = step([at(3620, 3620, 1)], state)      # the allowed lateness has passed: it comes out
-    assert (4, "LATE", 6) in panes
-    assert state.where(F.col("window_start") == T0).isEmpty()
+    def step(*sales):
+        """New panes of the first window after a run over made-up sales of (event second, arrival, pieces)."""
+        before = set(found())
+        _sales_files(spark, source, [[(arrived, arrived, _sale("Toys", pieces, second)) for second, arrived, pieces in sales]])
+        run_to_end(triggers.start_store_profit_panes(spark, source, sink, checkpoint, late_rows=2))
+        return sorted(set(found()) - before)
+
+    def found():
+        return [(r.pane_index, r.timing, r.profit) for r in triggers.profit_panes(spark, sink).collect()
+                if r.window_start == T0.replace(tzinfo=None)]
+
+    profit = lambda pieces: R.store_profit_tumbling(spark.createDataFrame(
+        [(1, T0, _sale("Toys", pieces, 0))], MESSAGES)).first().profit
+    assert step((1, 1, 10), (2, 2, 5)) == []
+    assert step((8, 8, 1)) == [(1, "EARLY", profit(16))]  # 7 s after the first pending sale
+    assert step((21, 21, 2)) == [(2, "ON_TIME", 0)]       # the watermark passes the window's end at 20 s
+    assert step((9, 22, 3)) == []                         # one late sale of two
+    assert step((10, 23, 4), (40, 40, 7)) == [(3, "LATE", profit(7))]
+    assert step((11, 41, 6)) == []
+    assert step((3620, 3620, 1)) == [(4, "LATE", profit(6))]  # the allowed lateness has passed
+    assert step((12, 3621, 9)) == []                      # too late
+
+
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(-9, 9)), max_size=12), st.integers(0, 12), st.integers(1, 15))
+def test_early_panes_against_one_sale_at_a_time(steps, cut, wait):
+    arrived = np.cumsum([gap for gap, _ in steps], dtype=np.int64)
+    profit = np.array([value for _, value in steps], np.int64)
+    want, first, total = [], None, 0
+    for at, value in zip(arrived.tolist(), profit.tolist()):
+        first = at if first is None else first
+        total += value
+        if at >= first + wait:
+            want.append(total)
+            first, total = None, 0
+    once, state = triggers.early_panes(triggers.Pending(), arrived[:cut], profit[:cut], wait)
+    again, state = triggers.early_panes(state, arrived[cut:], profit[cut:], wait)
+    assert once + again == want and state.profit == total and state.panes == len(want)
 
 
 def test_profit_panes_add_up_to_window_totals(spark, tmp_path):
-    from eventflow.streaming import triggers
     sink = str(tmp_path / "panes")
     source, checkpoint = _run_in_two_parts(
         spark, tmp_path, lambda s, c: triggers.start_store_profit_panes(spark, s, sink, c))
