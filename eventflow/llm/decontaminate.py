@@ -2,34 +2,35 @@
 
 Every text keeps the smallest 5-word hash of each 6 consecutive ones as its
 fingerprints. A shared span of 10 words holds 6 consecutive 5-word hashes, so both
-sides keep the same smallest one: joining fingerprints misses no shared span of
+sides keep the same smallest one: comparing fingerprints misses no shared span of
 that length. Each hit is then extended to the 10-word windows around it, which are
-compared whole. Items of fewer words are one window of their own length and are
-looked up at every position, as a span shorter than 10 words guarantees no common
-fingerprint.
+joined with the benchmark's windows. Items of fewer words are one window of their own
+length and are looked up at every position, as a span shorter than 10 words guarantees
+no common fingerprint.
 
-The benchmark is the query set. It is broadcast in blocks of bounded size, and
-documents stream past each block without a shuffle.
+Tasks see the benchmark's fingerprints and windows as one bit filter of 16 MB, whatever
+the benchmark's size, so documents are searched in one pass and only likely windows
+leave it. The join decides, so a full filter costs time but changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.components import schema_of, stored, with_plain_names
+from eventflow.llm.components import row_key, stored, with_plain_names
 from eventflow.llm.texts import Words, text_slices
+from eventflow.operators.relational import broadcast_if_small
 from eventflow.sources.tables import read_table
 
 SPAN = 10
 GRAM = 5
 WINDOW = SPAN - GRAM + 1
-BLOCK_BYTES = 8 << 20
-BLOCKS_IN_A_ROW = 4
+FILTER_BITS = 27
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -49,113 +50,95 @@ def winnowed(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def located(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are in the sorted table, and their first places there."""
-    if not len(table) or not len(values):
-        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
-    places = np.searchsorted(table, values)
-    return table[np.minimum(places, len(table) - 1)] == values, places
+def _benchmark_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length, hash and item of every window; fingerprints have length 0 and no item."""
+    for part, texts in text_slices(batches):
+        found = Words(texts, "alnum")
+        owner = np.repeat(np.arange(len(texts)), found.counts())
+        lengths = np.minimum(found.counts(), SPAN)[owner]
+        fingerprints = winnowed(found)[1]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.zeros(len(fingerprints), np.int32)), pa.array(fingerprints.view(np.int64)),
+            pa.nulls(len(fingerprints), pa.int64())], ["length", "hash", "item_id"])
+        for length in np.unique(lengths).tolist():
+            places = np.flatnonzero((found.room() >= length) & (lengths == length))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(places), length, np.int32)), pa.array(found.grams(length)[places].view(np.int64)),
+                part.column("item_id").take(pa.array(owner[places]))], ["length", "hash", "item_id"])
 
 
-class BenchmarkBlock:
-    """Fingerprints and windows of some benchmark items."""
+def bit_filter(hashes: DataFrame, bits: int) -> np.ndarray:
+    """2 ** ``bits`` bits, set where the first bits of some ``hash`` point, in 64-bit words."""
+    place = F.shiftrightunsigned("hash", 64 - bits)
+    words = (hashes.select(F.shiftright(place, 6).alias("word"), F.expr(
+        f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - bits}) & 63 as int))").alias("bit"))
+        .groupBy("word").agg(F.bit_or("bit").alias("bits"))).toArrow()
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return table
 
-    def __init__(self, items: list[tuple[int | None, str]]):
-        found = Words([text.encode() for _, text in items], "alnum")
-        self.fingerprints = np.unique(winnowed(found)[1])
-        room = found.room()
-        owner = np.repeat(np.arange(len(items)), found.counts())
-        lengths = np.minimum(found.counts(), SPAN)
-        ids = np.array([-1 if i is None else i for i, _ in items], np.int64)
-        self.unnamed = np.array([i is None for i, _ in items], bool)
-        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            places = np.flatnonzero((room >= length) & (lengths[owner] == length))
-            hashes = found.grams(length)[places]
-            order = np.argsort(hashes, kind="stable")
-            self.windows[length] = hashes[order], ids[owner[places[order]]], self.unnamed[owner[places[order]]]
-
-    def hits(self, found: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Window length, and for each occurrence its first word, the item's id and whether it has none."""
+
+def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the bit filter lets through: all that it was made from, and few others."""
+    bits = len(table).bit_length() + 5
+    places = hashes >> np.uint64(64 - bits)
+    return (table[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _likely_windows(shared, lengths: list[int]):
+    """Replace each text by its number of words and the windows that the filter lets through."""
+    def starts_of(found: Words, length: int) -> np.ndarray:
         room = found.room()
-        for length, (hashes, ids, unnamed) in self.windows.items():
-            if length == SPAN:
-                places, grams = winnowed(found)
-                near = places[located(self.fingerprints, grams)[0]]
-                starts = np.unique((near[:, None] - np.arange(WINDOW)).ravel())
-                starts = starts[starts >= 0]
-            else:
-                starts = np.arange(len(room))
-            starts = starts[room[starts] >= length]
-            values = found.grams(length)[starts]
-            there, first = located(hashes, values)
-            starts, values, first = starts[there], values[there], first[there]
-            many = np.searchsorted(hashes, values, "right") - first
-            rows = np.repeat(first - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum()) \
-                if len(many) else np.empty(0, np.int64)
-            yield length, np.repeat(starts, many), ids[rows], unnamed[rows]
-
-
-RESULT = ("n_words long", "spans array<array<bigint>>", "item_ids array<bigint>")
-
-
-def _search(block, dropped: tuple[str, ...] = ()):
-    """Add hits of one benchmark block to those that the rows already have."""
+        if length < SPAN:
+            return np.flatnonzero(room >= length)
+        places, grams = winnowed(found)
+        near = places[may_hold(shared.value, grams)]
+        starts = np.unique((near[:, None] - np.arange(WINDOW)).ravel())
+        starts = starts[starts >= 0]
+        return starts[room[starts] >= length]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = block.value
         for part, texts in text_slices(batches):
             found = Words(texts, "alnum")
-            change = np.zeros(len(found.hashes) + 1, np.int32)
-            named: list[set[int]] = [set(x or ()) for x in part.column("item_ids").to_pylist()]
-            for i, spans in enumerate(part.column("spans").to_pylist()):
-                for begin, end in spans or ():
-                    change[found.bounds[i] + begin] += 1
-                    change[found.bounds[i] + end] -= 1
-            for length, starts, ids, unnamed in items.hits(found):
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + length, -1)
-                owner = np.searchsorted(found.bounds, starts, "right") - 1
-                for doc, item in set(zip(owner[~unnamed].tolist(), ids[~unnamed].tolist())):
-                    named[doc].add(item)
-            hit = np.concatenate((np.cumsum(change[:-1]) > 0, [False]))
-            spans = []
-            for begin, end in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist()):
-                edges = np.flatnonzero(np.diff(hit[begin:end].view(np.int8), prepend=0, append=0)) \
-                    if hit[begin:end].any() else np.empty(0, np.int64)
-                spans.append(edges.reshape(-1, 2).tolist())
-            kept = [name for name in part.schema.names if name not in ("n_words", "spans", "item_ids", *dropped)]
-            yield pa.RecordBatch.from_arrays([
-                *(part.column(name) for name in kept), pa.array(found.counts().astype(np.int64)),
-                pa.array(spans, pa.list_(pa.list_(pa.int64()))),
-                pa.array([sorted(x) for x in named], pa.list_(pa.int64()))], [*kept, "n_words", "spans", "item_ids"])
+            begins, sizes, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.uint64)]
+            for length in lengths:
+                starts = starts_of(found, length)
+                values = found.grams(length)[starts]
+                likely = may_hold(shared.value, values)
+                begins.append(starts[likely])
+                hashes.append(values[likely])
+                sizes.append(np.full(len(begins[-1]), length, np.int32))
+            begin = np.concatenate(begins)
+            owner = np.searchsorted(found.bounds, begin, "right") - 1
+            order = np.argsort(owner, kind="stable")
+            windows = pa.StructArray.from_arrays(
+                [pa.array((begin - found.bounds[owner])[order]), pa.array(np.concatenate(sizes)[order]),
+                 pa.array(np.concatenate(hashes)[order].view(np.int64))], ["begin", "length", "hash"])
+            edges = np.searchsorted(owner[order], np.arange(len(texts) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(found.counts().astype(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(edges), windows)], ["id", "n_words", "windows"])
     return run
 
 
-def benchmark_blocks(benchmark: DataFrame) -> Iterable[list[tuple[int | None, str]]]:
-    """The benchmark's texts in lists of bounded size (one longer text is a list of its own)."""
-    block, size = [], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        if block and size + len(row.text) > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((row.item_id, row.text))
-        size += len(row.text)
-    yield block
-
-
-def _searched(spark: SparkSession, rows: DataFrame, benchmark: DataFrame, dropped: tuple[str, ...] = ()) -> DataFrame:
-    """The rows, less the dropped columns, with the hits of all benchmark blocks."""
-    fields = schema_of(rows, *RESULT)
-    rows = rows.withColumns({"spans": F.lit(None).cast("array<array<bigint>>"),
-                             "item_ids": F.lit(None).cast("array<bigint>")})
-    previous = None
-    for number, items in enumerate(benchmark_blocks(benchmark)):
-        if previous is not None:
-            rows = rows.mapInArrow(_search(previous), fields)
-            if number % BLOCKS_IN_A_ROW == 0:
-                rows = stored(spark, rows, "searched-blocks")
-        previous = spark.sparkContext.broadcast(BenchmarkBlock(items))
-    return rows.mapInArrow(_search(previous, dropped), schema_of(rows.drop("n_words", "spans", "item_ids", *dropped), *RESULT))
+def _searched(spark: SparkSession, texts: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search texts (id, text).
+
+    Returns each text's id, row and n_words, and the hits: row, begin, end and the items
+    that hold the window.
+    """
+    known = stored(spark, benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
+        _benchmark_windows, "length int, hash long, item_id long").distinct(), "benchmark-windows")
+    lengths = sorted(row.length for row in known.where("length > 0").select("length").distinct().collect())
+    shared = spark.sparkContext.broadcast(bit_filter(known, FILTER_BITS))
+    rows = stored(spark, texts.mapInArrow(
+        _likely_windows(shared, lengths), "id long, n_words long, windows array<struct<begin:long,length:int,hash:long>>")
+        .withColumn("row", F.monotonically_increasing_id()), "likely-windows")
+    items = known.where("length > 0").groupBy("length", "hash").agg(F.collect_set("item_id").alias("items"))
+    hits = (rows.where(F.size("windows") > 0).select("id", "row", F.inline("windows"))
+            .join(broadcast_if_small(items), ["length", "hash"])
+            .select("id", "row", "begin", (F.col("begin") + F.col("length")).alias("end"), "items"))
+    return rows.drop("windows"), hits
 
 
 def find_benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -167,13 +150,28 @@ def find_benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark
     10-word window) and item_ids (sorted, distinct). Null and empty texts have no
     words and no hits; an item without an id marks words but is not listed.
     """
-    return _searched(spark, documents.select("doc_id", "text"), benchmark, dropped=("text",))
+    rows, hits = _searched(spark, documents.select(F.col("doc_id").alias("id"), "text"), benchmark)
+    before = Window.partitionBy("row").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("row").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (hits.withColumn("apart", (F.col("begin") > F.max("end").over(before)).cast("int"))
+             .withColumn("span", F.coalesce(F.sum("apart").over(upto), F.lit(0)))
+             .groupBy("row", "span").agg(F.min("begin").alias("begin"), F.max("end").alias("end"),
+                                         F.collect_set("items").alias("items")))
+    found = spans.groupBy("row").agg(
+        F.array_sort(F.collect_list(F.array("begin", "end"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.flatten(F.collect_list("items"))))).alias("item_ids"))
+    return rows.join(found, "row", "left").select(
+        F.col("id").alias("doc_id"), "n_words",
+        *(F.coalesce(name, F.array().cast(kind)).alias(name)
+          for name, kind in (("spans", "array<array<bigint>>"), ("item_ids", "array<bigint>"))))
 
 
 def without_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, with the columns they came with."""
-    found = _searched(spark, with_plain_names(documents), benchmark)
-    return found.where(F.size("spans") == 0).drop("n_words", "spans", "item_ids").toDF(*documents.columns)
+    hits = _searched(spark, documents.select(row_key().alias("id"), "text"), benchmark)[1]
+    hit = broadcast_if_small(stored(spark, hits.select(F.col("id").alias("hit_key")).distinct(), "contaminated"))
+    rows = with_plain_names(documents)
+    return rows.join(hit, row_key() == F.col("hit_key"), "left_anti").toDF(*documents.columns)
 
 
 def contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -54,11 +54,18 @@ def test_equals_search_of_all_windows(spark, make_documents, monkeypatch):
     expected = brute_force(docs, items)
     assert sum(row[5] for row in expected) > 10
     assert sorted(map(tuple, contamination(spark, make_documents(docs), benchmark).collect()), key=str) == expected
-    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 500)
-    monkeypatch.setattr(decontaminate, "BLOCKS_IN_A_ROW", 2)
+    monkeypatch.setattr(decontaminate, "FILTER_BITS", 8)  # lets nearly every window through, as a huge benchmark would
     assert sorted(map(tuple, contamination(spark, make_documents(docs), benchmark).collect()), key=str) == expected
 
 
+def test_spans_are_disjoint_and_whole(spark, make_documents):
+    item = " ".join(f"made{i}" for i in range(30))  # made up for the test, like the texts around it
+    text = f"x {item} y " + " ".join(item.split()[5:15] + item.split()[15:25]) + " z " + " ".join(item.split()[:9])
+    benchmark = spark.createDataFrame([(7, item), (8, item)], "item_id long, text string")
+    row = decontaminate.find_benchmark_passages(spark, make_documents([(1, text)]), benchmark).first()
+    assert (row.spans, row.item_ids) == ([[1, 31], [32, 52]], [7, 8])
+
+
 def test_empty_tables(spark, make_documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(spark, make_documents([]), none).count() == 0
