@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+HASH_BLOCK = 1 << 20
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _BASE = 0x9E3779B97F4A7C15
@@ -43,16 +44,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def _power_table(kind: str, length: int) -> np.ndarray:
-    """Powers of an odd base, or of its inverse, modulo 2**64."""
-    table = _powers.get(kind)
-    if table is None or len(table) < length:
+def _power_table(kind: str) -> np.ndarray:
+    """The first powers of an odd base, or of its inverse, modulo 2**64."""
+    if kind not in _powers:
         base = _BASE if kind == "power" else pow(_BASE, -1, 1 << 64)
-        table = np.full(max(length, SLICE_BYTES + (SLICE_BYTES >> 2)), base, np.uint64)
+        table = np.full(HASH_BLOCK, base, np.uint64)
         table[0] = 1
-        np.multiply.accumulate(table, out=table)
-        _powers[kind] = table
-    return table
+        _powers[kind] = np.multiply.accumulate(table)
+    return _powers[kind]
 
 
 def byte_codes(kept: np.ndarray, fold_case: bool) -> np.ndarray:
@@ -64,12 +63,23 @@ def byte_codes(kept: np.ndarray, fold_case: bool) -> np.ndarray:
 
 
 def segment_hashes(data: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Hash of the bytes from each start to the next one; bytes of code 0 do not count."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    values = codes[data]
-    values *= _power_table("power", len(data))[:len(data)]
-    return mixed(np.add.reduceat(values, starts) * _power_table("inverse", len(data))[starts])
+    """Hash of the bytes from each start to the next one; bytes of code 0 do not count.
+
+    Bytes are hashed a block at a time, so long texts need no more memory for it.
+    """
+    totals = np.zeros(len(starts), np.uint64)
+    for low in range(0, len(data) if len(starts) else 0, HASH_BLOCK):
+        values = codes[data[low:low + HASH_BLOCK]]
+        values *= _power_table("power")[:len(values)]
+        first, last = np.searchsorted(starts, (low, low + len(values)))
+        within = starts[first:last] - low
+        head = within[0] if len(within) else len(values)
+        if first and head:  # the rest of a segment from the block before
+            shift = np.uint64(pow(_BASE, int(low - starts[first - 1]), 1 << 64))
+            totals[first - 1:first] += values[:head].sum(dtype=np.uint64, keepdims=True) * shift
+        if len(within):
+            totals[first:last] = np.add.reduceat(values, within) * _power_table("inverse")[within]
+    return mixed(totals)
 
 
 BLANKS = np.zeros(256, bool)
