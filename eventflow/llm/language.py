@@ -28,14 +28,17 @@ _FOLD[[*range(33), *range(48, 58)]] = 32  # digits and control characters say no
 
 
 def trigram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all character trigrams of the texts joined by blanks, and where each text begins."""
+    """Buckets of all character trigrams of the texts, and where each text begins.
+
+    Two blanks before and after each text keep its trigrams free of its neighbours' characters.
+    """
     decoded = [text.decode("utf-8", "replace") for text in texts]
-    data = np.frombuffer(f" {' '.join(decoded)}  ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+    data = np.frombuffer(f"  {'  '.join(decoded)}  ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     ascii_only = data < 128
     data[ascii_only] = _FOLD[data[ascii_only]]
     code = data[:-2] << np.uint64(42) | data[1:-1] << np.uint64(21) | data[2:]
     code *= np.uint64(0x9E3779B97F4A7C15)
-    starts = np.cumsum([0, *(len(text) + 1 for text in decoded)])
+    starts = np.cumsum([0, *(len(text) + 2 for text in decoded)])
     return (code >> np.uint64(51)).astype(np.int64), starts
 
 

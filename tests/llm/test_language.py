@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
-from eventflow.llm.language import identify_languages
+from eventflow.llm.language import BUCKETS, identify_languages
 
 # Made-up vocabularies, one per language.
 SYLLABLES = {"de": ["der", "ung", "sch", "ein", "keit", "über"], "fr": ["eau", "les", "tion", "é", "qu", "oi"],
@@ -51,3 +53,36 @@ def test_numbers_in_signs_are_no_letters(spark):
                                  "doc_id long, text string, lang string")
     got = {r.doc_id: r.lang_pred for r in identify_languages(spark, rows, rows).collect()}
     assert got == {1: "en", 2: "und", 3: "und", 4: "und", 5: "en"}
+
+
+def plain_buckets(text):
+    """The hashed trigrams of one text, a character at a time."""
+    fold = lambda c: " " if c <= " " or "0" <= c <= "9" else c.lower() if c < "\x7f" else c
+    points = [ord(fold(c)) for c in f"  {text}  "]
+    return [((a << 42 | b << 21 | c) * 0x9E3779B97F4A7C15 % 2 ** 64) >> 51 for a, b, c in zip(points, points[1:], points[2:])]
+
+
+def test_equals_plain_naive_bayes(spark):
+    rng = random.Random(5)
+    rows = [(i, made_up(rng, lang)[:rng.randrange(1, 60)], lang) for i, lang in enumerate(rng.choices(list(SYLLABLES), k=90))]
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for _, text, lang in rows[:60]:
+        counts[lang].update(plain_buckets(text))
+
+    def best(text):
+        chance = {lang: sum(math.log((seen[b] + 0.5) / (seen.total() + 0.5 * BUCKETS)) for b in plain_buckets(text))
+                  for lang, seen in counts.items()}
+        first, second = sorted(chance.values(), reverse=True)[:2]
+        return max(chance, key=chance.get) if first - second > 1e-3 else None  # too close to tell in single precision
+
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(spark, frame, frame.where("doc_id < 60")).collect()}
+    want = {i: best(text) for i, text, _ in rows if any(map(str.isalpha, text))}
+    assert {i: got[i] for i, lang in want.items() if lang} == {i: lang for i, lang in want.items() if lang}
+
+
+def test_scores_do_not_depend_on_neighbours(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the", "en"), ("eau", "fr"), ("th", None), ("é", None), ("", None)])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    score = lambda docs: {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(spark, docs, frame).collect()}
+    assert score(frame.coalesce(1)) == score(frame.orderBy(frame.doc_id.desc()).coalesce(1))
