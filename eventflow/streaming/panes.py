Running game scores pass less to Python for each key

Symptom: game_scores_stream spent nine tenths of its CPU time in Python, although it only counts events.
Evidence: over 20.5 MB of battle messages Python took 100.9 and 120.6 CPU seconds in two passes of one run. Each player and team in a micro-batch is a Python call of its own, and most bring few rows. More than half of a call went into joining, sorting and building pandas frames.
Fix: a count does not depend on how events that arrive together are ordered, so only keys and arrival times go to Python. Rows are ordered as plain arrays, and one frame is built for the finished panes. Sums, as in category_units_every_n_stream, still order by message id too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2432 -> 1474 s, shuffle 1.35 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12084 -> 5614 s, shuffle 8.13 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 6.26 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 2341 -> 1314 s, shuffle 1.35 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,6 +7,9 @@ at a batch end or a stop belong to the next pane.
 Panes depend on the order of a key's rows, so a task holds the new rows of one key,
 24 bytes each, while it orders them. ``max_files_per_trigger`` bounds what a
 micro-batch brings.
+
+Python is called once for each key of a micro-batch. Most keys bring few rows, so the
+call itself costs more than they do, and every column passed to it adds to that.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -55,26 +58,33 @@ def advance_count_panes(before: tuple[int, int, int], values: np.ndarray, n: int
     return closing, totals, (panes + len(closing), (pending + len(values)) % n, carried)
 
 
-def count_panes(rows: DataFrame, keys: Sequence[str], n: int, accumulate: bool = False) -> DataFrame:
-    """Panes of every ``n`` rows of a key on a stream of keys, ``publish_ts``, ``message_id`` and ``value``.
+def count_panes(rows: DataFrame, keys: Sequence[str], n: int, accumulate: bool = False,
+                value: Column | None = None) -> DataFrame:
+    """Panes of every ``n`` rows of a key on a stream of keys, ``publish_ts`` and ``message_id``.
 
     Returns the keys, pane_index, total and closed_at (arrival of the pane's last row).
+    ``total`` sums ``value``, or counts rows without one. A count is the same however rows
+    that arrive together are ordered, so it needs no message ids.
     """
+    inputs = {"arrived": F.unix_micros("publish_ts")}
+    if value is not None:
+        inputs |= {"message_id": F.col("message_id"), "value": value.cast("long")}
+    names = list(inputs)
+
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat([batch[["arrived", "message_id", "value"]] for batch in batches])
-        new = new.sort_values(["arrived", "message_id"])
+        parts = ([batch[name].to_numpy() for name in names] for batch in batches)
+        arrived, *summed = map(np.concatenate, zip(*parts))
+        order = np.lexsort((*summed[:1], arrived))
+        values = summed[1][order] if summed else np.ones(len(order), np.int64)
         before = state.get if state.exists else (0, 0, 0)
-        closing, totals, after = advance_count_panes(before, new["value"].to_numpy(), n, accumulate)
+        closing, totals, after = advance_count_panes(before, values, n, accumulate)
         state.update(after)
         if len(closing):
-            found = pd.DataFrame({"pane_index": np.arange(before[0], after[0]) + 1, "total": totals,
-                                  "closed": new["arrived"].to_numpy()[closing]})
-            for place, (name, value) in enumerate(zip(keys, key)):
-                found.insert(place, name, value)
-            yield found
+            yield pd.DataFrame({**dict(zip(keys, key)), "pane_index": np.arange(before[0], after[0]) + 1,
+                                "total": totals, "closed": arrived[order[closing]]})
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema)
-    panes = (rows.select(*keys, F.unix_micros("publish_ts").alias("arrived"), "message_id", F.col("value").cast("long"))
+    panes = (rows.select(*keys, *[column.alias(name) for name, column in inputs.items()])
              .groupBy(*keys).applyInPandasWithState(run, f"{fields}, pane_index long, total long, closed long", STATE,
                                                     "append", GroupStateTimeout.NoTimeout))
     return panes.withColumn("closed_at", F.timestamp_micros("closed")).drop("closed")
@@ -86,7 +96,7 @@ def start_category_units_every_n(spark: SparkSession, source: str, sink: str, ch
     """Pieces of every complete run of ``n`` sales per category, emitted as soon as the run completes."""
     messages = drop_redeliveries(message_stream(spark, source, max_files_per_trigger))
     sales = retail.reported_sales(retail.parse_sales(messages).where(F.col("valid")))
-    panes = count_panes(sales.withColumn("value", F.col("pieces")), ["category"], n)
+    panes = count_panes(sales, ["category"], n, value=F.col("pieces"))
     writer = batch_writer([(sink, lambda rows: rows.select("category", "pane_index", F.col("total").alias("pieces"),
                                                            "closed_at"))])
     return (panes.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
@@ -110,7 +120,7 @@ def start_game_scores(spark: SparkSession, source: str, player_sink: str, team_s
     scoped = battles.select(
         F.explode(F.array(F.struct(F.lit("player").alias("scope"), F.col("player_id").alias("key_id")),
                           F.struct(F.lit("team").alias("scope"), F.col("team_id").alias("key_id")))).alias("k"),
-        "publish_ts", "message_id", F.lit(1).alias("value")).select("k.*", "publish_ts", "message_id", "value")
+        "publish_ts").select("k.*", "publish_ts")
     panes = count_panes(scoped, ["scope", "key_id"], n, accumulate=True)
 
     def of(scope: str):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 
 import numpy as np
 import pytest
@@ -200,6 +201,35 @@ def test_game_scores_go_to_two_sinks(spark, tmp_path):
     assert_same(panes.game_score_panes(spark, players, teams), games.GAME_SCORES_SQL, base)
 
 
+def _pane_inputs(panes_of_rows):
+    """Names of the columns that the step in Python receives."""
+    plan = panes_of_rows._jdf.queryExecution().analyzed().toString()
+    return [column.split("#")[0].strip() for column in re.search(r"WithState run\((.*?)\)", plan)[1].split(",")]
+
+
+def test_counting_rows_passes_only_keys_and_arrivals_to_python(spark, tmp_path):
+    rows = spark.readStream.schema(MESSAGES).parquet(str(tmp_path)).withColumn("k", F.lit("a"))
+    assert _pane_inputs(panes.count_panes(rows, ["k"], 2)) == ["k", "arrived"]
+    assert _pane_inputs(panes.count_panes(rows, ["k"], 2, value=F.length("payload"))) == ["k", "arrived", "message_id", "value"]
+
+
+@pytest.mark.parametrize("summed", [False, True])
+def test_panes_of_missing_keys_and_of_rows_that_arrive_together(spark, tmp_path, summed):
+    # Made-up rows, a file and batch for each list: some have no key or an empty one, and most arrive in the same second.
+    batches = [[("a", 0, 3, 1), ("a", 0, 1, 10), ("a", 0, 2, 100), (None, 5, 4, 7)], [(None, 6, 5, 8), ("", 6, 6, 9), ("a", 9, 7, 1000)]]
+    schema, source = "k string, publish_ts timestamp, message_id long, v long", str(tmp_path / "source")
+    for batch in batches:
+        rows = [(k, T0 + datetime.timedelta(seconds=second), i, v) for k, second, i, v in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        found = panes.count_panes(stream, ["k"], 2, accumulate=not summed, value=F.col("v") if summed else None)
+        run_to_end(found.writeStream.format("parquet").option("path", str(tmp_path / "sink"))
+                   .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    got = {(r.k, r.pane_index): (r.total, int((r.closed_at.astimezone(datetime.timezone.utc) - T0).total_seconds()))
+           for r in spark.read.parquet(str(tmp_path / "sink")).collect()}
+    assert got == {("a", 1): (110 if summed else 2, 0), ("a", 2): (1001 if summed else 4, 9), (None, 1): (15 if summed else 2, 6)}
+
+
 def test_sessions_continue_across_batches(spark, tmp_path):
     # Made-up sales, a file and batch for each list; sales exactly one gap (25 s) apart start a new session.
     source, sink, checkpoint = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
