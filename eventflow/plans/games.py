Players in several games: events are shuffled, not every second of them

Symptom: players_in_two_games shuffled three times as much as it read.
Evidence: over 20.5 MB of battle messages it shuffled 60.8 MB. Every event was turned into five rows, one a second, and these went through two shuffles: one to drop repeats, one to count games.
Fix: events are brought together once, by player and minute. Only minutes in which a player is in more than one game are then looked at second by second, within the same task.
Effect: at 1 GB of input CPU 235 -> 167 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 224 MB; at 6 GB of input CPU 1017 -> 426 s, shuffle 4.24 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 805 -> 678 MB; with hot keys, at 1 GB of input CPU 281 -> 195 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 224 MB.

@@ -7,7 +7,7 @@ the opponent, the battle time in seconds and the event time in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.messages import epoch_seconds_to_ts, one_per_message, parse_payloads
@@ -116,18 +116,31 @@ def game_leaderboard(messages: DataFrame, leaders: int = LEADERS) -> DataFrame:
 
 
 PRESENCE_SECONDS = 5
+# Width of a time slot, in presences: one event in about twelve reaches into the next slot and is sent to both.
+PRESENCES_PER_SLOT = 12
 
 
 def players_in_two_games(messages: DataFrame, seconds: int = PRESENCE_SECONDS) -> DataFrame:
     """Players who are in several games at once, for how long, in how many, and when first.
 
     An event puts its player into the game for ``seconds``. Events have whole seconds, so
-    games are counted per player and second; no player's events are put in order.
+    games are counted per player and second; no player's events are put in order. Events
+    are brought together per player and time slot, which spreads a busy player over tasks,
+    and are turned into seconds only there, in slots with more than one game.
     """
+    width = PRESENCES_PER_SLOT * seconds
     first = F.unix_seconds("event_ts")
-    present = (battle_rows(messages).where(F.col("event_ts").isNotNull())
-               .select("player_id", "game_id", F.explode(F.sequence(first, first + seconds - 1)).alias("second")).distinct())
-    crowded = present.groupBy("player_id", "second").agg(F.count("*").cast("int").alias("games")).where("games > 1")
+    slots = F.sequence(F.floor(first / width), F.floor((first + seconds - 1) / width))
+    events = (battle_rows(messages).where(F.col("event_ts").isNotNull())
+              .select("player_id", "game_id", first.alias("first"), F.explode(slots).alias("slot"))
+              .repartition("player_id", "slot"))
+    in_slot = Window.partitionBy("player_id", "slot")
+    shared = (events.withColumn("several", F.min("game_id").over(in_slot) != F.max("game_id").over(in_slot))
+              .where("several"))
+    begins = F.col("slot") * width
+    moments = F.sequence(F.greatest("first", begins), F.least(F.col("first") + seconds - 1, begins + width - 1))
+    present = shared.select("player_id", "slot", "game_id", F.explode(moments).alias("second")).distinct()
+    crowded = present.groupBy("player_id", "slot", "second").agg(F.count("*").cast("int").alias("games")).where("games > 1")
     return crowded.groupBy("player_id").agg(F.count("*").alias("overlap_s"), F.max("games").alias("max_games"),
                                             F.timestamp_seconds(F.min("second")).alias("first_at"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -55,10 +57,10 @@ def test_a_payment_in_the_next_month_makes_its_due_month_late(spark):
     assert {str(r.month): r.status for r in calendar if r.status != "missed"} == {"2025-02-01": "late", "2024-12-01": "on_time"}
 
 
-def battle(i: int, second: int, game: str, weapon: str = "W") -> tuple:
+def battle(i: int, second: int, game: str, weapon: str = "W", player: str = "P1") -> tuple:
     """A made-up battle message of one player."""
-    line = f"{game},P1,n,T1,t,{weapon},5,X,P2,n,T2,t,W,5,X,15,{second}"
-    return i, datetime.datetime.fromtimestamp(second, datetime.timezone.utc), line.encode()
+    line = f"{game},{player},n,T1,t,{weapon},5,X,P2,n,T2,t,W,5,X,15,{second}"
+    return i, datetime.datetime.fromtimestamp(min(second, 10 ** 9), datetime.timezone.utc), line.encode()
 
 
 def test_overlap_of_two_games(spark):
@@ -68,6 +70,34 @@ def test_overlap_of_two_games(spark):
     assert [tuple(r) for r in found] == [("P1", 2, 2, 7)]
 
 
+@pytest.mark.parametrize("seconds", [1, 5])
+def test_overlaps_match_a_count_of_every_second(spark, seconds):
+    # Made-up battles of three players around the borders of time slots, also before 1970; every ninth comes twice.
+    rng = random.Random(seconds)
+    seen = [(f"P{rng.randrange(3)}", rng.choice(["A", "B", "C", ""]), 60 * rng.randrange(-3, 4) + rng.randrange(-6, 7)) for _ in range(90)]
+    rows = [battle(i, second, game, player=player) for i, (player, game, second) in enumerate(seen)]
+    rows += rows[::9] + [battle(100, 10 ** 13, "A"), battle(101, 10 ** 13, "B")]  # the last two have no event time
+    games_at = collections.defaultdict(set)
+    for player, game, second in seen:
+        for moment in range(second, second + seconds):
+            games_at[player, moment].add(game)
+    want = collections.defaultdict(list)
+    for (player, moment), playing in games_at.items():
+        if len(playing) > 1:
+            want[player].append((moment, len(playing)))
+    found = games.players_in_two_games(spark.createDataFrame(rows, MESSAGES), seconds).select(
+        "player_id", "overlap_s", "max_games", F.unix_seconds("first_at")).collect()
+    assert len(want) == 3
+    assert {tuple(r) for r in found} == {(p, len(at), max(n for _, n in at), min(at)[0]) for p, at in want.items()}
+
+
+def test_presences_are_shuffled_once_and_not_second_by_second(spark):
+    found = games.players_in_two_games(spark.createDataFrame([battle(1, 0, "A")], MESSAGES))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt_by = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    assert dealt_by == ["player_id", "player_id, slot"], plan
+
+
 def test_report_line_cuts_at_every_colon(spark):
     lines = games.weapon_skill_report_lines(spark.createDataFrame([battle(1, 0, "G:1", "a:b")], MESSAGES))
     assert lines.first().line == "G,1, P1 a b, 5.0 average battle points "
